@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import LEDGER_COLUMNS, STATEMENT_TABLES, STATEMENTS
+from ledgerlens.session import is_file
 
 
 def table_path(root: str, name: str) -> str:
@@ -50,3 +51,21 @@ def union_periods(frames: Iterable[DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
     return out
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Table ``name`` below ``root`` as a stream of its Parquet files.
+
+    A table stored as one file is streamed from its folder with a file-name
+    filter (a streaming file source needs a folder); a table stored as a
+    folder of parts is streamed from that folder, picking up new parts as
+    they land.
+    """
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if is_file(spark, path):
+        return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(root)
+    return reader.parquet(path)
