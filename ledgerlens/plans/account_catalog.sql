@@ -1,0 +1,5 @@
+-- Distinct labels of current income-statement rows at 2024-12-31.
+SELECT DISTINCT cd_cvm, denom_cia, ds_conta
+FROM dfp_dre
+WHERE ordem_exerc = 'ÚLTIMO' AND dt_refer = '2024-12-31'
+ORDER BY cd_cvm, ds_conta NULLS FIRST

@@ -1,0 +1,6 @@
+-- Rows and first and last reference date per company code and name.
+SELECT cd_cvm, denom_cia, COUNT(*) AS total_linhas,
+       MIN(dt_refer) AS primeiro_ano, MAX(dt_refer) AS ultimo_ano
+FROM dfp_dre
+GROUP BY cd_cvm, denom_cia
+ORDER BY cd_cvm

@@ -1,0 +1,6 @@
+-- Equity-related labels of current liabilities statements at 2024-12-31.
+SELECT DISTINCT cd_cvm, denom_cia, ds_conta
+FROM dfp_bpp
+WHERE ordem_exerc = 'ÚLTIMO' AND dt_refer = '2024-12-31'
+  AND contains(ds_conta, 'Patrimônio Líquido')
+ORDER BY cd_cvm, ds_conta

@@ -1,0 +1,6 @@
+-- Income-statement labels mentioning intermediation or gross result at 2024-12-31.
+SELECT DISTINCT cd_cvm, denom_cia, ds_conta
+FROM dfp_dre
+WHERE ordem_exerc = 'ÚLTIMO' AND dt_refer = '2024-12-31'
+  AND (contains(ds_conta, 'Intermediação') OR contains(ds_conta, 'Resultado Bruto'))
+ORDER BY cd_cvm, ds_conta
