@@ -125,15 +125,19 @@ def margin_vs_policy_rate(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("_any") == 1, percent_ratio(F.coalesce("_rb", F.lit(0.0)), "_rf")),
     )
     rates = bounded_broadcast(read_table(spark, root, "rates").select("ano", "rate"))
-    joined = yearly.join(rates, "ano", "left").select("ano", "margem", "rate")
-    # One row per year: the previous year is joined on ano + 1, so a gap in
-    # the years never yields a change.
-    previous = joined.select(
-        (F.col("ano") + 1).alias("ano"),
-        F.col("margem").alias("_margem_prev"),
-        F.col("rate").alias("_rate_prev"),
-    )
-    both = joined.join(previous, "ano", "left")
+    previous_rates = rates.select(
+        (F.col("ano") + 1).alias("ano"), F.col("rate").alias("_rate_prev")
+    )
+    # The previous year's margin is joined on ano + 1, so a gap in the years
+    # never yields a change; rates come from their own table for both years.
+    previous_margin = yearly.select(
+        (F.col("ano") + 1).alias("ano"), F.col("margem").alias("_margem_prev")
+    )
+    both = (
+        yearly.join(rates, "ano", "left")
+        .join(previous_rates, "ano", "left")
+        .join(previous_margin, "ano", "left")
+    )
     return both.select(
         "ano",
         round_metric("margem").alias("margem_setor"),

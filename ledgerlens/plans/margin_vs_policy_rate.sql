@@ -19,10 +19,13 @@ WITH cur AS (
     FROM p
     GROUP BY ano
 ), j AS (
-    SELECT y.ano, y.margem, r.rate FROM y LEFT JOIN rates r ON r.ano = y.ano
+    SELECT y.ano, y.margem, r.rate, r0.rate AS rate_prev
+    FROM y
+    LEFT JOIN rates r ON r.ano = y.ano
+    LEFT JOIN rates r0 ON r0.ano = y.ano - 1
 )
 SELECT a.ano, ROUND(a.margem, 2) + 0.0 AS margem_setor, a.rate,
        ROUND(a.margem - b.margem, 2) + 0.0 AS margem_variacao,
-       ROUND(a.rate - b.rate, 2) + 0.0 AS rate_variacao
+       ROUND(a.rate - a.rate_prev, 2) + 0.0 AS rate_variacao
 FROM j a
 LEFT JOIN j b ON b.ano = a.ano - 1

@@ -28,10 +28,16 @@ def canon(value):
     return value
 
 
+def _element_key(v):
+    if v is None:
+        return (0, "")
+    if isinstance(v, float):
+        return (1, f"{round(v, 1) + 0.0:.1f}")
+    return (2, str(v))
+
+
 def _sort_key(row):
-    exact = tuple((v is None, str(v)) for v in row if not isinstance(v, float))
-    approx = tuple(round(v, 1) + 0.0 for v in row if isinstance(v, float))
-    return exact + approx
+    return tuple(_element_key(v) for v in row)
 
 
 def canon_rows(rows) -> list[tuple]:
