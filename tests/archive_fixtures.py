@@ -11,6 +11,8 @@ import os
 import zipfile
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 HEADER = [
     "CNPJ_CIA", "DT_REFER", "VERSAO", "DENOM_CIA", "CD_CVM", "GRUPO_DFP", "MOEDA",
@@ -130,9 +132,8 @@ def write_landing_tables(folder: str) -> str:
     pd.DataFrame(
         {"cd_cvm": pd.Series([1, 2], dtype="int64"), "name": ["Um", "Dois"], "sector": ["banco"] * 2}
     ).to_parquet(os.path.join(folder, "entities.parquet"), index=False)
-    empty = pd.DataFrame({c.lower(): pd.Series([], dtype="object") for c in HEADER}).astype(
-        {"versao": "int32", "cd_cvm": "int64", "vl_conta": "float64"}
-    )
+    types = {"versao": pa.int32(), "cd_cvm": pa.int64(), "vl_conta": pa.float64()}
+    schema = pa.schema([(c.lower(), types.get(c.lower(), pa.string())) for c in HEADER])
     for table in ("dfp_dre", "dfp_bpp", "dfp_bpa"):
-        empty.to_parquet(os.path.join(folder, f"{table}.parquet"), index=False)
+        pq.write_table(schema.empty_table(), os.path.join(folder, f"{table}.parquet"))
     return folder
