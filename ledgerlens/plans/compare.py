@@ -9,6 +9,7 @@ from ledgerlens.functions.metrics import percent_ratio, round_metric
 from ledgerlens.operators.broadcast import bounded_broadcast
 from ledgerlens.operators.concepts import annual_panel, concept_sums, current_concept_rows
 from ledgerlens.operators.ledger import current_rows, with_year
+from ledgerlens.operators.ranking import rank_within, top_k_within
 from ledgerlens.plans.indicators import cagr_frame, efficiency_panel
 from ledgerlens.sources.tables import read_ledger, read_table
 
@@ -29,28 +30,27 @@ def roe_panel(ledger: DataFrame, concepts: DataFrame) -> DataFrame:
 def roe_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Most profitable companies each year by return on equity.
 
-    Ties share a place (``rank``), so a year may list more than ``k``
-    companies. The window is partitioned by year over one row per
-    company-year, never over raw ledger rows.
+    Ties share a place, so a year may list more than ``k`` companies. The
+    top places are found per year in parallel parts before a final ranking
+    of the few survivors (:func:`top_k_within`).
     """
     panel = roe_panel(read_ledger(spark, root, ("DRE", "BPP")), read_table(spark, root, "concepts"))
-    ranked = panel.filter(F.col("roe").isNotNull()).withColumn(
-        "posicao", F.rank().over(Window.partitionBy("ano").orderBy(F.col("roe").desc()))
-    )
-    return ranked.filter(F.col("posicao") <= k).select(
-        "ano", F.col("posicao").cast("int"), "cd_cvm", round_metric("roe").alias("roe")
-    )
+    valid = panel.filter(F.col("roe").isNotNull())
+    ranked = top_k_within(valid, "ano", "roe", k, ascending=False, salt_on="cd_cvm")
+    return ranked.select("ano", "posicao", "cd_cvm", round_metric("roe").alias("roe"))
 
 
 def efficiency_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """Companies ranked within each year by efficiency ratio, lowest first."""
+    """Companies ranked within each year by efficiency ratio, lowest first.
+
+    Every company-year with a ratio gets its place; the exact rank is
+    computed over value ranges of each year (:func:`rank_within`), so a year
+    is not sorted in one task.
+    """
     panel = efficiency_panel(read_ledger(spark, root, ("DRE",)), read_table(spark, root, "concepts"))
-    ranked = panel.filter(F.col("ratio").isNotNull()).withColumn(
-        "posicao", F.rank().over(Window.partitionBy("ano").orderBy("ratio"))
-    )
-    return ranked.select(
-        "ano", "cd_cvm", round_metric("ratio").alias("eficiencia"), F.col("posicao").cast("int")
-    )
+    valid = panel.filter(F.col("ratio").isNotNull())
+    ranked = rank_within(valid, "ano", "ratio", ascending=True)
+    return ranked.select("ano", "cd_cvm", round_metric("ratio").alias("eficiencia"), "posicao")
 
 
 def growth_ranking(
