@@ -6,10 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+
+
 def iso_date(c: Column | str) -> Column:
-    """Parse ``YYYY-MM-DD`` text; anything else becomes NULL."""
+    """Parse ``YYYY-MM-DD`` text; anything else (other forms, impossible days) becomes NULL.
+
+    A pattern check followed by a cast is strict and much cheaper than a
+    formatter-based parse.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.try_to_date(col, "yyyy-MM-dd")
+    return F.when(col.rlike(ISO_DATE_TEXT), col.try_cast("date"))
 
 
 def year_of(c: Column | str = "dt_refer") -> Column:

@@ -98,7 +98,7 @@ def normalised_label_groups(spark: SparkSession, root: str) -> DataFrame:
     labels = usage.select("statement", "ds_conta").distinct()
     normal = labels.withColumn("label_norm", normalise_label("ds_conta"))
     groups = normal.groupBy("statement", "label_norm").agg(
-        F.array_sort(F.collect_list("ds_conta")).alias("variantes"),
+        F.sort_array(F.collect_list("ds_conta")).alias("variantes"),
         F.count(F.lit(1)).alias("n_variantes"),
     ).filter(F.col("n_variantes") >= 2)
     members = normal.join(groups.select("statement", "label_norm"), ["statement", "label_norm"])
@@ -217,31 +217,32 @@ def statement_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 # --- format ----------------------------------------------------------------
 
-_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+def validation_reasons(refer: str = "_refer", fim: str = "_fim") -> Column:
+    """Sorted array of the format rules a ledger row breaks (empty if none).
 
-
-def _valid_date(c: str) -> Column:
-    return F.coalesce(F.col(c).rlike(_DATE_TEXT) & iso_date(c).isNotNull(), F.lit(False))
-
-
-def validation_reasons() -> Column:
-    """Sorted array of the format rules a ledger row breaks (empty if none)."""
+    ``refer`` and ``fim`` name columns holding ``dt_refer`` and
+    ``dt_fim_exerc`` already parsed (NULL when not a valid ISO date).
+    """
     ordem = F.col("ordem_exerc")
     ordem_ok = F.coalesce(ordem.isin(CURRENT, PRIOR), F.lit(False))
-    dates_ok = _valid_date("dt_refer") & _valid_date("dt_fim_exerc")
-    refer, fim = iso_date("dt_refer"), iso_date("dt_fim_exerc")
-    expected_end = F.when(ordem == CURRENT, refer).otherwise(F.add_months(refer, -12))
+    dates_ok = F.col(refer).isNotNull() & F.col(fim).isNotNull()
+    expected_end = F.when(ordem == CURRENT, F.col(refer)).otherwise(F.add_months(F.col(refer), -12))
+    # Listed in alphabetical order, so the array comes out sorted.
     rules = [
-        ("bad_ordem", ~ordem_ok),
         ("bad_date", ~dates_ok),
-        ("period_mismatch", dates_ok & ordem_ok & (fim != expected_end)),
+        ("bad_ordem", ~ordem_ok),
         ("bad_version", F.col("versao").isNull() | (F.col("versao") < 1)),
+        ("no_amount", F.col("vl_conta").isNull()),
         ("no_company", F.col("cd_cvm").isNull()),
         ("no_label", F.col("ds_conta").isNull() | (F.trim(F.col("ds_conta")) == "")),
-        ("no_amount", F.col("vl_conta").isNull()),
+        ("period_mismatch", dates_ok & ordem_ok & (F.col(fim) != expected_end)),
     ]
-    flags = [F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in rules]
-    return F.array_sort(F.array_compact(F.array(*flags)))
+    # concat_ws skips NULLs; joining and splitting keeps the whole expression
+    # inside generated code (array lambdas would be interpreted row by row).
+    joined = F.concat_ws(
+        ",", *[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in rules]
+    )
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
 
 
 def validate_ledger(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -252,7 +253,10 @@ def validate_ledger(spark: SparkSession, root: str, target: str | None = None) -
     Counts per statement are observed while writing and printed; the
     quarantine is returned as read back.
     """
-    checked = read_ledger(spark, root).withColumn("reasons", validation_reasons())
+    parsed = read_ledger(spark, root).select(
+        "*", iso_date("dt_refer").alias("_refer"), iso_date("dt_fim_exerc").alias("_fim")
+    )
+    checked = parsed.withColumn("reasons", validation_reasons()).drop("_refer", "_fim")
     ok = F.size("reasons") == 0
     checked = checked.withColumn(
         "outcome", F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine"))
@@ -433,7 +437,7 @@ def label_drift(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose label set changed from one labelled year to the next."""
     cur = with_year(current_rows(read_ledger(spark, root))).filter(F.col("ds_conta").isNotNull())
     keys = ("statement", "cd_cvm", "cd_conta")
-    yearly = cur.groupBy(*keys, "ano").agg(F.array_sort(F.collect_set("ds_conta")).alias("labels"))
+    yearly = cur.groupBy(*keys, "ano").agg(F.sort_array(F.collect_set("ds_conta")).alias("labels"))
     w = Window.partitionBy(*keys).orderBy("ano")
     steps = yearly.select(
         *keys,

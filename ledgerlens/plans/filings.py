@@ -28,7 +28,7 @@ def filing_index_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("index_rows")
     )
     lines = read_ledger(spark, root).groupBy(*FILING).agg(
-        F.array_sort(F.collect_set("statement")).alias("statements")
+        F.sort_array(F.collect_set("statement")).alias("statements")
     )
     both = index.join(lines, list(FILING), "full_outer")
     issue = F.when(F.col("statements").isNull(), F.lit("no_lines")).when(

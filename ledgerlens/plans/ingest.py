@@ -20,7 +20,12 @@ from ledgerlens.functions.dates import iso_date
 from ledgerlens.operators.broadcast import bounded_broadcast
 from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_TYPES, STATEMENT_TABLES, STATEMENTS
 from ledgerlens.session import path_exists, work_path
-from ledgerlens.sources.archives import member_audit, member_fields, member_rows
+from ledgerlens.sources.archives import (
+    archive_problems,
+    member_audit,
+    member_fields,
+    member_rows,
+)
 from ledgerlens.sources.csv_files import read_processed_csv, write_processed_csv
 from ledgerlens.sources.tables import read_ledger, read_table
 
@@ -203,8 +208,7 @@ def ingest_filings(spark: SparkSession, root: str, target: str | None = None) ->
     observed.write.mode("overwrite").partitionBy("statement", "ano").parquet(target)
     for s in STATEMENTS:
         log.warning("ingest_filings %s: %s rows written", s, observation.get.get(s, 0))
-    problems = member_audit(archives).filter(F.col("status") != "ok")
-    for p in problems.select("path", "statement", "status").collect():
+    for p in archive_problems(archives).collect():
         log.warning("ingest_filings: %s %s member %s", p.path, p.statement, p.status)
     stored = spark.read.parquet(target)
     return stored.select("statement", "ano", *LEDGER_COLUMNS)
@@ -299,7 +303,7 @@ def incremental_ingest(spark: SparkSession, root: str, target: str | None = None
     archives = _archives(spark, root)
     load_id = uuid.uuid4().hex[:16]
     out = append_new_filings(spark, archives, target, held, load_id, prefer_latest=True)
-    unreadable = member_audit(archives).filter(F.col("status") == "corrupt")
+    unreadable = archive_problems(archives).filter(F.col("status") == "corrupt")
     for p in unreadable.select("path").distinct().collect():
         log.warning("incremental_ingest: unreadable archive %s", p.path)
     return out

@@ -54,6 +54,14 @@ AUDIT_SCHEMA = T.StructType(
     ]
 )
 
+PROBLEM_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("statement", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
 FIELD_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -251,6 +259,40 @@ def member_audit(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInPandas(_audit, AUDIT_SCHEMA)
 
 
+def _problems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = []
+        for path, content in zip(batch["path"], batch["content"]):
+            year = archive_year(path)
+            if content is None or len(content) == 0:
+                out.extend((path, s, "missing") for s in STATEMENTS)
+                continue
+            archive = _open(content)
+            if archive is None:
+                out.extend((path, s, "corrupt") for s in STATEMENTS)
+                continue
+            try:
+                names = set(archive.namelist())
+                for s in STATEMENTS:
+                    member = f"dfp_cia_aberta_{s}_con_{year}.csv"
+                    if year is None or member not in names:
+                        out.append((path, s, "missing"))
+                    elif _read_members(archive, [(member, s, year)]) is None:
+                        out.append((path, s, "corrupt"))
+            finally:
+                archive.close()
+        yield pd.DataFrame(out, columns=["path", "statement", "status"])
+
+
+def archive_problems(archives: DataFrame) -> DataFrame:
+    """Consolidated members that are missing or unreadable, per archive and statement.
+
+    Only opens the archives and checks the members' checksums; nothing is
+    parsed. Never fails on a bad archive.
+    """
+    return archives.select("path", "content").mapInPandas(_problems, PROBLEM_SCHEMA)
+
+
 def _fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):

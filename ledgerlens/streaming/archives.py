@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.plans.ingest import append_new_filings
 from ledgerlens.schema import LEDGER_COLUMNS
 from ledgerlens.session import path_exists, work_path
-from ledgerlens.sources.archives import member_audit
+from ledgerlens.sources.archives import archive_problems
 from ledgerlens.sources.tables import read_table_stream
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ def ingest_batch(spark: SparkSession, target: str):
         append_new_filings(
             spark, archives, target, None, f"batch{batch_id:08d}", prefer_latest=False
         )
-        bad = member_audit(archives).filter(F.col("status") == "corrupt")
+        bad = archive_problems(archives).filter(F.col("status") == "corrupt")
         for row in bad.select("path").distinct().collect():
             log.warning("streaming_ingest: unreadable archive %s skipped", row.path)
 

@@ -115,3 +115,14 @@ def test_schema_inference_types_columns(spark, landing):
     assert types["versao"] == "int"
     assert types["dt_refer"] == "date"
     assert types["ds_conta"] == "string"
+
+
+def test_problem_listing_agrees_with_audit(spark, landing):
+    from ledgerlens.sources.archives import archive_problems, member_audit
+    from ledgerlens.sources.tables import read_table
+
+    archives = read_table(spark, landing, "archives")
+    audit = {(r.path, r.statement, r.status) for r in member_audit(archives).collect()
+             if r.status != "ok"}
+    problems = {(r.path, r.statement, r.status) for r in archive_problems(archives).collect()}
+    assert problems == audit
