@@ -53,7 +53,7 @@ def name_matches(pattern: str, column: str = "denom_cia") -> Column:
 def filter_entities(df: DataFrame, entities: DataFrame, key: str = "cd_cvm") -> DataFrame:
     """Keep rows whose company code is listed in ``entities``."""
     keys = bounded_broadcast(entities.select(key))
-    return df.join(keys, key, "left_semi")
+    return df.join(keys, key, "left_semi").select(*df.columns)
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:

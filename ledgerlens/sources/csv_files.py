@@ -70,3 +70,29 @@ def read_processed_csv(
         )
         .csv(path)
     )
+
+
+def infer_csv_schema(
+    spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8"
+) -> DataFrame:
+    """Column types Spark infers from a CSV file's values, one row per column.
+
+    The inference pass is a Spark job over the whole file; only the
+    resulting schema (one entry per column) reaches the driver.
+    """
+    schema = (
+        spark.read.options(
+            header=True,
+            sep=sep,
+            encoding=encoding,
+            quote='"',
+            escape='"',
+            multiLine=True,
+            inferSchema=True,
+            samplingRatio=1.0,
+        )
+        .csv(path)
+        .schema
+    )
+    rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
+    return spark.createDataFrame(rows, "position int, column string, type string")
