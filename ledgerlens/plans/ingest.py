@@ -301,7 +301,7 @@ def incremental_ingest(spark: SparkSession, root: str, target: str | None = None
     target = target or work_path(spark, "incremental_ingest")
     held = read_ledger(spark, root).select(*FILING_KEYS)
     archives = _archives(spark, root)
-    load_id = uuid.uuid4().hex[:16]
+    load_id = f"load-{uuid.uuid4().hex[:16]}"
     out = append_new_filings(spark, archives, target, held, load_id, prefer_latest=True)
     unreadable = archive_problems(archives).filter(F.col("status") == "corrupt")
     for p in unreadable.select("path").distinct().collect():
