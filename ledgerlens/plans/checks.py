@@ -285,10 +285,29 @@ def clean_ledger(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/outcome=clean").select("statement", *LEDGER_COLUMNS)
 
 
+ROW_KEY = ("statement", "cd_cvm", "dt_refer", "versao", "ordem_exerc", "cd_conta")
+
+
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Rows identical in all 14 columns that occur more than once, with their count."""
+    """Rows identical in all 14 columns that occur more than once, with their count.
+
+    Two passes keep the shuffle narrow: rows are first counted per filing,
+    period and account (six short columns); only rows whose key occurs more
+    than once are then grouped on every column. Identical rows share the
+    key, so the result is exact, while rows with a unique key (nearly all)
+    never cross the network with their labels.
+    """
     ledger = read_ledger(spark, root)
-    groups = ledger.groupBy("statement", *LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    candidates = (
+        ledger.groupBy(*ROW_KEY)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .drop("_n")
+    )
+    # Null-safe key match: a NULL key part still identifies a repeated row.
+    cond = [ledger[c].eqNullSafe(candidates[c]) for c in ROW_KEY]
+    suspects = ledger.join(candidates, cond, "left_semi")
+    groups = suspects.groupBy("statement", *LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return groups.filter(F.col("copies") > 1)
 
 
@@ -404,16 +423,19 @@ def comparative_consistency(spark: SparkSession, root: str) -> DataFrame:
 
     Only the latest version of each filing counts. A comparative in the
     filing of year y + 1 is matched with the current value in the filing of
-    year y on (statement, company, account, year).
+    year y on (statement, company, account, year). Only the seven columns
+    involved are carried through the shuffles.
     """
-    ledger = read_ledger(spark, root)
-    latest = latest_versions(ledger)
+    ledger = read_ledger(spark, root).select(
+        "statement", "cd_cvm", "dt_refer", "versao", "ordem_exerc", "cd_conta", "vl_conta"
+    )
     year_end = F.col("dt_refer").endswith("-12-31")
+    latest = latest_versions(ledger.filter(year_end), ledger)
     year = F.year(iso_date("dt_refer"))
-    reported = latest.filter((F.col("ordem_exerc") == CURRENT) & year_end).select(
+    reported = latest.filter(F.col("ordem_exerc") == CURRENT).select(
         "statement", "cd_cvm", "cd_conta", year.alias("ano"), F.col("vl_conta").alias("reportado")
     )
-    comparative = latest.filter((F.col("ordem_exerc") == PRIOR) & year_end).select(
+    comparative = latest.filter(F.col("ordem_exerc") == PRIOR).select(
         "statement",
         "cd_cvm",
         "cd_conta",
