@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.broadcast import bounded_broadcast
 from ledgerlens.schema import LEDGER_COLUMNS
 
 FILING_KEYS = ("statement", "cd_cvm", "dt_refer")
 
+# Columns that identical ledger rows share: filing, period and account.
+ROW_KEY = ("statement", "cd_cvm", "dt_refer", "versao", "ordem_exerc", "cd_conta")
+
 
 def latest_version_numbers(
     ledger: DataFrame, keys: Sequence[str] = FILING_KEYS
@@ -23,11 +27,32 @@ def latest_version_numbers(
     return ledger.groupBy(*keys).agg(F.max("versao").alias("_latest"))
 
 
+def drop_exact_repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``df`` with rows equal in every column kept once, moving little data.
+
+    Identical rows share ``key``, so rows whose key occurs once are kept as
+    they are; only rows of repeated keys are compared on every column. The
+    repeated keys are counted on the narrow key columns and joined back
+    (broadcast when few, checked by count; else a shuffle join), so the wide
+    rows of unique keys are never shuffled.
+    """
+    counted = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    # Materialised once in the checkpoint folder: the size check and both
+    # joins then read the (small) stored keys instead of recounting.
+    repeated = counted.filter(F.col("_n") > 1).drop("_n").checkpoint(eager=True)
+    repeated = bounded_broadcast(repeated)
+    cond = [df[c].eqNullSafe(repeated[c]) for c in key]
+    unique = df.join(repeated, cond, "left_anti")
+    suspects = df.join(repeated, cond, "left_semi").dropDuplicates()
+    return unique.unionByName(suspects)
+
+
 def latest_versions(
     rows: DataFrame,
     ledger: DataFrame | None = None,
     keys: Sequence[str] = FILING_KEYS,
     distinct: bool = True,
+    row_key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rows of ``rows`` that belong to the highest version of their filing.
 
@@ -36,7 +61,8 @@ def latest_versions(
     rows) and still pick the version from the whole table. The numbers are
     joined back on the key; adaptive execution splits a skewed join
     partition. With ``distinct``, rows equal in all columns (NULL equal to
-    NULL) are kept once.
+    NULL) are kept once; given ``row_key`` (columns that identical rows
+    share), only rows with a repeated key are compared in full.
     """
     latest = latest_version_numbers(ledger if ledger is not None else rows, keys)
     kept = (
@@ -44,7 +70,9 @@ def latest_versions(
         .filter(F.col("versao") == F.col("_latest"))
         .select(*rows.columns)
     )
-    return kept.dropDuplicates() if distinct else kept
+    if not distinct:
+        return kept
+    return drop_exact_repeats(kept, row_key) if row_key else kept.dropDuplicates()
 
 
 def ledger_columns_with(extra: Sequence[str]) -> list[str]:

@@ -378,7 +378,7 @@ def latest_version_ledger(spark: SparkSession, root: str, target: str | None = N
     statement), replacing the previous one, and returned as read back.
     """
     ledger = read_ledger(spark, root)
-    latest = latest_versions(ledger)
+    latest = latest_versions(ledger, row_key=ROW_KEY)
     target = target or work_path(spark, "latest_version_ledger")
     latest.write.mode("overwrite").partitionBy("statement").parquet(target)
     return spark.read.parquet(target).select("statement", *LEDGER_COLUMNS)
