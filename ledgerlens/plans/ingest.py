@@ -370,14 +370,15 @@ def load_processed_csv(
     """Load processed statement CSVs into tables ``raw_bpa``, ``raw_bpp``, ``raw_dre``.
 
     ``files`` maps a statement to its CSV location. Each existing file is
-    read (an absent one is skipped with a warning), ``versao``, ``cd_cvm``
-    and ``vl_conta`` are cast, other columns stay text, and the table is
-    replaced in full at ``target/raw_xxx``. Returns one row per loaded
-    table with rows read (observed while writing) and rows loaded (counted
-    in the stored table afterwards).
+    read (an absent one is skipped with a warning); ``versao``, ``cd_cvm``
+    and ``vl_conta`` are cast and other columns stay text. All files are
+    loaded in one job into ``target/table_name=raw_xxx`` with dynamic
+    partition overwrite, so each loaded table is replaced in full and the
+    others are left alone. Returns one row per loaded table: rows read
+    (observed while writing) and rows loaded (counted in the stored tables).
     """
     target = target or work_path(spark, "load_processed_csv")
-    report = []
+    frames, names = [], []
     for statement in STATEMENTS:
         path = files.get(statement)
         table = f"raw_{statement.lower()}"
@@ -386,20 +387,42 @@ def load_processed_csv(
             log.warning("load_processed_csv: no file for %s, skipped", table)
             continue
         typed = frame.select(
+            F.lit(table).alias("table_name"),
             *[F.col(c).try_cast(LEDGER_TYPES[c]).alias(c) if c in LEDGER_TYPES else F.col(c)
-              for c in LEDGER_COLUMNS]
+              for c in LEDGER_COLUMNS],
         )
-        observation = Observation(table)
-        typed.observe(observation, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-            f"{target}/{table}"
-        )
-        rows_read = observation.get.get("n", 0)
-        rows_loaded = spark.read.parquet(f"{target}/{table}").count()
-        report.append((table, int(rows_read), int(rows_loaded)))
+        frames.append(typed)
+        names.append(table)
     schema = "table_name string, rows_read bigint, rows_loaded bigint"
+    if not frames:
+        return spark.createDataFrame([], schema)
+    union = frames[0]
+    for frame in frames[1:]:
+        union = union.unionByName(frame)
+    observation = Observation("load_processed_csv")
+    metrics = [
+        F.sum(F.when(F.col("table_name") == t, 1).otherwise(0)).alias(t) for t in names
+    ]
+    (
+        union.observe(observation, *metrics)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("table_name")
+        .parquet(target)
+    )
+    read_counts = observation.get
+    stored = spark.read.parquet(target).filter(F.col("table_name").isin(names))
+    loaded = {r.table_name: r.n for r in stored.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    report = [(t, int(read_counts.get(t, 0)), int(loaded.get(t, 0))) for t in names]
     return spark.createDataFrame(report, schema)
 
 
+def loaded_table(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """One table written by :func:`load_processed_csv` at ``target``."""
+    return spark.read.parquet(f"{target}/table_name={table}").select(*LEDGER_COLUMNS)
+
+
 def statement_table_names() -> dict[str, str]:
     """Statement type -> stored ledger table name."""
     return dict(STATEMENT_TABLES)

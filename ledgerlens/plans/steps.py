@@ -268,20 +268,28 @@ def route_by_statement(spark: SparkSession, root: str, target: str | None = None
 
 
 def csv_sink(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Each ledger table written as one processed UTF-8 CSV output and read back."""
+    """The ledger tables written as processed UTF-8 CSV, one output per statement, read back.
+
+    One job writes all three outputs (``target/statement=DRE`` and so on),
+    replacing older output.
+    """
     target = target or work_path(spark, "csv_sink")
-    frames = []
-    for s in STATEMENTS:
-        path = f"{target}/{s.lower()}"
-        write_processed_csv(read_statement(spark, root, s), path)
-        frames.append(read_processed_csv(spark, path).select(F.lit(s).alias("statement"), *LEDGER_COLUMNS))
+    write_processed_csv(read_ledger(spark, root), target, partition_by="statement")
+    frames = [
+        read_processed_csv(spark, f"{target}/statement={s}").select(
+            F.lit(s).alias("statement"), *LEDGER_COLUMNS
+        )
+        for s in STATEMENTS
+    ]
     return stack(frames)
 
 
 def table_overwrite(spark: SparkSession, root: str, name: str = "raw_dre", target: str | None = None) -> DataFrame:
-    """Replace a catalog table in full (twice, to show re-runs add nothing) and read it."""
+    """Replace a catalog table in full with the income statement and read it back.
+
+    Overwrite mode drops the old contents, so running the load again never
+    duplicates rows.
+    """
     target = target or work_path(spark, name)
-    table = read_statement(spark, root, "DRE")
-    for _ in range(2):
-        table.write.mode("overwrite").option("path", target).saveAsTable(name)
+    read_statement(spark, root, "DRE").write.mode("overwrite").option("path", target).saveAsTable(name)
     return spark.table(name)

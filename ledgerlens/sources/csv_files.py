@@ -33,14 +33,16 @@ def read_latin1_csv(spark: SparkSession, path: str, schema: T.StructType | None
     return reader.csv(path)
 
 
-def write_processed_csv(df: DataFrame, path: str) -> None:
+def write_processed_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """UTF-8, comma-separated, header, replacing older output; text kept exactly.
 
     Spaces at the edges are kept (the writer trims them by default) and
-    quotes inside fields are doubled.
+    quotes inside fields are doubled. With ``partition_by``, one output
+    folder per value is written in a single job.
     """
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
     (
-        df.write.mode("overwrite")
+        writer.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -126,3 +126,11 @@ def test_problem_listing_agrees_with_audit(spark, landing):
              if r.status != "ok"}
     problems = {(r.path, r.statement, r.status) for r in archive_problems(archives).collect()}
     assert problems == audit
+
+
+def test_table_overwrite_twice_keeps_one_copy(spark, sf0001):
+    from ledgerlens.plans.steps import table_overwrite
+
+    target = tempfile.mkdtemp(prefix="table-", dir="/tmp")
+    first = table_overwrite(spark, sf0001, "raw_dre_twice", target).count()
+    assert table_overwrite(spark, sf0001, "raw_dre_twice", target).count() == first
