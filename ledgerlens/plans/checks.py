@@ -472,3 +472,27 @@ def label_drift(spark: SparkSession, root: str) -> DataFrame:
         F.col("ano_anterior").isNotNull() & (F.col("antes") != F.col("depois"))
     ).select("statement", "cd_cvm", "cd_conta", "ano", F.col("ano_anterior").cast("int"),
              "antes", "depois")
+
+
+def scale_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """Companies whose currency scale changes from one filed year to the next.
+
+    A switch between thousands (``MIL``) and units (``UNIDADE``) makes
+    growth rates jump by a factor of 1000 unless amounts are normalised.
+    One row per company, statement and year whose set of scales differs
+    from the previous filed year's.
+    """
+    ledger = with_year(read_ledger(spark, root))
+    keys = ("statement", "cd_cvm")
+    yearly = ledger.groupBy(*keys, "ano").agg(
+        F.sort_array(F.collect_set(F.upper(F.trim("escala_moeda")))).alias("escalas")
+    )
+    w = Window.partitionBy(*keys).orderBy("ano")
+    steps = yearly.select(
+        *keys,
+        "ano",
+        F.lag("ano").over(w).alias("ano_anterior"),
+        F.lag("escalas").over(w).alias("antes"),
+        F.col("escalas").alias("depois"),
+    )
+    return steps.filter(F.col("ano_anterior").isNotNull() & (F.col("antes") != F.col("depois")))

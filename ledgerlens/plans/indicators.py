@@ -412,3 +412,16 @@ def normalise_currency_scale(spark: SparkSession, root: str) -> DataFrame:
         .when(scale == "MIL", F.col("vl_conta"))
     )
     return ledger.select("statement", *LEDGER_COLUMNS, vl_mil.alias("vl_mil"))
+
+
+def concept_panel_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Wide panel from the latest filing version only, exact repeats counted once.
+
+    Like the concept panel, one row per (cd_cvm, dt_refer) with a current
+    row in any table, but restated versions and repeated lines no longer add
+    up: each statement keeps its highest version per company and date.
+    """
+    ledger = read_ledger(spark, root)
+    concept_rows = tag_concepts(current_rows(ledger), _concepts(spark, root), how="left")
+    rows = latest_versions(concept_rows, ledger)
+    return rows.groupBy("cd_cvm", "dt_refer").agg(*concept_sums(CONCEPTS))
