@@ -132,7 +132,9 @@ def concept_facts(spark: SparkSession, root: str, target: str | None = None) ->
     """
     facts = concept_facts_frame(read_ledger(spark, root), _concepts(spark, root))
     target = target or work_path(spark, "concept_facts")
-    facts.write.mode("overwrite").partitionBy("concept").parquet(target)
+    # Rebalance: adaptive execution sizes the files and keeps each concept's
+    # rows together, instead of every task writing a file per concept.
+    facts.hint("rebalance", "concept").write.mode("overwrite").partitionBy("concept").parquet(target)
     return spark.read.parquet(target).select(
         "cd_cvm", "dt_refer", "concept", "valor", "linhas", "versoes"
     )
@@ -148,7 +150,9 @@ def concept_panel(spark: SparkSession, root: str, target: str | None = None) ->
     """Wide annual panel for dashboards, written as a table partitioned by year."""
     panel = concept_panel_frame(read_ledger(spark, root), _concepts(spark, root))
     target = target or work_path(spark, "concept_panel")
-    with_year(panel).write.mode("overwrite").partitionBy("ano").parquet(target)
+    with_year(panel).hint("rebalance", "ano").write.mode("overwrite").partitionBy("ano").parquet(
+        target
+    )
     return spark.read.parquet(target).select("cd_cvm", "dt_refer", *CONCEPTS)
 
 

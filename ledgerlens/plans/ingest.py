@@ -205,7 +205,11 @@ def ingest_filings(spark: SparkSession, root: str, target: str | None = None) ->
     rows = ingest_frame(archives, read_table(spark, root, "entities"))
     target = target or work_path(spark, "ingest_filings")
     observed, observation = _observe_counts(rows, "ingest_filings")
-    observed.write.mode("overwrite").partitionBy("statement", "ano").parquet(target)
+    # Rebalance by the partition columns: a few well-sized files per year
+    # and statement rather than one per task and partition.
+    observed.hint("rebalance", "statement", "ano").write.mode("overwrite").partitionBy(
+        "statement", "ano"
+    ).parquet(target)
     for s in STATEMENTS:
         log.warning("ingest_filings %s: %s rows written", s, observation.get.get(s, 0))
     for p in archive_problems(archives).collect():

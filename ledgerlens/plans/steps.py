@@ -262,7 +262,8 @@ def route_by_statement(spark: SparkSession, root: str, target: str | None = None
     folder is listed and scanned.
     """
     target = target or work_path(spark, "route_by_statement")
-    with_year(read_ledger(spark, root)).write.mode("overwrite").partitionBy("statement", "ano").parquet(target)
+    routed = with_year(read_ledger(spark, root)).hint("rebalance", "statement", "ano")
+    routed.write.mode("overwrite").partitionBy("statement", "ano").parquet(target)
     stored = spark.read.parquet(target)
     return stored.groupBy("statement").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -63,4 +63,4 @@ MEMBER_PATTERN = r"^dfp_cia_aberta_(BPA|BPP|DRE)_con_(\d{4})\.csv$"
 
 # Largest dimension table (entities, concepts, rates, episodes) that is
 # broadcast to every task; larger ones fall back to a shuffle join.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
