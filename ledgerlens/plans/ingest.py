@@ -23,7 +23,7 @@ from ledgerlens.session import path_exists, work_path
 from ledgerlens.sources.archives import (
     archive_problems,
     member_audit,
-    member_fields,
+    member_profiles,
     member_rows,
 )
 from ledgerlens.sources.csv_files import read_processed_csv, write_processed_csv
@@ -133,47 +133,34 @@ def duplicate_archives(spark: SparkSession, root: str) -> DataFrame:
 
 # --- schema inference ---------------------------------------------------------
 
-_INT = r"^[+-]?\d+$"
-_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
-
 
 def infer_member_schema(spark: SparkSession, root: str) -> DataFrame:
     """A column type for every column of each CSV member, derived from its values.
 
-    Values are classified on the JVM side and combined per column by an
-    aggregation: ``int`` or ``bigint`` when every non-empty value is an
-    integer (by range), ``double`` when every one is a number, ``date`` or
-    ``timestamp`` when every one parses as such, else ``string`` (also for a
-    column with no values).
+    Every CSV member counts (statements, index and non-consolidated ones).
+    ``int`` or ``bigint`` when every non-empty value is an integer (by
+    range), ``double`` when every one is a number, ``date`` or ``timestamp``
+    when every one parses as such, else ``string`` (also for a column with
+    no values). Chunks of a member are profiled in parallel pieces and
+    combined by an aggregation; ``values`` counts the non-empty values.
     """
-    fields = member_fields(_archives(spark, root))
-    v = F.col("value")
-    present = v.isNotNull()
-    as_long = F.when(v.rlike(_INT), v.try_cast("decimal(38,0)"))
-
-    def every(cond: Column) -> Column:
-        return F.coalesce(F.bool_and(F.when(present, F.coalesce(cond, F.lit(False)))), F.lit(False))
-
-    per_column = fields.groupBy("path", "member", "column").agg(
-        F.count(v).alias("values"),
-        every(v.rlike(_INT)).alias("_int"),
-        every((as_long >= -(2**31)) & (as_long < 2**31)).alias("_int32"),
-        every(v.rlike(_DECIMAL)).alias("_num"),
-        every(v.rlike(_DATE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()).alias("_date"),
-        every(v.rlike(_TIMESTAMP) & F.try_to_timestamp(v).isNotNull()).alias("_ts"),
+    profiles = member_profiles(_archives(spark, root))
+    per_column = profiles.groupBy("path", "member", "column").agg(
+        F.min("position").alias("position"),
+        F.sum("values").alias("values"),
+        *[F.bool_and(c).alias(c) for c in
+          ("all_int", "all_int32", "all_number", "all_date", "all_timestamp")],
     )
     kind = (
         F.when(F.col("values") == 0, "string")
-        .when(F.col("_int") & F.col("_int32"), "int")
-        .when(F.col("_int"), "bigint")
-        .when(F.col("_num"), "double")
-        .when(F.col("_date"), "date")
-        .when(F.col("_ts"), "timestamp")
+        .when(F.col("all_int") & F.col("all_int32"), "int")
+        .when(F.col("all_int"), "bigint")
+        .when(F.col("all_number"), "double")
+        .when(F.col("all_date"), "date")
+        .when(F.col("all_timestamp"), "timestamp")
         .otherwise("string")
     )
-    return per_column.select("path", "member", "column", kind.alias("type"), "values")
+    return per_column.select("path", "member", "position", "column", kind.alias("type"), "values")
 
 
 # --- loading -------------------------------------------------------------------

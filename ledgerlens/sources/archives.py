@@ -62,15 +62,27 @@ PROBLEM_SCHEMA = T.StructType(
     ]
 )
 
-FIELD_SCHEMA = T.StructType(
+PROFILE_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
         T.StructField("member", T.StringType()),
+        T.StructField("position", T.IntegerType()),
         T.StructField("column", T.StringType()),
-        T.StructField("value", T.StringType()),
+        T.StructField("values", T.LongType()),
+        T.StructField("all_int", T.BooleanType()),
+        T.StructField("all_int32", T.BooleanType()),
+        T.StructField("all_number", T.BooleanType()),
+        T.StructField("all_date", T.BooleanType()),
+        T.StructField("all_timestamp", T.BooleanType()),
     ]
 )
 
+# Value shapes recognised by the member profile.
+INT_TEXT = r"^[+-]?\d+$"
+NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
+
 
 def read_landing_zone(spark: SparkSession, location: str) -> DataFrame:
     """Archives below ``location`` (recursively) as ``(path, modified, length, content)``.
@@ -293,7 +305,31 @@ def archive_problems(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInPandas(_problems, PROBLEM_SCHEMA)
 
 
-def _fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _column_profile(values: pd.Series) -> tuple:
+    """Count and shape flags of one column's non-empty values (vectorised)."""
+    text = values.dropna().astype("string[pyarrow]")
+    n = len(text)
+    if n == 0:
+        return (0, True, True, True, True, True)
+    is_int = text.str.fullmatch(INT_TEXT[1:-1])
+    all_int = bool(is_int.all())
+    all_int32 = False
+    if all_int:
+        numbers = pd.to_numeric(text, errors="coerce")
+        all_int32 = bool(((numbers >= -(2**31)) & (numbers < 2**31)).all())
+    all_number = bool(text.str.fullmatch(NUMBER_TEXT[1:-1]).all())
+    all_date = bool(
+        text.str.fullmatch(DATE_TEXT[1:-1]).all()
+        and pd.to_datetime(text, format="%Y-%m-%d", errors="coerce").notna().all()
+    )
+    all_timestamp = bool(
+        text.str.fullmatch(TIMESTAMP_TEXT[1:-1]).all()
+        and pd.to_datetime(text, format="ISO8601", errors="coerce").notna().all()
+    )
+    return (n, all_int, all_int32, all_number, all_date, all_timestamp)
+
+
+def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             archive = _open(content)
@@ -307,21 +343,19 @@ def _fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if data is None:
                 continue
             for name in names:
-                first = True
+                out = []
                 for chunk in parse_member(data[name]):
-                    if first:
-                        # One NULL per column, so header-only columns are listed too.
-                        yield pd.DataFrame(
-                            {"path": path, "member": name, "column": list(chunk.columns),
-                             "value": None}
-                        )
-                        first = False
-                    long = chunk.melt(var_name="column", value_name="value")
-                    long.insert(0, "member", name)
-                    long.insert(0, "path", path)
-                    yield long
-
-
-def member_fields(archives: DataFrame) -> DataFrame:
-    """Every field of every CSV member in long form ``(path, member, column, value)``."""
-    return archives.select("path", "content").mapInPandas(_fields, FIELD_SCHEMA)
+                    for position, column in enumerate(chunk.columns):
+                        out.append((path, name, position, column, *_column_profile(chunk[column])))
+                if out:
+                    yield pd.DataFrame(out, columns=PROFILE_SCHEMA.fieldNames())
+
+
+def member_profiles(archives: DataFrame) -> DataFrame:
+    """Per CSV member, column and parsed chunk: value count and shape flags.
+
+    Columns are profiled with vectorised pandas string kernels inside the
+    task; only one summary row per chunk and column reaches the JVM, where
+    an aggregation combines the chunks of a member.
+    """
+    return archives.select("path", "content").mapInPandas(_profiles, PROFILE_SCHEMA)
