@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.broadcast import bounded_broadcast
 from ledgerlens.schema import LEDGER_COLUMNS
+from ledgerlens.session import work_path
 
 FILING_KEYS = ("statement", "cd_cvm", "dt_refer")
 
@@ -37,10 +38,12 @@ def drop_exact_repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
     rows of unique keys are never shuffled.
     """
     counted = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    # Materialised once in the checkpoint folder: the size check and both
-    # joins then read the (small) stored keys instead of recounting.
-    repeated = counted.filter(F.col("_n") > 1).drop("_n").checkpoint(eager=True)
-    repeated = bounded_broadcast(repeated)
+    # Written once to the shared work folder: the size check and both joins
+    # then read the (small) stored keys instead of recounting.
+    spark = df.sparkSession
+    location = work_path(spark, "repeated_keys")
+    counted.filter(F.col("_n") > 1).drop("_n").write.mode("overwrite").parquet(location)
+    repeated = bounded_broadcast(spark.read.parquet(location))
     cond = [df[c].eqNullSafe(repeated[c]) for c in key]
     unique = df.join(repeated, cond, "left_anti")
     suspects = df.join(repeated, cond, "left_semi").dropDuplicates()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def build_session(app_name: str = "ledgerlens", master: str | None = None) -> SparkSession:
     """A session with adaptive execution, skew-join splitting and UTC time."""
@@ -26,13 +29,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and streaming checkpoints below it, so
-    every executor can reach them. Raises when the setting is absent.
+    every executor can reach them. When the session names none, the
+    session's warehouse folder (where Spark keeps managed tables, shared
+    storage on a cluster) is used instead, with a warning.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        log.warning("spark.checkpoint.dir is not set; writing work tables below %s", warehouse)
+        value = f"{warehouse.rstrip('/')}/_work"
     return str(value).rstrip("/")
 
 
