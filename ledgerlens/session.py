@@ -10,11 +10,19 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 
-def build_session(app_name: str = "ledgerlens", master: str | None = None) -> SparkSession:
-    """A session with adaptive execution, skew-join splitting and UTC time."""
+def build_session(
+    app_name: str = "ledgerlens", master: str | None = None, checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A session with adaptive execution, skew-join splitting and UTC time.
+
+    ``checkpoint_dir`` names the shared folder for work tables and stream
+    checkpoints; it can only be set when the session starts.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
