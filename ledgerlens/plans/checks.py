@@ -496,3 +496,47 @@ def scale_change_report(spark: SparkSession, root: str) -> DataFrame:
         F.col("escalas").alias("depois"),
     )
     return steps.filter(F.col("ano_anterior").isNotNull() & (F.col("antes") != F.col("depois")))
+
+
+def label_normal_form_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Concept coverage by exact spelling against coverage by normal form.
+
+    Per concept and year of its statement: filing companies, those with a
+    current row under an exact spelling (``com_conceito``) and those with a
+    current row whose label has the same normal form as a spelling
+    (``com_forma_normal``: case, accents, Unicode form and spacing folded).
+    The gap is what exact matching misses. Normal forms are computed once
+    per distinct label.
+    """
+    concepts = _concepts(spark, root)
+    cur = with_year(current_rows(read_ledger(spark, root)))
+    usage = cur.select("statement", "ano", "cd_cvm", "ds_conta").distinct()
+    labels = usage.select("statement", "ds_conta").distinct().filter(F.col("ds_conta").isNotNull())
+    normal = labels.withColumn("label_norm", normalise_label("ds_conta"))
+    spellings = bounded_broadcast(
+        concepts.select(
+            "statement", "concept", "ds_conta", normalise_label("ds_conta").alias("label_norm")
+        )
+    )
+    exact = usage.join(spellings.select("statement", "ds_conta", "concept"), ["statement", "ds_conta"])
+    folded = usage.join(normal, ["statement", "ds_conta"]).join(
+        spellings.select("statement", "label_norm", "concept").distinct(), ["statement", "label_norm"]
+    )
+    filers = usage.groupBy("statement", "ano").agg(F.count_distinct("cd_cvm").alias("empresas"))
+    by_exact = exact.groupBy("statement", "concept", "ano").agg(
+        F.count_distinct("cd_cvm").alias("com_conceito")
+    )
+    by_form = folded.groupBy("statement", "concept", "ano").agg(
+        F.count_distinct("cd_cvm").alias("com_forma_normal")
+    )
+    grid = filers.join(bounded_broadcast(concepts.select("statement", "concept").distinct()), "statement")
+    out = grid.join(by_exact, ["statement", "concept", "ano"], "left").join(
+        by_form, ["statement", "concept", "ano"], "left"
+    )
+    return out.select(
+        "concept",
+        "ano",
+        "empresas",
+        F.coalesce("com_conceito", F.lit(0).cast("bigint")).alias("com_conceito"),
+        F.coalesce("com_forma_normal", F.lit(0).cast("bigint")).alias("com_forma_normal"),
+    )

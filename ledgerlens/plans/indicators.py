@@ -429,3 +429,43 @@ def concept_panel_latest(spark: SparkSession, root: str) -> DataFrame:
     concept_rows = tag_concepts(current_rows(ledger), _concepts(spark, root), how="left")
     rows = latest_versions(concept_rows, ledger)
     return rows.groupBy("cd_cvm", "dt_refer").agg(*concept_sums(CONCEPTS))
+
+
+def restated_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """ROE and financial margin of every filed version of restated filings.
+
+    For each company and reference date filed in more than one version,
+    one row per version with the indicators computed from that version's
+    own current rows (exact repeats once), and the change in points from
+    the version before it. Shows how much a restatement moved the numbers.
+    """
+    ledger = read_ledger(spark, root, ("DRE", "BPP"))
+    wanted = ["lucro_liquido", "patrimonio_liquido", "receita_financeira", "resultado_bruto"]
+    rows = tag_concepts(current_rows(ledger), _concepts(spark, root), wanted).dropDuplicates()
+    per_version = rows.groupBy("cd_cvm", "dt_refer", "versao").agg(*concept_sums(wanted))
+    ratios = per_version.select(
+        "cd_cvm",
+        "dt_refer",
+        "versao",
+        percent_ratio("lucro_liquido", "patrimonio_liquido").alias("_roe"),
+        percent_ratio("resultado_bruto", "receita_financeira").alias("_margem"),
+    )
+    filing = Window.partitionBy("cd_cvm", "dt_refer")
+    ordered = filing.orderBy("versao")
+    out = ratios.select(
+        "*",
+        F.count(F.lit(1)).over(filing).alias("_versions"),
+        F.lag("versao").over(ordered).alias("versao_anterior"),
+        (F.col("_roe") - F.lag("_roe").over(ordered)).alias("_roe_change"),
+        (F.col("_margem") - F.lag("_margem").over(ordered)).alias("_margem_change"),
+    )
+    return out.filter(F.col("_versions") > 1).select(
+        "cd_cvm",
+        "dt_refer",
+        "versao",
+        "versao_anterior",
+        round_metric("_roe").alias("roe"),
+        round_metric("_margem").alias("margem"),
+        round_metric("_roe_change").alias("roe_variacao"),
+        round_metric("_margem_change").alias("margem_variacao"),
+    )
