@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.broadcast import bounded_broadcast
-from ledgerlens.schema import LEDGER_COLUMNS
 from ledgerlens.session import work_path
 
 FILING_KEYS = ("statement", "cd_cvm", "dt_refer")
@@ -76,8 +75,3 @@ def latest_versions(
     if not distinct:
         return kept
     return drop_exact_repeats(kept, row_key) if row_key else kept.dropDuplicates()
-
-
-def ledger_columns_with(extra: Sequence[str]) -> list[str]:
-    """``extra`` columns followed by the 14 ledger columns."""
-    return [*extra, *LEDGER_COLUMNS]

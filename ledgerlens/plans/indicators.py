@@ -19,6 +19,7 @@ from ledgerlens.functions.metrics import (
 )
 from ledgerlens.operators.concepts import (
     annual_panel,
+    concept_amounts,
     concept_sums,
     current_concept_rows,
     tag_concepts,
@@ -170,11 +171,8 @@ def previous_year_value(value: str, keys: tuple[str, ...] = ("cd_cvm",)):
 
 def concept_yoy(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year change of every harmonised concept per company, in percent."""
-    amounts = (
-        current_concept_rows(read_ledger(spark, root), _concepts(spark, root))
-        .groupBy("cd_cvm", "concept", "ano")
-        .agg(F.sum("vl_conta").alias("valor"))
-        .filter(F.col("valor").isNotNull())
+    amounts = concept_amounts(read_ledger(spark, root), _concepts(spark, root)).filter(
+        F.col("valor").isNotNull()
     )
     out = amounts.withColumn("anterior", previous_year_value("valor", ("cd_cvm", "concept")))
     return out.select(

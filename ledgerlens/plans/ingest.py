@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import iso_date
 from ledgerlens.operators.broadcast import bounded_broadcast
-from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_TYPES, STATEMENT_TABLES, STATEMENTS
+from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_TYPES, STATEMENTS
 from ledgerlens.session import path_exists, work_path
 from ledgerlens.sources.archives import (
     archive_problems,
@@ -205,10 +205,6 @@ def ingest_filings(spark: SparkSession, root: str, target: str | None = None) ->
     return stored.select("statement", "ano", *LEDGER_COLUMNS)
 
 
-def _filing_key_columns(df: DataFrame) -> list[Column]:
-    return [F.col(c) for c in FILING_KEYS]
-
-
 def archive_ledger_rows(archives: DataFrame) -> DataFrame:
     """Member rows in ledger text form, with the archive ``path`` and ``modified`` time."""
     return typed_text_ledger(member_rows(archives)).drop("ano")
@@ -412,8 +408,3 @@ def load_processed_csv(
 def loaded_table(spark: SparkSession, target: str, table: str) -> DataFrame:
     """One table written by :func:`load_processed_csv` at ``target``."""
     return spark.read.parquet(f"{target}/table_name={table}").select(*LEDGER_COLUMNS)
-
-
-def statement_table_names() -> dict[str, str]:
-    """Statement type -> stored ledger table name."""
-    return dict(STATEMENT_TABLES)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.metrics import compound_growth, percent_ratio as ratio_expr
+from ledgerlens.functions.metrics import percent_ratio as ratio_expr
 from ledgerlens.functions.metrics import round_metric as round_expr
 from ledgerlens.operators.concepts import annual_panel, current_concept_rows
 from ledgerlens.operators.ledger import (
@@ -21,7 +21,6 @@ from ledgerlens.operators.ledger import (
     filter_entities as keep_listed,
     filter_label_contains as keep_fragments,
     filter_reference_date as keep_date,
-    ledger_projection,
     name_matches,
     with_year,
 )

@@ -14,9 +14,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.plans.ingest import append_new_filings
-from ledgerlens.schema import LEDGER_COLUMNS
+from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from ledgerlens.session import path_exists, work_path
 from ledgerlens.sources.archives import archive_problems
 from ledgerlens.sources.tables import read_table_stream
@@ -54,12 +55,8 @@ def streamed_ledger(spark: SparkSession, target: str) -> DataFrame:
     """The ledger rows appended so far by the streaming ingestion at ``target``."""
     ledger = f"{target}/ledger"
     if not path_exists(spark, ledger):
-        return spark.createDataFrame(
-            [], "statement string, " + ", ".join(
-                f"{c} {dict(versao='int', cd_cvm='bigint', vl_conta='double').get(c, 'string')}"
-                for c in LEDGER_COLUMNS
-            )
-        )
+        schema = T.StructType([T.StructField("statement", T.StringType()), *LEDGER_SCHEMA.fields])
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(ledger).select("statement", *LEDGER_COLUMNS)
 
 
