@@ -309,8 +309,9 @@ def export_statement_csv(
     The filtered rows are staged once as Parquet partitioned by statement
     (cutting the lineage of the archive scan); each CSV output then reads
     only its own partition. A statement without rows writes nothing; rows
-    written and company names are reported. Returns the outputs read back,
-    with text exactly as in the members.
+    written are reported, and the company names found per statement are
+    written to ``target/_names``. Returns the outputs read back, with text
+    exactly as in the members.
     """
     target = target or work_path(spark, "export_statement_csv")
     raw = member_rows(_archives(spark, root))
@@ -332,9 +333,13 @@ def export_statement_csv(
         write_processed_csv(part, out_path)
         log.warning("export_statement_csv %s: %s rows", s, counts[s])
         outputs.append((s, out_path))
-    names = staged.filter(F.col("denom_cia").isNotNull()).select("statement", "denom_cia")
-    for row in names.distinct().orderBy("statement", "denom_cia").collect():
-        log.info("export_statement_csv %s: %s", row.statement, row.denom_cia)
+    # Company names found per statement: a report table beside the outputs
+    # (it grows with the companies, so it is not brought to the driver).
+    names = staged.filter(F.col("denom_cia").isNotNull()).select("statement", "denom_cia").distinct()
+    names.orderBy("statement", "denom_cia").write.mode("overwrite").parquet(f"{target}/_names")
+    found = spark.read.parquet(f"{target}/_names").groupBy("statement").count()
+    for row in found.collect():
+        log.warning("export_statement_csv %s: %s company names", row.statement, row["count"])
     frames = [
         read_processed_csv(spark, path).select(F.lit(s).alias("statement"), *LEDGER_COLUMNS)
         for s, path in outputs
