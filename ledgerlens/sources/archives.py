@@ -19,6 +19,8 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.csv as pa_csv
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,18 +179,63 @@ def _chain(head: list, rest) -> Iterator[pd.DataFrame]:
     yield from rest
 
 
-def _aligned(chunk: pd.DataFrame) -> pd.DataFrame:
-    """The 14 ledger columns by name; missing ones NULL, extra ones dropped."""
-    out = pd.DataFrame(index=chunk.index)
-    for c in LEDGER_COLUMNS:
-        out[c] = chunk[c] if c in chunk.columns else None
-    return out
+def _header(data: bytes) -> list[str]:
+    """Lower-cased column names of a member's header record."""
+    first = data.decode("latin-1").split("\n", 1)[0].rstrip("\r")
+    return [h.strip().lower() for h in next(csv.reader([first], delimiter=";", quotechar='"'), [])]
+
 
+def parse_member_arrow(data: bytes, block_size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Parse one member with Arrow's CSV reader into batches of text columns.
 
-def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Same rules as :func:`parse_member` (every field text, empty -> NULL,
+    quoted fields may span lines); columns are named by the lower-cased
+    header. Raises ``pyarrow.ArrowInvalid`` on a malformed record.
+    """
+    if not data.strip():
+        return
+    names = _header(data)
+    if not names:
+        return
+    generated = [f"f{i}" for i in range(len(names))]
+    reader = pa_csv.open_csv(
+        io.BytesIO(data),
+        read_options=pa_csv.ReadOptions(
+            encoding="latin1", skip_rows=1, column_names=generated, block_size=block_size,
+            use_threads=False,
+        ),
+        parse_options=pa_csv.ParseOptions(
+            delimiter=";", quote_char='"', double_quote=True, escape_char=False,
+            newlines_in_values=True, ignore_empty_lines=True,
+        ),
+        convert_options=pa_csv.ConvertOptions(
+            column_types={g: pa.string() for g in generated},
+            null_values=[""],
+            strings_can_be_null=True,
+            quoted_strings_can_be_null=True,
+        ),
+    )
+    for batch in reader:
+        yield pa.RecordBatch.from_arrays(batch.columns, names=names)
+
+
+def _member_batches(data: bytes) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of one member; the pandas parser handles what Arrow rejects."""
+    try:
+        batches = list(parse_member_arrow(data))
+    except pa.ArrowInvalid:
+        batches = [pa.RecordBatch.from_pandas(chunk, preserve_index=False)
+                   for chunk in parse_member(data)]
+    yield from batches
+
+
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, modified, content in zip(batch["path"], batch["modified"], batch["content"]):
-            archive = _open(content)
+        paths = batch.column("path").to_pylist()
+        contents = batch.column("content")
+        modified = batch.column("modified")
+        for i, path in enumerate(paths):
+            archive = _open(contents[i].as_py())
             if archive is None:
                 continue
             try:
@@ -199,13 +246,22 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if data is None:
                 continue
             for name, statement, year in members:
-                for chunk in parse_member(data[name]):
-                    frame = _aligned(chunk)
-                    frame.insert(0, "ano", year)
-                    frame.insert(0, "statement", statement)
-                    frame.insert(0, "modified", modified)
-                    frame.insert(0, "path", path)
-                    yield frame.reset_index(drop=True)
+                for part in _member_batches(data[name]):
+                    n = part.num_rows
+                    if n == 0:
+                        continue
+                    present = dict(zip(part.schema.names, part.columns))
+                    columns = [
+                        pa.array([path] * n, pa.string()),
+                        pa.repeat(modified[i], n).cast(modified.type),
+                        pa.array([statement] * n, pa.string()),
+                        pa.array([year] * n, pa.int32()),
+                        *[
+                            present[c].cast(pa.string()) if c in present else pa.nulls(n, pa.string())
+                            for c in LEDGER_COLUMNS
+                        ],
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, names=RAW_SCHEMA.fieldNames())
 
 
 def member_rows(archives: DataFrame) -> DataFrame:
@@ -213,9 +269,10 @@ def member_rows(archives: DataFrame) -> DataFrame:
 
     Output: ``path, modified, statement, ano`` (year in the member name) and
     the 14 ledger columns as unconverted text. Unreadable archives (empty,
-    truncated, damaged) give no rows.
+    truncated, damaged) give no rows. Members are parsed by Arrow's CSV
+    reader on executors and returned as Arrow batches (``mapInArrow``).
     """
-    return archives.select("path", "modified", "content").mapInPandas(_scan, RAW_SCHEMA)
+    return archives.select("path", "modified", "content").mapInArrow(_scan, RAW_SCHEMA)
 
 
 def _record_count(data: bytes) -> tuple[str, int]:

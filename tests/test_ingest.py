@@ -134,3 +134,16 @@ def test_table_overwrite_twice_keeps_one_copy(spark, sf0001):
     target = tempfile.mkdtemp(prefix="table-", dir="/tmp")
     first = table_overwrite(spark, sf0001, "raw_dre_twice", target).count()
     assert table_overwrite(spark, sf0001, "raw_dre_twice", target).count() == first
+
+
+def test_member_parsing_keeps_short_records():
+    from ledgerlens.sources.archives import _member_batches, parse_member_arrow
+
+    # A made-up member whose second record lacks its last fields.
+    data = "A;B;C\r\n1;\"x;y\";3\r\n4;5\r\n\r\n".encode("latin-1")
+    rows = [r for b in _member_batches(data) for r in b.to_pylist()]
+    assert rows == [{"a": "1", "b": "x;y", "c": "3"}, {"a": "4", "b": "5", "c": None}]
+    well_formed = "A;B\r\n\"\";\"São\"\r\n".encode("latin-1")
+    assert [r for b in parse_member_arrow(well_formed) for r in b.to_pylist()] == [
+        {"a": None, "b": "São"}
+    ]
