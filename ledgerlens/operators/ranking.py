@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.broadcast import bounded_broadcast
+from ledgerlens.session import work_path
+
 
 def _ordered(value: str, ascending: bool) -> Column:
     """A key that sorts ascending in the wanted order (negated for descending)."""
@@ -37,9 +40,14 @@ def rank_within(
     key = "_rank_key"
     keyed = df.withColumn(key, _ordered(value, ascending))
     fractions = [i / buckets for i in range(1, buckets)]
-    cuts = keyed.groupBy(group).agg(
+    # The cut points are stored once: a sketch merged in another order after
+    # a lost executor could give other cuts, and every task must use the same.
+    spark = df.sparkSession
+    location = work_path(spark, "rank_cuts")
+    keyed.groupBy(group).agg(
         F.percentile_approx(key, fractions, 10_000).alias("_cuts")
-    )
+    ).write.mode("overwrite").parquet(location)
+    cuts = bounded_broadcast(spark.read.parquet(location))
     # Bucket = number of cut points strictly below the value: monotone, and
     # equal values land in the same bucket.
     bucketed = keyed.join(cuts, group, "inner").withColumn(
