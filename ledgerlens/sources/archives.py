@@ -276,15 +276,13 @@ def member_rows(archives: DataFrame) -> DataFrame:
 
 
 def _record_count(data: bytes) -> tuple[str, int]:
-    text = data.decode("latin-1")
-    first = text.split("\n", 1)[0].rstrip("\r")
-    rows = 0
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=";", quotechar='"')
-    next(reader, None)
-    for record in reader:
-        if record and any(field != "" for field in record) or len(record) > 1:
-            rows += 1
-    return first, rows
+    """The member's first line (Latin-1, no line end) and its number of records.
+
+    Records are counted with the same parser as the scan, so a quoted field
+    spanning lines is one record and blank lines are none.
+    """
+    first = data.decode("latin-1").split("\n", 1)[0].rstrip("\r")
+    return first, sum(batch.num_rows for batch in _member_batches(data))
 
 
 def _audit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
