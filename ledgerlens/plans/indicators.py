@@ -45,11 +45,16 @@ def roe_by_filing(ledger: DataFrame, concepts: DataFrame) -> DataFrame:
     and several versions or repeats multiply, as an inner join does. The
     company name comes from the net-income row.
     """
-    income = current_concept_rows(
-        ledger.filter(F.col("statement") == "DRE"), concepts, ["lucro_liquido"]
+    rows = current_concept_rows(
+        ledger.filter(F.col("statement").isin("DRE", "BPP")),
+        concepts,
+        ["lucro_liquido", "patrimonio_liquido"],
+    )
+    income = rows.filter(
+        (F.col("statement") == "DRE") & (F.col("concept") == "lucro_liquido")
     ).select("dt_refer", "cd_cvm", "denom_cia", F.col("vl_conta").alias("lucro_liquido"))
-    equity = current_concept_rows(
-        ledger.filter(F.col("statement") == "BPP"), concepts, ["patrimonio_liquido"]
+    equity = rows.filter(
+        (F.col("statement") == "BPP") & (F.col("concept") == "patrimonio_liquido")
     ).select("dt_refer", "cd_cvm", F.col("vl_conta").alias("patrimonio_liquido"))
     joined = income.join(equity, ["dt_refer", "cd_cvm"], "inner")
     return joined.select(

@@ -135,11 +135,12 @@ def table_scan(spark: SparkSession, root: str, name: str = "dfp_dre") -> DataFra
 def join_statements(spark: SparkSession, root: str) -> DataFrame:
     """Current net-income rows joined to same-date equity rows on date and company."""
     ledger, concepts = read_ledger(spark, root, ("DRE", "BPP")), _concepts(spark, root)
-    income = current_concept_rows(
-        ledger.filter(F.col("statement") == "DRE"), concepts, ["lucro_liquido"]
+    rows = current_concept_rows(ledger, concepts, ["lucro_liquido", "patrimonio_liquido"])
+    income = rows.filter(
+        (F.col("statement") == "DRE") & (F.col("concept") == "lucro_liquido")
     ).select("dt_refer", "cd_cvm", "denom_cia", F.col("vl_conta").alias("lucro_liquido"))
-    equity = current_concept_rows(
-        ledger.filter(F.col("statement") == "BPP"), concepts, ["patrimonio_liquido"]
+    equity = rows.filter(
+        (F.col("statement") == "BPP") & (F.col("concept") == "patrimonio_liquido")
     ).select("dt_refer", "cd_cvm", F.col("vl_conta").alias("patrimonio_liquido"))
     return join_frames(income, equity)
 
