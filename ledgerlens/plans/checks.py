@@ -421,28 +421,33 @@ def restatement_changes(spark: SparkSession, root: str) -> DataFrame:
 def comparative_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Prior-year comparatives that disagree with what the company reported that year.
 
-    Only the latest version of each filing counts. A comparative in the
-    filing of year y + 1 is matched with the current value in the filing of
-    year y on (statement, company, account, year). Only the seven columns
-    involved are carried through the shuffles.
+    Only the latest version of each filing counts. A current row of the
+    filing of year y and a comparative row of the filing of year y + 1 both
+    describe year y, so one aggregation keyed by (statement, company,
+    account, year described) brings them together, with flags for which
+    sides exist: a single shuffle of seven narrow columns and no join.
+    Exact repeats collapse in the aggregation.
     """
     ledger = read_ledger(spark, root).select(
         "statement", "cd_cvm", "dt_refer", "versao", "ordem_exerc", "cd_conta", "vl_conta"
     )
     year_end = F.col("dt_refer").endswith("-12-31")
-    latest = latest_versions(ledger.filter(year_end), ledger)
+    latest = latest_versions(ledger.filter(year_end), ledger, distinct=False)
     year = F.year(iso_date("dt_refer"))
-    reported = latest.filter(F.col("ordem_exerc") == CURRENT).select(
-        "statement", "cd_cvm", "cd_conta", year.alias("ano"), F.col("vl_conta").alias("reportado")
-    )
-    comparative = latest.filter(F.col("ordem_exerc") == PRIOR).select(
-        "statement",
-        "cd_cvm",
-        "cd_conta",
-        (year - 1).alias("ano"),
-        F.col("vl_conta").alias("comparativo"),
+    is_current = F.col("ordem_exerc") == CURRENT
+    is_prior = F.col("ordem_exerc") == PRIOR
+    described = F.when(is_current, year).when(is_prior, year - 1)
+    sides = (
+        latest.filter(is_current | is_prior)
+        .groupBy("statement", "cd_cvm", "cd_conta", described.alias("ano"))
+        .agg(
+            F.max(is_current.cast("int")).alias("_has_reported"),
+            F.max(is_prior.cast("int")).alias("_has_comparative"),
+            F.max(F.when(is_current, F.col("vl_conta"))).alias("reportado"),
+            F.max(F.when(is_prior, F.col("vl_conta"))).alias("comparativo"),
+        )
     )
-    both = reported.join(comparative, ["statement", "cd_cvm", "cd_conta", "ano"], "inner")
+    both = sides.filter((F.col("_has_reported") == 1) & (F.col("_has_comparative") == 1))
     differs = both.filter(~F.col("reportado").eqNullSafe(F.col("comparativo")))
     return differs.select(
         "statement",
