@@ -338,34 +338,48 @@ def balance_check(spark: SparkSession, root: str, tolerance: float = 1.0) -> Dat
 def account_rollup_check(spark: SparkSession, root: str) -> DataFrame:
     """Each parent account's amount against the sum of its direct sub-accounts.
 
-    The parent code of ``a.b.c`` is ``a.b``. Parents and children are each
-    aggregated per (statement, filing, code) before the equi-join, so no
-    pairs within a filing are formed.
+    The parent code of ``a.b.c`` is ``a.b``. Every current row is keyed
+    twice, as a parent by its own code and as a child by its parent's code,
+    and one aggregation per (statement, filing, code) sums both sides; no
+    join, and no pairs within a filing are formed.
     """
-    cur = current_rows(read_ledger(spark, root))
+    cur = current_rows(read_ledger(spark, root)).select(
+        "statement", *FILING, "cd_conta", "vl_conta"
+    )
     keys = ("statement", *FILING)
-    parents = cur.groupBy(*keys, "cd_conta").agg(F.sum("vl_conta").alias("valor"))
-    children = (
-        cur.filter(F.col("cd_conta").contains("."))
-        .withColumn("_parent", F.regexp_extract("cd_conta", r"^(.*)\.[^.]+$", 1))
-        .groupBy(*keys, "_parent")
-        .agg(
-            F.count_distinct("cd_conta").alias("filhos"),
-            F.sum("vl_conta").alias("soma_filhos"),
-        )
-        .withColumnRenamed("_parent", "cd_conta")
+    parent_code = F.regexp_extract("cd_conta", r"^(.*)\.[^.]+$", 1)
+    as_parent = cur.select(
+        *keys,
+        F.col("cd_conta").alias("_code"),
+        F.lit(True).alias("_is_parent"),
+        F.lit(None).cast("string").alias("_child"),
+        "vl_conta",
     )
-    joined = parents.join(children, [*keys, "cd_conta"], "inner")
-    return joined.select(
+    as_child = cur.filter(F.col("cd_conta").contains(".")).select(
+        *keys,
+        parent_code.alias("_code"),
+        F.lit(False).alias("_is_parent"),
+        F.col("cd_conta").alias("_child"),
+        "vl_conta",
+    )
+    both = as_parent.unionByName(as_child).groupBy(*keys, "_code").agg(
+        F.max(F.col("_is_parent").cast("int")).alias("_parents"),
+        F.sum(F.when(F.col("_is_parent"), F.col("vl_conta"))).alias("valor"),
+        F.count_distinct("_child").alias("filhos"),
+        F.sum(F.when(~F.col("_is_parent"), F.col("vl_conta"))).alias("soma_filhos"),
+    )
+    found = both.filter((F.col("_parents") == 1) & (F.col("filhos") > 0))
+    return found.select(
         "statement",
-        *FILING,
-        "cd_conta",
+        "cd_cvm",
+        "dt_refer",
+        "versao",
+        F.col("_code").alias("cd_conta"),
         "valor",
         "filhos",
         "soma_filhos",
         (F.col("valor") - F.col("soma_filhos")).alias("diferenca"),
-    ).select("statement", "cd_cvm", "dt_refer", "versao", "cd_conta", "valor", "filhos",
-             "soma_filhos", "diferenca")
+    )
 
 
 # --- versions --------------------------------------------------------------
