@@ -234,7 +234,7 @@ def validation_reasons(refer: str = "_refer", fim: str = "_fim") -> Column:
         ("bad_version", F.col("versao").isNull() | (F.col("versao") < 1)),
         ("no_amount", F.col("vl_conta").isNull()),
         ("no_company", F.col("cd_cvm").isNull()),
-        ("no_label", F.col("ds_conta").isNull() | (F.trim(F.col("ds_conta")) == "")),
+        ("no_label", F.col("ds_conta").isNull() | F.col("ds_conta").rlike(r"^\s*$")),
         ("period_mismatch", dates_ok & ordem_ok & (F.col(fim) != expected_end)),
     ]
     # concat_ws skips NULLs; joining and splitting keeps the whole expression

@@ -21,7 +21,7 @@ WITH ledger AS (
                     THEN 'period_mismatch' END,
                CASE WHEN versao IS NULL OR versao < 1 THEN 'bad_version' END,
                CASE WHEN cd_cvm IS NULL THEN 'no_company' END,
-               CASE WHEN ds_conta IS NULL OR trim(ds_conta) = '' THEN 'no_label' END,
+               CASE WHEN ds_conta IS NULL OR regexp_full_match(ds_conta, '\s*') THEN 'no_label' END,
                CASE WHEN vl_conta IS NULL THEN 'no_amount' END
            ], lambda x: x IS NOT NULL)) AS reasons
     FROM flags
