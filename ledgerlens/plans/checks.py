@@ -90,26 +90,29 @@ def normalised_label_groups(spark: SparkSession, root: str) -> DataFrame:
     """Labels that differ only in case, accents, Unicode form or spacing.
 
     The normal form is computed once per distinct label (few, compared with
-    ledger rows) in a vectorised UDF; groups are then formed by joins and
-    aggregations on the JVM side.
+    ledger rows) in a vectorised UDF; each (label, company) usage row is then
+    tagged with it, and one aggregation per normal form collects the exact
+    variants and counts the companies.
     """
     ledger = read_ledger(spark, root).filter(F.col("ds_conta").isNotNull())
     usage = ledger.select("statement", "ds_conta", "cd_cvm").distinct()
-    labels = usage.select("statement", "ds_conta").distinct()
-    normal = labels.withColumn("label_norm", normalise_label("ds_conta"))
-    groups = normal.groupBy("statement", "label_norm").agg(
-        F.sort_array(F.collect_list("ds_conta")).alias("variantes"),
-        F.count(F.lit(1)).alias("n_variantes"),
-    ).filter(F.col("n_variantes") >= 2)
-    members = normal.join(groups.select("statement", "label_norm"), ["statement", "label_norm"])
-    companies = (
-        members.join(usage, ["statement", "ds_conta"], "inner")
-        .groupBy("statement", "label_norm")
-        .agg(F.count_distinct("cd_cvm").alias("empresas"))
+    normal = (
+        usage.select("statement", "ds_conta")
+        .distinct()
+        .withColumn("label_norm", normalise_label("ds_conta"))
     )
-    return groups.join(companies, ["statement", "label_norm"], "inner").select(
-        "statement", "label_norm", "variantes", "n_variantes", "empresas"
+    tagged = usage.join(normal, ["statement", "ds_conta"], "inner")
+    groups = tagged.groupBy("statement", "label_norm").agg(
+        F.sort_array(F.collect_set("ds_conta")).alias("variantes"),
+        F.count_distinct("cd_cvm").alias("empresas"),
     )
+    return groups.select(
+        "statement",
+        "label_norm",
+        "variantes",
+        F.size("variantes").cast("bigint").alias("n_variantes"),
+        "empresas",
+    ).filter(F.col("n_variantes") >= 2)
 
 
 def label_variants(spark: SparkSession, root: str) -> DataFrame:
