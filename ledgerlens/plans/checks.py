@@ -402,36 +402,52 @@ def latest_version_ledger(spark: SparkSession, root: str, target: str | None = N
 
 
 def restatement_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Account amounts a restated version changed relative to the version before it."""
+    """Account amounts a restated version changed relative to the version before it.
+
+    The versions of each filing are listed (a small table) with the version
+    that follows each one. Every current account row then appears twice in
+    one aggregation: as the new value under its own version, and as the
+    previous value under the version that follows it. Groups holding both
+    sides with different values are the changes; no join between versions'
+    rows is needed.
+    """
     cur = current_rows(read_ledger(spark, root))
     keys = ("statement", "cd_cvm", "dt_refer")
-    facts = cur.select(*keys, "versao", "cd_conta", "vl_conta").dropDuplicates(
-        [*keys, "versao", "cd_conta"]
-    )
-    versions = cur.select(*keys, "versao").distinct()
-    w = Window.partitionBy(*keys).orderBy("versao")
-    steps = versions.withColumn("versao_anterior", F.lag("versao").over(w)).filter(
-        F.col("versao_anterior").isNotNull()
+    facts = cur.select(*keys, "versao", "cd_conta", "vl_conta")
+    versions = facts.select(*keys, "versao").distinct()
+    following = versions.withColumn(
+        "_next", F.lead("versao").over(Window.partitionBy(*keys).orderBy("versao"))
+    ).filter(F.col("_next").isNotNull())
+    as_new = facts.select(
+        *keys, "cd_conta", F.col("versao").alias("_v"), F.lit(True).alias("_new"), "vl_conta",
+        F.lit(None).cast("int").alias("_prev"),
+    )
+    as_old = facts.join(following, [*keys, "versao"], "inner").select(
+        *keys, "cd_conta", F.col("_next").alias("_v"), F.lit(False).alias("_new"), "vl_conta",
+        F.col("versao").alias("_prev"),
+    )
+    sides = as_new.unionByName(as_old).groupBy(*keys, "cd_conta", "_v").agg(
+        F.max(F.col("_new").cast("int")).alias("_has_new"),
+        F.max((~F.col("_new")).cast("int")).alias("_has_old"),
+        F.max("_prev").alias("versao_anterior"),
+        F.max(F.when(F.col("_new"), F.col("vl_conta"))).alias("valor"),
+        F.max(F.when(~F.col("_new"), F.col("vl_conta"))).alias("valor_anterior"),
+    )
+    changed = sides.filter(
+        (F.col("_has_new") == 1)
+        & (F.col("_has_old") == 1)
+        & ~F.col("valor").eqNullSafe(F.col("valor_anterior"))
     )
-    new = facts.join(steps, [*keys, "versao"], "inner")
-    old = facts.select(
-        *keys,
-        F.col("versao").alias("versao_anterior"),
-        "cd_conta",
-        F.col("vl_conta").alias("valor_anterior"),
-    )
-    both = new.join(old, [*keys, "versao_anterior", "cd_conta"], "inner")
-    changed = both.filter(~F.col("vl_conta").eqNullSafe(F.col("valor_anterior")))
     return changed.select(
         "statement",
         "cd_cvm",
         "dt_refer",
         "cd_conta",
-        "versao",
+        F.col("_v").alias("versao"),
         "versao_anterior",
         "valor_anterior",
-        F.col("vl_conta").alias("valor"),
-        (F.col("vl_conta") - F.col("valor_anterior")).alias("variacao"),
+        "valor",
+        (F.col("valor") - F.col("valor_anterior")).alias("variacao"),
     )
 
 
