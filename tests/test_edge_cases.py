@@ -94,3 +94,26 @@ def _inputs(spark, folder):
     from ledgerlens.sources.tables import read_ledger, read_table
 
     return read_ledger(spark, folder), read_table(spark, folder, "concepts")
+
+
+def _restate_2022_net_income(frame: pd.DataFrame) -> pd.DataFrame:
+    # Version 2 of bank 1's 2022 filing restates net income from 110 to 132.
+    again = frame[(frame.cd_cvm == 1) & (frame.dt_refer == "2022-12-31")].copy()
+    again["versao"] = 2
+    again.loc[(again.cd_conta == "3.10") & (again.ordem_exerc == "ÚLTIMO"), "vl_conta"] = 132.0
+    return pd.concat([frame, again, again.iloc[:1]], ignore_index=True)
+
+
+def test_latest_panel_and_restated_indicators(spark):
+    folder = _changed(_restate_2022_net_income)
+    panel = {(r.cd_cvm, r.dt_refer): r for r in indicators.concept_panel_latest(spark, folder).collect()}
+    assert panel[(1, "2022-12-31")].lucro_liquido == 132.0
+    assert panel[(1, "2022-12-31")].receita_financeira == 1200.0
+    summed = {(r.cd_cvm, r.dt_refer): r for r in indicators.concept_panel_frame(
+        *_inputs(spark, folder)).collect()}
+    assert summed[(1, "2022-12-31")].lucro_liquido == 110.0 + 132.0
+    restated = {r.versao: r for r in indicators.restated_indicators(spark, folder).collect()}
+    assert set(restated) == {1, 2}
+    assert restated[1].roe == 11.0 and restated[1].versao_anterior is None
+    assert restated[2].versao_anterior == 1
+    assert restated[2].roe is None  # version 2 has no equity row of its own
