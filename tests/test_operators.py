@@ -77,3 +77,21 @@ def test_label_normal_form():
     assert fold_label(plain) == fold_label(decomposed) == fold_label(plain.upper())
     assert fold_label(plain) == "patrimonio liquido consolidado"
     assert fold_label(None) is None
+
+
+def test_bounded_broadcast_falls_back_above_the_bound(spark):
+    from ledgerlens.operators.broadcast import bounded_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 1000).withColumnRenamed("id", "k")
+        small = spark.range(0, 10).withColumnRenamed("id", "k")
+
+        def plan(side):
+            joined = big.join(side, "k")
+            return joined._jdf.queryExecution().executedPlan().toString()
+
+        assert "BroadcastHashJoin" in plan(bounded_broadcast(small, max_rows=10))
+        assert "BroadcastHashJoin" not in plan(bounded_broadcast(small, max_rows=9))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
