@@ -16,6 +16,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,30 +73,34 @@ def _digest(words: list[bytes]) -> str:
     return hashlib.sha256(b" ".join(words)).hexdigest()
 
 
+def _packed_words(documents: DataFrame) -> DataFrame:
+    """Documents with their words compressed, so that they cost less to move, and a digest of them all."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor(level=5)
+        for batch in batches:
+            words = [(text.as_py() or "").encode().split() for text in batch.column(3)]
+            bodies = [b" ".join(w) for w in words]
+            yield pa.record_batch([
+                *batch.columns[:3], pa.array([len(w) for w in words], pa.int64()),
+                pa.array([hashlib.sha256(b).hexdigest() for b in bodies], pa.string()),
+                pa.array([squeeze.compress(b) for b in bodies], pa.binary()),
+            ], ["doc_id", "owner", "text_id", "n_words", "digest", "body"])
+
+    return documents.select("doc_id", "owner", "text_id", "text").mapInArrow(
+        pack, "doc_id long, owner long, text_id long, n_words long, digest string, body binary")
+
+
+def _unpacked(bodies: pa.Array) -> pa.Array:
+    expand = zstandard.ZstdDecompressor()
+    return pa.array([expand.decompress(b.as_py()) for b in bodies], pa.large_binary())
+
+
 def _sifted(documents: DataFrame, window: int) -> DataFrame:
-    """Documents with their result, or with text and seeds where that needs the index.
+    """Documents with their result, or with words and seeds where that needs the index.
 
     Copies of an earlier text are repeats from end to end.
     """
-
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, owner, text_id, text, first, seeds in zip(*(c for c in batch.columns)):
-                text = text.as_py()
-                words = (text or "").encode().split()
-                n = len(words)
-                copy = first.as_py() < owner.as_py() and n >= window
-                open_ = not copy and seeds.is_valid
-                rows.append((
-                    doc_id.as_py(), owner.as_py(), text_id.as_py(), n, n if copy else 0,
-                    None if open_ else _digest([] if copy else words), text if open_ else None, seeds.as_py() if open_ else None,
-                ))
-            types = (*[pa.int64()] * 5, pa.string(), pa.string(), pa.list_(pa.int64()))
-            names = ["doc_id", "owner", "text_id", "n_words", "n_removed", "kept_sha256", "text", "seeds"]
-            columns = list(zip(*rows)) or [[]] * len(names)
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
-
     last = F.lit(2**63 - 1)
     # A document without an id comes after all others.
     rows = documents.select("doc_id", F.coalesce("doc_id", last).alias("owner"), F.xxhash64("text").alias("text_id"), "text")
@@ -103,9 +108,14 @@ def _sifted(documents: DataFrame, window: int) -> DataFrame:
     seeds = firsts.join(_repeated_seeds(rows, window), "text_id", "left")
     marks = rows.select("owner", "text_id").distinct().join(seeds, "text_id").select(
         "owner", "text_id", "first", F.when(F.col("first") == F.col("owner"), F.col("seeds")).alias("seeds"))
-    found = rows.join(marks, ["owner", "text_id"]).select("doc_id", "owner", "text_id", "text", "first", "seeds")
-    return found.mapInArrow(sift, "doc_id long, owner long, text_id long, n_words long, n_removed long, "
-                                  "kept_sha256 string, text string, seeds array<long>")
+    copy = (F.col("first") < F.col("owner")) & (F.col("n_words") >= window)
+    return _packed_words(rows).join(marks, ["owner", "text_id"]).select(
+        "doc_id", "owner", "text_id", "n_words",
+        F.when(copy, F.col("n_words")).otherwise(0).alias("n_removed"),
+        F.when(copy, F.sha2(F.lit(b""), 256)).otherwise(F.col("digest")).alias("kept_sha256"),
+        F.when(F.col("seeds").isNotNull(), F.col("body")).alias("body"),
+        "seeds",
+    )
 
 
 def _passages(open_texts: DataFrame, window: int, shards: int) -> DataFrame:
@@ -117,8 +127,10 @@ def _passages(open_texts: DataFrame, window: int, shards: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            squeeze = zstandard.ZstdCompressor(level=5)
             owners, ids = (batch.column(i).to_numpy() for i in (0, 1))
-            for first, words in hash_chunks(batch.column(2)):
+            bodies = _unpacked(batch.column(2))
+            for first, words in hash_chunks(bodies):
                 count = len(words.starts) - 1
                 seeds, whole = _seeds(words, window)
                 own = batch.column(3).slice(first, count)
@@ -145,21 +157,22 @@ def _passages(open_texts: DataFrame, window: int, shards: int) -> DataFrame:
                 leader = np.maximum.accumulate(np.where(lead, np.arange(len(low)), 0))
                 repeat = ~lead & (owner[leader] < owner)
                 shard = np.where(repeat, ids[first + text].view(np.uint64) % np.uint64(shards), seeds[low] % np.uint64(shards))
-                split = {int(t): batch.column(2)[first + int(t)].as_py().encode().split() for t in np.unique(text)}
+                split = {int(t): bodies[first + int(t)].as_py().split() for t in np.unique(text)}
                 rows = []
                 for s in np.unique(shard):
                     new, old = np.flatnonzero((shard == s) & ~repeat), np.flatnonzero((shard == s) & repeat)
                     starts = low - words.starts[text]
                     known = np.stack([ids[first + text[old]], starts[old], starts[old] + high[old] - low[old]])
-                    rows.append((
-                        int(s), b"\n".join(b" ".join(split[int(text[i])][starts[i] : starts[i] + high[i] - low[i]]) for i in new),
+                    parts = (
+                        b"\n".join(b" ".join(split[int(text[i])][starts[i] : starts[i] + high[i] - low[i]]) for i in new),
                         ids[first + text[new]].tobytes(), owner[new].tobytes(), starts[new].tobytes(), known.astype(np.int64).tobytes(),
-                    ))
+                    )
+                    rows.append((int(s), *map(squeeze.compress, parts)))
                 if rows:
                     names = [f.split()[0] for f in PASSAGES.split(", ")]
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 5))], names)
 
-    return open_texts.select("owner", "text_id", "text", "seeds").mapInArrow(cut, PASSAGES)
+    return open_texts.select("owner", "text_id", "body", "seeds").mapInArrow(cut, PASSAGES)
 
 
 _FACTOR = 0xD6E8FEB86659FD93
@@ -175,7 +188,9 @@ def _stretches(window: int):
     """Searches one shard's passages in an index of them."""
 
     def search(rows: pa.Table) -> pa.Table:
-        lists = {c: [x.as_py() for x in rows.column(c)] for c in ("passages", "texts", "owners", "starts", "known")}
+        expand = zstandard.ZstdDecompressor()
+        lists = {c: [expand.decompress(x.as_py()) for x in rows.column(c)]
+                 for c in ("passages", "texts", "owners", "starts", "known")}
         known = np.concatenate([np.frombuffer(x, np.int64).reshape(3, -1) for x in lists["known"]], axis=1)
         texts, owners, starts = (np.frombuffer(b"".join(lists[c]), np.int64) for c in ("texts", "owners", "starts"))
         found = [known]
@@ -222,8 +237,8 @@ def remove_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, stretches in zip(*batch.columns):
-                words = text.as_py().encode().split()
+            for doc_id, body, stretches in zip(batch.column(0), _unpacked(batch.column(1)), batch.column(2)):
+                words = body.as_py().split()
                 kept = np.ones(len(words), bool)
                 for s in stretches.as_py() or ():
                     kept[s["low"] : s["high"]] = False
@@ -232,6 +247,6 @@ def remove_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (*[pa.int64()] * 3, pa.string()))],
                                   [f.split()[0] for f in KEPT.split(", ")])
 
-    searched = open_texts.select("doc_id", "text_id", "text").join(stretches, "text_id", "left").select(
-        "doc_id", "text", "stretches").mapInArrow(keep, KEPT)
+    searched = open_texts.select("doc_id", "text_id", "body").join(stretches, "text_id", "left").select(
+        "doc_id", "body", "stretches").mapInArrow(keep, KEPT)
     return sifted.filter("seeds is null").select("doc_id", "n_words", "n_removed", "kept_sha256").union(searched)
