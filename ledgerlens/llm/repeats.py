@@ -195,19 +195,24 @@ def _stretches(window: int):
         texts, owners, starts = (np.frombuffer(b"".join(lists[c]), np.int64) for c in ("texts", "owners", "starts"))
         found = [known]
         if len(texts):
-            passages = pa.array([p for x in lists["passages"] if x for p in x.decode().split("\n")], pa.large_string())
-            parts = [words for _, words in hash_chunks(passages)]
+            passages = pa.array([p for x in lists["passages"] if x for p in x.split(b"\n")], pa.large_binary()).dictionary_encode()
+            place = passages.indices.to_numpy()  # equal passages are indexed and searched once
+            first = np.full(len(passages.dictionary), np.iinfo(np.int64).max)
+            np.minimum.at(first, place, owners)
+            parts = [words for _, words in hash_chunks(passages.dictionary)]
             codes = np.unique(np.concatenate([w.hashes for w in parts]), return_inverse=True)[1] + 1
             bounds = np.concatenate([[0], np.cumsum(np.concatenate([w.lengths() for w in parts]))])
-            earliest = WordIndex(codes, bounds, owners, window).earliest_owners(codes, bounds)
-            passage = np.repeat(np.arange(len(texts)), np.diff(bounds))
-            old = earliest < owners[passage]
+            earliest = WordIndex(codes, bounds, first, window).earliest_owners(codes, bounds)
+            sizes = np.diff(bounds)[place]
+            begin = np.cumsum(sizes) - sizes
+            passage = np.repeat(np.arange(len(place)), sizes)
+            old = earliest[np.arange(sizes.sum()) + (bounds[:-1][place] - begin)[passage]] < owners[passage]
             begins, ends = old.copy(), old.copy()
             begins[1:] &= ~(old[:-1] & (passage[1:] == passage[:-1]))
             ends[:-1] &= ~(old[1:] & (passage[1:] == passage[:-1]))
             low, high = np.flatnonzero(begins), np.flatnonzero(ends) + window
             of = passage[low]
-            shift = starts[of] - bounds[of]
+            shift = (starts - begin)[of]
             found.append(np.stack([texts[of], low + shift, high + shift]))
         text, low, high = np.concatenate(found, axis=1)
         return pa.table({"text_id": text, "low": low.astype(np.int32), "high": high.astype(np.int32)})
