@@ -178,6 +178,11 @@ def _contents(documents: DataFrame, profiles: DataFrame, wanted: DataFrame, n: i
     return rows.mapInArrow(content, "set_id long, grams binary").dropDuplicates(["set_id"])
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    """set_id of every set in ``pairs``."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+
+
 def _verified(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are as similar as asked."""
     rows = pairs.select("a", "b")
@@ -227,7 +232,6 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     lists = stored(prefixes.withColumn("before", F.lag(F.struct("set_id", "size", "place")).over(ordered))
                    .withColumn("after", F.lead("set_id").over(ordered))
                    .filter("before is not null or after is not null").drop("after"), "jaccard-lists")
-    contents = stored(_contents(documents, profiles, lists.select("set_id").distinct(), n), "jaccard-contents")
 
     neighbours = lists.filter("before is not null").select(
         F.struct("set_id", "size", "place").alias("a"), F.col("before").alias("b"))
@@ -235,6 +239,7 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     # One pair for each set first: its closest neighbour.
     first = stored(_likely(pairs, profiles, percent).groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")),
                    "jaccard-pairs")
+    contents = stored(_contents(documents, profiles, _ends(first), n), "jaccard-contents")
     labels = lists.select("set_id", F.col("set_id").alias("component")).distinct()
     labels = _relabelled(labels, _verified(first, contents, percent))
 
@@ -245,9 +250,13 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     crossing = sides.alias("a").join(sides.alias("b"), (F.col("a.gram") == F.col("b.gram")) & (
         F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component")) & _may_link(percent))
     left = crossing.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
-    links = stored(_verified(_likely(left, profiles, percent), contents, percent), "jaccard-links")
-    if not links.isEmpty():
-        labels = _relabelled(labels, links)
+    left = stored(_likely(left, profiles, percent), "jaccard-pairs")
+    if not left.isEmpty():
+        more = _ends(left).join(contents, "set_id", "left_anti")
+        contents = contents.union(stored(_contents(documents, profiles, more, n), "jaccard-contents"))
+        links = stored(_verified(left, contents, percent), "jaccard-links")
+        if not links.isEmpty():
+            labels = _relabelled(labels, links)
 
     smallest = labels.join(profiles.select("set_id", "doc_id"), "set_id").groupBy("component").agg(
         F.min("doc_id").alias("component_id"))
