@@ -24,8 +24,11 @@ from ledgerlens.llm.words import Words, hash_chunks, mix
 #: Buckets of the table of n-gram frequencies, whose size doesn't depend on the corpus.
 BUCKETS = 1 << 18
 SLICES = 16
-#: 64-bit words of a set's bitmap.
+#: 64-bit words of a set's bitmap, and of the second one that sets of this size have.
 BITMAP = 16
+LARGE_BITMAP, LARGE = 128, 2000
+#: Orders in which neighbours in a list are tried, and the closest of them that are compared.
+ORDERS, CLOSEST = 4, 3
 
 
 class Sets:
@@ -62,14 +65,25 @@ class Sets:
         """Each n-gram's place in its set."""
         return np.arange(len(self.grams)) - self.starts[self.owners]
 
-    def bitmaps(self) -> np.ndarray:
-        """Parities of the n-grams in hashed positions.
+    def bitmaps(self) -> list[np.ndarray]:
+        """Parities of the n-grams in hashed positions; large sets have a second, longer part.
 
-        Sets differ in at least as many n-grams as their bitmaps differ in bits.
+        Sets differ in at least as many n-grams as either part differs in bits.
         """
-        bits = BITMAP * 64
-        where = self.owners * bits + (self.grams >> np.uint64(40)).astype(np.int64) % bits
-        odd = np.bincount(where, minlength=len(self.sizes) * bits).astype(np.uint8) & 1
+        small = self._parities(np.arange(len(self.sizes)), BITMAP)
+        large = np.flatnonzero(self.sizes >= LARGE)
+        out = list(small)
+        for i, more in zip(large, self._parities(large, LARGE_BITMAP)):
+            out[i] = np.concatenate([small[i], more])
+        return out
+
+    def _parities(self, texts: np.ndarray, words: int) -> np.ndarray:
+        bits = words * 64
+        row = np.full(len(self.sizes), -1)
+        row[texts] = np.arange(len(texts))
+        mine = row[self.owners]
+        where = mine * bits + (self.grams >> np.uint64(40)).astype(np.int64) % bits
+        odd = np.bincount(where[mine >= 0], minlength=len(texts) * bits).astype(np.uint8) & 1
         return np.packbits(odd.reshape(-1, bits), axis=1, bitorder="little").view(np.int64)
 
 
@@ -150,8 +164,13 @@ def _likely(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(profiles.select(
             F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("bitmap").alias(f"bitmap_{side}")), side)
-    apart = F.aggregate(F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                        F.lit(0), lambda total, bits: total + bits)
+
+    def differing(first: int, n: int) -> Column:
+        parts = (F.slice(x, first, n) for x in ("bitmap_a", "bitmap_b"))
+        return F.aggregate(F.zip_with(*parts, lambda x, y: F.coalesce(F.bit_count(x.bitwiseXOR(y)), F.lit(0))),
+                           F.lit(0), lambda total, bits: total + bits)
+
+    apart = F.greatest(differing(1, BITMAP), differing(BITMAP + 1, LARGE_BITMAP))
     both = F.col("size_a") + F.col("size_b")
     return pairs.select("a", "b", apart.alias("apart"), both.alias("both")).filter(
         (100 + percent) * F.col("apart") <= (100 - percent) * F.col("both")).select("a", "b", "apart")
@@ -227,24 +246,23 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bitmap").alias("bitmap")), "jaccard-profiles")
     by_gram = Window.partitionBy("gram")
     prefixes = _prefixes(documents, n, percent, _frequencies(documents, n))
-    # Neighbours by size in every list: a first link for most sets, without making all pairs.
-    ordered = by_gram.orderBy("size", "set_id")
-    lists = stored(prefixes.withColumn("before", F.lag(F.struct("set_id", "size", "place")).over(ordered))
-                   .withColumn("after", F.lead("set_id").over(ordered))
-                   .filter("before is not null or after is not null").drop("after"), "jaccard-lists")
-
-    neighbours = lists.filter("before is not null").select(
-        F.struct("set_id", "size", "place").alias("a"), F.col("before").alias("b"))
-    pairs = neighbours.filter(_may_link(percent)).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
-    # One pair for each set first: its closest neighbour.
-    first = stored(_likely(pairs, profiles, percent).groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")),
-                   "jaccard-pairs")
+    # Neighbours in every list, in several orders: enough links to join most groups, without all pairs.
+    orders = [by_gram.orderBy("size", "set_id"), *(
+        by_gram.orderBy(F.xxhash64("set_id", F.lit(k)), "set_id") for k in range(1, ORDERS))]
+    row = F.struct("set_id", "size", "place")
+    lists = prefixes.withColumn("near", F.array_compact(F.array(*(F.lag(row).over(o) for o in orders))))
+    lists = stored(lists.withColumn("others", F.count("*").over(by_gram)).filter("others > 1").drop("others"), "jaccard-lists")
+    neighbours = lists.select(row.alias("a"), F.explode("near").alias("b")).filter(_may_link(percent))
+    pairs = neighbours.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
+    closest = F.slice(F.sort_array(F.collect_list(F.struct("apart", "b"))), 1, CLOSEST)
+    first = stored(_likely(pairs, profiles, percent).groupBy("a").agg(closest.alias("near"))
+                   .select("a", F.explode("near.b").alias("b")), "jaccard-pairs")
     contents = stored(_contents(documents, profiles, _ends(first), n), "jaccard-contents")
     labels = lists.select("set_id", F.col("set_id").alias("component")).distinct()
     labels = _relabelled(labels, _verified(first, contents, percent))
 
     # Then every pair that could still join two groups.
-    sides = lists.drop("before").join(labels, "set_id")
+    sides = lists.drop("near").join(labels, "set_id")
     apart = by_gram.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sides = sides.withColumn("mixed", F.min("component").over(apart) != F.max("component").over(apart)).filter("mixed")
     crossing = sides.alias("a").join(sides.alias("b"), (F.col("a.gram") == F.col("b.gram")) & (
