@@ -11,6 +11,7 @@ result, and further links would not change them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -148,8 +149,9 @@ def _prefixes(documents: DataFrame, n: int, percent: int, frequency: np.ndarray)
                     pa.array(sets.sizes[owners].astype(np.int32)), pa.array(places[early].astype(np.int32)),
                 ], ["gram", "set_id", "size", "place"])
 
-    return documents.select("text").mapInArrow(prefix, "gram long, set_id long, size int, place int").dropDuplicates(
-        ["gram", "set_id"])
+    rows = documents.select("text").mapInArrow(prefix, "gram long, set_id long, size int, place int")
+    # One shuffle serves the lists too.
+    return rows.repartition("gram").dropDuplicates(["gram", "set_id"])
 
 
 def _may_link(percent: int) -> Column:
@@ -159,6 +161,18 @@ def _may_link(percent: int) -> Column:
     return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * most >= percent * (x + y))
 
 
+def _brief() -> list[Column]:
+    """The bitmap's first part folded to a quarter: four columns."""
+    n = BITMAP // 4
+    return [reduce(Column.bitwiseXOR, (F.get("bitmap", F.lit(i + k * 4)) for k in range(n))).alias(f"bits_{i}") for i in range(4)]
+
+
+def _alike(percent: int) -> Column:
+    """Whether the folded bitmaps of ``a`` and ``b`` allow a link."""
+    apart = sum((F.bit_count(F.col(f"a.bits_{i}").bitwiseXOR(F.col(f"b.bits_{i}"))) for i in range(4)), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
+
+
 def _likely(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose bitmaps allow a link, with the bits in which they differ."""
     for side in "ab":
@@ -250,8 +264,8 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     orders = [by_gram.orderBy("size", "set_id"), *(
         by_gram.orderBy(F.xxhash64("set_id", F.lit(k)), "set_id") for k in range(1, ORDERS))]
     row = F.struct("set_id", "size", "place")
-    lists = prefixes.withColumn("near", F.array_compact(F.array(*(F.lag(row).over(o) for o in orders))))
-    lists = stored(lists.withColumn("others", F.count("*").over(by_gram)).filter("others > 1").drop("others"), "jaccard-lists")
+    lists = prefixes.withColumn("others", F.count("*").over(by_gram)).filter("others > 1").drop("others")
+    lists = stored(lists.withColumn("near", F.array_compact(F.array(*(F.lag(row).over(o) for o in orders)))), "jaccard-lists")
     neighbours = lists.select(row.alias("a"), F.explode("near").alias("b")).filter(_may_link(percent))
     pairs = neighbours.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
     closest = F.slice(F.sort_array(F.collect_list(F.struct("apart", "b"))), 1, CLOSEST)
@@ -265,8 +279,10 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     sides = lists.drop("near").join(labels, "set_id")
     apart = by_gram.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sides = sides.withColumn("mixed", F.min("component").over(apart) != F.max("component").over(apart)).filter("mixed")
+    sides = sides.drop("mixed").join(profiles.select("set_id", *_brief()), "set_id")
     crossing = sides.alias("a").join(sides.alias("b"), (F.col("a.gram") == F.col("b.gram")) & (
-        F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component")) & _may_link(percent))
+        F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component"))
+        & _may_link(percent) & _alike(percent))
     left = crossing.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
     left = stored(_likely(left, profiles, percent), "jaccard-pairs")
     if not left.isEmpty():

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.frames import SPACES, let, stored
+from ledgerlens.operators.broadcast import bounded_broadcast
 
 #: Words in a window whose repetition counts.
 WINDOW = 8
@@ -125,7 +126,7 @@ def judge(scored: DataFrame) -> DataFrame:
     ``scored`` is read twice, so store it first.
     """
     failed = reduce(Column.__or__, (rules()[x] for x in ("short", "repetitive")))
-    hosts = host_rates(scored).select("host", "host_rejected")
+    hosts = bounded_broadcast(stored(host_rates(scored).select("host", "host_rejected"), "quality-hosts"))
     rejected = F.coalesce(F.col("host_rejected"), F.lit(False))
     return (
         scored.join(hosts, "host", "left")
