@@ -8,32 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def case_when_in(label: Column | str, labels: Iterable[str], value: Column | str, fill=0.0) -> Column:
-    """``value`` when ``label`` is one of ``labels``, else ``fill`` (a NULL label gives ``fill``)."""
-    lab = F.col(label) if isinstance(label, str) else label
-    val = F.col(value) if isinstance(value, str) else value
-    hit = F.coalesce(lab.isin(list(labels)), F.lit(False))
-    return F.when(hit, val).otherwise(F.lit(fill))
-
-
 def pivot_concepts(
-    df: DataFrame,
-    spellings: Mapping[str, Sequence[str]],
+    tagged: DataFrame,
+    concepts: Sequence[str],
     keys: Sequence[str] = ("dt_refer", "cd_cvm", "denom_cia"),
     fill: float | None = 0.0,
 ) -> DataFrame:
     """Long to wide by conditional sums: one column per concept, per key.
 
-    With ``fill=0.0`` an absent concept reads 0 and repeated matches add up;
-    with ``fill=None`` an absent concept stays NULL. One aggregation, with
-    partial aggregation before the shuffle; no join per concept.
+    ``tagged`` has a ``concept`` column, NULL for other rows. With
+    ``fill=0.0`` an absent concept reads 0 and repeated matches add up; with
+    ``fill=None`` it stays NULL. One aggregation, partial before the shuffle.
     """
     sums = []
-    for concept, labels in spellings.items():
-        hit = F.coalesce(F.col("ds_conta").isin(list(labels)), F.lit(False))
-        total = F.sum(F.when(hit, F.col("vl_conta")))
+    for concept in concepts:
+        total = F.sum(F.when(F.col("concept") == concept, F.col("vl_conta")))
         sums.append((F.coalesce(total, F.lit(fill)) if fill is not None else total).alias(concept))
-    return df.groupBy(*keys).agg(*sums)
+    return tagged.groupBy(*keys).agg(*sums)
 
 
 def join_statements(left: DataFrame, right: DataFrame, keys: Sequence[str] = ("dt_refer", "cd_cvm")) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlens.functions.dates import iso_date
 from ledgerlens.functions.labels import normalise_label
@@ -20,9 +21,9 @@ from ledgerlens.operators.broadcast import bounded_broadcast
 from ledgerlens.operators.concepts import concept_dictionary, current_concept_rows, tag_concepts
 from ledgerlens.operators.ledger import current_rows, with_year
 from ledgerlens.operators.versions import latest_versions
-from ledgerlens.schema import CURRENT, LEDGER_COLUMNS, PRIOR, STATEMENTS
+from ledgerlens.schema import CURRENT, LEDGER_COLUMNS, LEDGER_SCHEMA, PRIOR, STATEMENTS
 from ledgerlens.session import work_path
-from ledgerlens.sources.tables import read_ledger, read_table
+from ledgerlens.sources.tables import read_back, read_ledger, read_table
 
 FILING = ("cd_cvm", "dt_refer", "versao")
 
@@ -155,9 +156,8 @@ def missing_periods(
     concepts), not by a join; present cells are removed by an anti join. A
     row with a NULL amount still counts as present.
     """
-    statements = [s for s in STATEMENTS if s in ("DRE", "BPP")]
     present = (
-        current_concept_rows(read_ledger(spark, root, statements), _concepts(spark, root), concepts)
+        current_concept_rows(read_ledger(spark, root), _concepts(spark, root), concepts)
         .select("cd_cvm", "ano", "concept")
         .distinct()
     )
@@ -276,16 +276,19 @@ def validate_ledger(spark: SparkSession, root: str, target: str | None = None) -
     counts = observation.get
     for s in STATEMENTS:
         print(
-            f"validate_ledger {s}: passed={counts.get(f'{s}_passed', 0)} "
-            f"quarantined={counts.get(f'{s}_quarantined', 0)}"
+            f"validate_ledger {s}: passed={counts.get(f'{s}_passed') or 0} "
+            f"quarantined={counts.get(f'{s}_quarantined') or 0}"
         )
-    bad = spark.read.parquet(f"{target}/outcome=quarantine")
+    bad = read_back(checked, target).filter(F.col("outcome") == "quarantine")
     return bad.select("statement", *LEDGER_COLUMNS, "reasons")
 
 
 def clean_ledger(spark: SparkSession, target: str) -> DataFrame:
     """The passing rows written by :func:`validate_ledger` at ``target``."""
-    return spark.read.parquet(f"{target}/outcome=clean").select("statement", *LEDGER_COLUMNS)
+    stored = spark.read.schema(StructType([
+        StructField("statement", StringType()), *LEDGER_SCHEMA.fields, StructField("outcome", StringType())
+    ])).parquet(target)
+    return stored.filter(F.col("outcome") == "clean").select("statement", *LEDGER_COLUMNS)
 
 
 ROW_KEY = ("statement", "cd_cvm", "dt_refer", "versao", "ordem_exerc", "cd_conta")
@@ -398,7 +401,7 @@ def latest_version_ledger(spark: SparkSession, root: str, target: str | None = N
     latest = latest_versions(ledger, row_key=ROW_KEY)
     target = target or work_path(spark, "latest_version_ledger")
     latest.write.mode("overwrite").partitionBy("statement").parquet(target)
-    return spark.read.parquet(target).select("statement", *LEDGER_COLUMNS)
+    return read_back(latest, target).select("statement", *LEDGER_COLUMNS)
 
 
 def restatement_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -96,7 +96,9 @@ def company_names(spark: SparkSession, root: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Total rows held per statement table, repeats and NULLs included."""
     ledger = read_ledger(spark, root)
-    counts = ledger.groupBy("statement").agg(F.count(F.lit(1)).alias("rows"))
+    found = ledger.groupBy("statement").agg(F.count(F.lit(1)).alias("rows"))
+    tables = spark.createDataFrame([(s,) for s in STATEMENTS], "statement string")
+    counts = tables.join(found, "statement", "left").withColumn("rows", F.coalesce("rows", F.lit(0).cast("bigint")))
     order = F.array_position(F.array(*[F.lit(s) for s in STATEMENTS]), F.col("statement"))
     return counts.orderBy(order).select("statement", "rows")
 

@@ -27,7 +27,7 @@ from ledgerlens.operators.concepts import (
 from ledgerlens.operators.ledger import current_rows, with_year
 from ledgerlens.operators.versions import latest_versions
 from ledgerlens.schema import CONCEPTS, LEDGER_COLUMNS
-from ledgerlens.sources.tables import read_ledger, read_table
+from ledgerlens.sources.tables import read_back, read_ledger, read_table
 from ledgerlens.session import work_path
 
 
@@ -141,7 +141,7 @@ def concept_facts(spark: SparkSession, root: str, target: str | None = None) ->
     # Rebalance: adaptive execution sizes the files and keeps each concept's
     # rows together, instead of every task writing a file per concept.
     facts.hint("rebalance", "concept").write.mode("overwrite").partitionBy("concept").parquet(target)
-    return spark.read.parquet(target).select(
+    return read_back(facts, target).select(
         "cd_cvm", "dt_refer", "concept", "valor", "linhas", "versoes"
     )
 
@@ -154,12 +154,12 @@ def concept_panel_frame(ledger: DataFrame, concepts: DataFrame) -> DataFrame:
 
 def concept_panel(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Wide annual panel for dashboards, written as a table partitioned by year."""
-    panel = concept_panel_frame(read_ledger(spark, root), _concepts(spark, root))
+    panel = with_year(concept_panel_frame(read_ledger(spark, root), _concepts(spark, root)))
     target = target or work_path(spark, "concept_panel")
-    with_year(panel).hint("rebalance", "ano").write.mode("overwrite").partitionBy("ano").parquet(
+    panel.hint("rebalance", "ano").write.mode("overwrite").partitionBy("ano").parquet(
         target
     )
-    return spark.read.parquet(target).select("cd_cvm", "dt_refer", *CONCEPTS)
+    return read_back(panel, target).select("cd_cvm", "dt_refer", *CONCEPTS)
 
 
 # --- growth ----------------------------------------------------------------

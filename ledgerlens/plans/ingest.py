@@ -180,16 +180,31 @@ def ingest_frame(archives: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
-def ingest_filings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Load every consolidated member of the landing zone for the listed companies.
-
-    Writes one table per statement (``target/statement=DRE`` and so on),
-    partitioned by ``ano``, replacing them in full; reports rows written per
-    statement and the unreadable archives and missing members, without
-    failing on them. Returns the loaded rows as read back.
+def ingest_filings(
+    spark: SparkSession,
+    root: str,
+    target: str | None = None,
+    landing: str | None = None,
+    years: Sequence[int] | None = None,
+    statements: Sequence[str] = STATEMENTS,
+) -> DataFrame:
+    """Load the consolidated members of the landing zone for the listed companies.
+
+    Archives come from the folder ``landing`` of ZIP files, else from the
+    table ``archives`` below ``root``; those of other ``years`` are not
+    opened. Writes one table per statement (``target/statement=DRE`` and so
+    on), partitioned by ``ano``, replacing them in full. Rows written are
+    logged; unreadable archives and missing members go to
+    ``target/_problems``. Returns the loaded rows as read back.
     """
-    archives = _archives(spark, root)
-    rows = ingest_frame(archives, read_table(spark, root, "entities"))
+    if landing:
+        archives = read_landing_zone(spark, landing, years)
+    else:
+        archives = _archives(spark, root)
+        if years is not None:
+            named = F.regexp_extract("path", r"dfp_cia_aberta_(\d{4})[^/]*$", 1)
+            archives = archives.filter(named.isin([str(y) for y in years]))
+    rows = ingest_frame(archives, read_table(spark, root, "entities")).filter(F.col("statement").isin(list(statements)))
     target = target or work_path(spark, "ingest_filings")
     observed, observation = _observe_counts(rows, "ingest_filings")
     # Rebalance by the partition columns: a few well-sized files per year
@@ -197,12 +212,18 @@ def ingest_filings(spark: SparkSession, root: str, target: str | None = None) ->
     observed.hint("rebalance", "statement", "ano").write.mode("overwrite").partitionBy(
         "statement", "ano"
     ).parquet(target)
-    for s in STATEMENTS:
-        log.warning("ingest_filings %s: %s rows written", s, observation.get.get(s, 0))
-    for p in archive_problems(archives).collect():
-        log.warning("ingest_filings: %s %s member %s", p.path, p.statement, p.status)
-    stored = spark.read.parquet(target)
-    return stored.select("statement", "ano", *LEDGER_COLUMNS)
+    for s in statements:
+        log.warning("ingest_filings %s: %s rows written", s, observation.get.get(s) or 0)
+    report_problems(archives, f"{target}/_problems", "ingest_filings")
+    return read_back(rows, target).select("statement", "ano", *LEDGER_COLUMNS)
+
+
+def report_problems(archives: DataFrame, path: str, job: str) -> None:
+    """Write unreadable archives and missing members as a table; log how many there are."""
+    problems = archive_problems(archives)
+    problems.write.mode("overwrite").parquet(path)
+    for status, n in read_back(problems, path).groupBy("status").count().collect():
+        log.warning("%s: %s members %s, listed in %s", job, n, status, path)
 
 
 def archive_ledger_rows(archives: DataFrame) -> DataFrame:
@@ -224,7 +245,9 @@ def choose_new_filings(
     """
     fresh = rows
     if held is not None:
-        fresh = rows.join(held.select(*FILING_KEYS).distinct(), list(FILING_KEYS), "left_anti")
+        known = held.select(*(F.col(c).alias(f"_{c}") for c in FILING_KEYS)).distinct()
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FILING_KEYS]  # keys that don't parse are NULL
+        fresh = rows.join(known, same, "left_anti")
     order = F.struct("modified", "path")
     pick = F.max_by if prefer_latest else F.min_by
     chosen = (
@@ -239,11 +262,34 @@ def choose_new_filings(
     return picked.select("statement", *LEDGER_COLUMNS)
 
 
-def stored_filings(spark: SparkSession, location: str) -> DataFrame | None:
-    """Filing keys of a ledger written by the appending jobs, if any."""
-    if not path_exists(spark, location):
-        return None
-    return spark.read.parquet(location).select(*FILING_KEYS)
+FILING_SCHEMA = "statement string, cd_cvm bigint, dt_refer string, versao int, load_id string"
+
+
+def completed_loads(spark: SparkSession, target: str) -> DataFrame:
+    """``load_id`` of every load at ``target`` that ran to its end."""
+    path = f"{target}/loads"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "load_id string")
+    return spark.read.schema("load_id string").parquet(path).distinct()
+
+
+def appended_ledger(spark: SparkSession, target: str) -> DataFrame:
+    """Rows of the completed loads at ``target``; what a stopped load left is not read."""
+    schema = T.StructType([T.StructField("statement", T.StringType()), *LEDGER_SCHEMA.fields,
+                           T.StructField("load_id", T.StringType())])
+    path = f"{target}/ledger"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).join(completed_loads(spark, target), "load_id", "left_semi")
+
+
+def stored_filings(spark: SparkSession, target: str) -> DataFrame:
+    """Keys of the filings appended at ``target``: a small table beside the ledger."""
+    path = f"{target}/filings"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], FILING_SCHEMA).select(*FILING_KEYS)
+    filings = spark.read.schema(FILING_SCHEMA).parquet(path)
+    return filings.join(completed_loads(spark, target), "load_id", "left_semi").select(*FILING_KEYS)
 
 
 def append_new_filings(
@@ -256,24 +302,28 @@ def append_new_filings(
 ) -> DataFrame:
     """Append the filings of ``archives`` not in ``held`` (nor at ``target``).
 
-    The archive scan is staged once as Parquet (cutting its lineage), the
-    new rows are appended at ``target`` partitioned by ``statement`` and
-    ``load_id`` in one job, and the rows of this load are returned from
-    their own partition. Output becomes visible at job commit, so a load
-    stopped before it leaves nothing, and a rerun finds the committed
-    filings held.
+    The archive scan is staged once as Parquet (cutting its lineage). The new
+    rows are written at ``target/ledger``, then their filings' keys, and last
+    the load's name at ``target/loads``: only then do they count. A load that
+    was stopped leaves nothing that is read, and one that runs again under
+    its name replaces its own partitions. Returns the rows of this load.
     """
     stage = f"{target}/_staging/load_id={load_id}"
-    archive_ledger_rows(archives).write.mode("overwrite").parquet(stage)
-    rows = spark.read.parquet(stage)
-    ledger = f"{target}/ledger"
-    already = stored_filings(spark, ledger)
-    if already is not None:
-        held = already if held is None else held.unionByName(already)
-    new = choose_new_filings(rows, held, prefer_latest).withColumn("load_id", F.lit(load_id))
-    new.write.mode("append").partitionBy("statement", "load_id").parquet(ledger)
-    loaded = spark.read.parquet(ledger).filter(F.col("load_id") == load_id)
-    return loaded.select("statement", *LEDGER_COLUMNS)
+    staged = archive_ledger_rows(archives)
+    staged.write.mode("overwrite").parquet(stage)
+    already = stored_filings(spark, target)
+    held = already if held is None else held.select(*FILING_KEYS).unionByName(already)
+    new = choose_new_filings(read_back(staged, stage), held, prefer_latest).withColumn("load_id", F.lit(load_id))
+
+    def replace(frame: DataFrame, table: str, *parts: str) -> None:
+        frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(
+            f"{target}/{table}")
+
+    replace(new, "ledger", "statement", "load_id")
+    written = read_back(new, f"{target}/ledger").filter(F.col("load_id") == load_id)
+    replace(written.select(*FILING_KEYS, "load_id").distinct(), "filings", "load_id")
+    spark.createDataFrame([(load_id,)], "load_id string").coalesce(1).write.mode("append").parquet(f"{target}/loads")
+    return written.select("statement", *LEDGER_COLUMNS)
 
 
 def incremental_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -290,9 +340,7 @@ def incremental_ingest(spark: SparkSession, root: str, target: str | None = None
     archives = _archives(spark, root)
     load_id = f"load-{uuid.uuid4().hex[:16]}"
     out = append_new_filings(spark, archives, target, held, load_id, prefer_latest=True)
-    unreadable = archive_problems(archives).filter(F.col("status") == "corrupt")
-    for p in unreadable.select("path").distinct().collect():
-        log.warning("incremental_ingest: unreadable archive %s", p.path)
+    report_problems(archives, f"{target}/problems/{load_id}", "incremental_ingest")
     return out
 
 
@@ -323,13 +371,15 @@ def export_statement_csv(
     observed, observation = _observe_counts(kept.select("statement", *LEDGER_COLUMNS), "export")
     observed.write.mode("overwrite").partitionBy("statement").parquet(staged_path)
     counts = observation.get
-    staged = spark.read.parquet(staged_path)
+    staged = read_back(kept.select("statement", *LEDGER_COLUMNS), staged_path)
     outputs = []
     for s in STATEMENTS:
-        if not counts.get(s, 0):
-            continue
         part = staged.filter(F.col("statement") == s).select(*LEDGER_COLUMNS)
         out_path = f"{target}/{CSV_NAMES[s]}"
+        if not counts.get(s):
+            if path_exists(spark, out_path):
+                write_processed_csv(part, out_path)  # older rows must not stay
+            continue
         write_processed_csv(part, out_path)
         log.warning("export_statement_csv %s: %s rows", s, counts[s])
         outputs.append((s, out_path))
@@ -337,7 +387,7 @@ def export_statement_csv(
     # (it grows with the companies, so it is not brought to the driver).
     names = staged.filter(F.col("denom_cia").isNotNull()).select("statement", "denom_cia").distinct()
     names.orderBy("statement", "denom_cia").write.mode("overwrite").parquet(f"{target}/_names")
-    found = spark.read.parquet(f"{target}/_names").groupBy("statement").count()
+    found = read_back(names, f"{target}/_names").groupBy("statement").count()
     for row in found.collect():
         log.warning("export_statement_csv %s: %s company names", row.statement, row["count"])
     frames = [
@@ -345,11 +395,7 @@ def export_statement_csv(
         for s, path in outputs
     ]
     if not frames:
-        schema = T.StructType(
-            [T.StructField("statement", T.StringType())]
-            + [T.StructField(c, T.StringType()) for c in LEDGER_COLUMNS]
-        )
-        return spark.createDataFrame([], schema)
+        return empty_text_ledger(spark)
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -362,54 +408,30 @@ def load_processed_csv(
     """Load processed statement CSVs into tables ``raw_bpa``, ``raw_bpp``, ``raw_dre``.
 
     ``files`` maps a statement to its CSV location. Each existing file is
-    read (an absent one is skipped with a warning); ``versao``, ``cd_cvm``
-    and ``vl_conta`` are cast and other columns stay text. All files are
-    loaded in one job into ``target/table_name=raw_xxx`` with dynamic
-    partition overwrite, so each loaded table is replaced in full and the
-    others are left alone. Returns one row per loaded table: rows read
-    (observed while writing) and rows loaded (counted in the stored tables).
+    read by column name (an absent one is skipped with a warning);
+    ``versao``, ``cd_cvm`` and ``vl_conta`` are cast and other columns stay
+    text. Every table with a file is replaced in full, even by no rows, at
+    ``target/raw_xxx``, and registered in the catalog under its name. Returns
+    one row per loaded table: rows read (observed while writing) and rows
+    loaded (counted in the stored table).
     """
     target = target or work_path(spark, "load_processed_csv")
-    frames, names = [], []
+    report = []
     for statement in STATEMENTS:
-        path = files.get(statement)
-        table = f"raw_{statement.lower()}"
+        path, table = files.get(statement), f"raw_{statement.lower()}"
         frame = read_processed_csv(spark, path) if path else None
         if frame is None:
             log.warning("load_processed_csv: no file for %s, skipped", table)
             continue
-        typed = frame.select(
-            F.lit(table).alias("table_name"),
-            *[F.col(c).try_cast(LEDGER_TYPES[c]).alias(c) if c in LEDGER_TYPES else F.col(c)
-              for c in LEDGER_COLUMNS],
-        )
-        frames.append(typed)
-        names.append(table)
-    schema = "table_name string, rows_read bigint, rows_loaded bigint"
-    if not frames:
-        return spark.createDataFrame([], schema)
-    union = frames[0]
-    for frame in frames[1:]:
-        union = union.unionByName(frame)
-    observation = Observation("load_processed_csv")
-    metrics = [
-        F.sum(F.when(F.col("table_name") == t, 1).otherwise(0)).alias(t) for t in names
-    ]
-    (
-        union.observe(observation, *metrics)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("table_name")
-        .parquet(target)
-    )
-    read_counts = observation.get
-    stored = spark.read.parquet(target).filter(F.col("table_name").isin(names))
-    loaded = {r.table_name: r.n for r in stored.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    report = [(t, int(read_counts.get(t, 0)), int(loaded.get(t, 0))) for t in names]
-    return spark.createDataFrame(report, schema)
+        typed = frame.select(*(
+            F.col(c).try_cast(LEDGER_TYPES[c]).alias(c) if c in LEDGER_TYPES else F.col(c) for c in LEDGER_COLUMNS))
+        observation = Observation(table)
+        observed = typed.observe(observation, F.count(F.lit(1)).alias("rows"))
+        observed.write.mode("overwrite").option("path", f"{target}/{table}").saveAsTable(table)
+        report.append((table, int(observation.get.get("rows") or 0), read_back(typed, f"{target}/{table}").count()))
+    return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_loaded bigint")
 
 
 def loaded_table(spark: SparkSession, target: str, table: str) -> DataFrame:
     """One table written by :func:`load_processed_csv` at ``target``."""
-    return spark.read.parquet(f"{target}/table_name={table}").select(*LEDGER_COLUMNS)
+    return spark.read.parquet(f"{target}/{table}").select(*LEDGER_COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.metrics import percent_ratio as ratio_expr
 from ledgerlens.functions.metrics import round_metric as round_expr
-from ledgerlens.operators.concepts import annual_panel, current_concept_rows
+from ledgerlens.operators.concepts import annual_panel, current_concept_rows, tag_concepts
 from ledgerlens.operators.ledger import (
     current_rows,
     filter_entities as keep_listed,
@@ -25,7 +25,6 @@ from ledgerlens.operators.ledger import (
     with_year,
 )
 from ledgerlens.operators.panels import (
-    case_when_in as case_when_expr,
     group_count_min_max as count_min_max,
     join_statements as join_frames,
     lag_by_entity as lag_expr,
@@ -35,8 +34,8 @@ from ledgerlens.plans.indicators import cagr_frame
 from ledgerlens.plans.ingest import archive_ledger_rows
 from ledgerlens.schema import LEDGER_COLUMNS, STATEMENTS
 from ledgerlens.session import work_path
-from ledgerlens.sources.csv_files import read_processed_csv, write_processed_csv
-from ledgerlens.sources.tables import read_ledger, read_statement, read_table, union_periods as stack
+from ledgerlens.sources.csv_files import empty_text_ledger, read_processed_csv, write_processed_csv
+from ledgerlens.sources.tables import read_back, read_ledger, read_statement, read_table, union_periods as stack
 
 
 def _concepts(spark: SparkSession, root: str) -> DataFrame:
@@ -93,36 +92,6 @@ def project_alias(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-NAMED_SUBQUERY_SQL = """
-WITH lucro AS (
-    SELECT d.dt_refer, d.cd_cvm, d.denom_cia, d.vl_conta AS lucro_liquido
-    FROM ledger_dre d
-    JOIN ledger_concepts c
-      ON c.ds_conta = d.ds_conta AND c.statement = 'DRE' AND c.concept = 'lucro_liquido'
-    WHERE d.ordem_exerc = 'ÚLTIMO'
-), patrimonio AS (
-    SELECT b.dt_refer, b.cd_cvm, b.vl_conta AS patrimonio_liquido
-    FROM ledger_bpp b
-    JOIN ledger_concepts c
-      ON c.ds_conta = b.ds_conta AND c.statement = 'BPP' AND c.concept = 'patrimonio_liquido'
-    WHERE b.ordem_exerc = 'ÚLTIMO'
-)
-SELECT l.dt_refer, l.denom_cia, l.lucro_liquido, p.patrimonio_liquido,
-       ROUND(try_divide(l.lucro_liquido, p.patrimonio_liquido) * 100, 2) AS roe_percentual
-FROM lucro l
-JOIN patrimonio p ON p.dt_refer = l.dt_refer AND p.cd_cvm = l.cd_cvm
-ORDER BY l.denom_cia, l.dt_refer
-"""
-
-
-def named_subquery(spark: SparkSession, root: str) -> DataFrame:
-    """Return on equity written in Spark SQL with named subqueries (``WITH``)."""
-    read_statement(spark, root, "DRE").createOrReplaceTempView("ledger_dre")
-    read_statement(spark, root, "BPP").createOrReplaceTempView("ledger_bpp")
-    _concepts(spark, root).createOrReplaceTempView("ledger_concepts")
-    return spark.sql(NAMED_SUBQUERY_SQL)
-
-
 def table_scan(spark: SparkSession, root: str, name: str = "dfp_dre") -> DataFrame:
     """A stored table registered by name and read back through the catalog."""
     read_table(spark, root, name).createOrReplaceTempView(f"scan_{name}")
@@ -150,28 +119,15 @@ def group_count_min_max(spark: SparkSession, root: str) -> DataFrame:
     return count_min_max(read_ledger(spark, root), ["statement", "cd_cvm"], "dt_refer")
 
 
-MAX_SPELLINGS = 100_000
-
-
-def _spellings(concepts: DataFrame, statement: str) -> dict[str, list[str]]:
-    """One statement's dictionary as concept -> spellings, for literal ``IN`` lists.
+def pivot_concepts(spark: SparkSession, root: str) -> DataFrame:
+    """Current income-statement rows pivoted to one column per concept (absent = 0).
 
-    The dictionary is a small reference table; its size is checked before
-    it is brought to the driver.
+    Labels are matched by a join with the dictionary. Only the concepts'
+    names, which become the columns, reach the driver.
     """
-    mine = concepts.filter(F.col("statement") == statement)
-    if mine.limit(MAX_SPELLINGS + 1).count() > MAX_SPELLINGS:
-        raise ValueError("concept dictionary too large for literal label lists")
-    rows = mine.groupBy("concept").agg(
-        F.sort_array(F.collect_list("ds_conta")).alias("labels")
-    )
-    return {r.concept: list(r.labels) for r in rows.orderBy("concept").collect()}
-
-
-def pivot_concepts(spark: SparkSession, root: str) -> DataFrame:
-    """Current income-statement rows pivoted to one column per concept (absent = 0)."""
-    spellings = _spellings(_concepts(spark, root), "DRE")
-    return pivot_frame(current_rows(read_ledger(spark, root, ("DRE",))), spellings)
+    concepts = _concepts(spark, root).filter(F.col("statement") == "DRE")
+    names = [r.concept for r in concepts.select("concept").distinct().orderBy("concept").collect()]
+    return pivot_frame(tag_concepts(current_rows(read_ledger(spark, root, ("DRE",))), concepts, how="left"), names)
 
 
 def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -236,11 +192,10 @@ def round_metric(spark: SparkSession, root: str) -> DataFrame:
 
 def case_when_in(spark: SparkSession, root: str, concept: str = "receita_financeira") -> DataFrame:
     """Current income-statement lines with the amount if the label is the concept's, else 0."""
-    spellings = _spellings(_concepts(spark, root), "DRE").get(concept, [])
-    rows = current_rows(read_ledger(spark, root, ("DRE",)))
-    return rows.select(
-        "dt_refer", "cd_cvm", "ds_conta", case_when_expr("ds_conta", spellings, "vl_conta").alias(concept)
-    )
+    rows = tag_concepts(
+        current_rows(read_ledger(spark, root, ("DRE",))), _concepts(spark, root), [concept], how="left")
+    amount = F.when(F.col("concept").isNotNull(), F.col("vl_conta")).otherwise(F.lit(0.0))
+    return rows.select("dt_refer", "cd_cvm", "ds_conta", amount.alias(concept))
 
 
 def compound_rate(
@@ -264,8 +219,7 @@ def route_by_statement(spark: SparkSession, root: str, target: str | None = None
     target = target or work_path(spark, "route_by_statement")
     routed = with_year(read_ledger(spark, root)).hint("rebalance", "statement", "ano")
     routed.write.mode("overwrite").partitionBy("statement", "ano").parquet(target)
-    stored = spark.read.parquet(target)
-    return stored.groupBy("statement").agg(F.count(F.lit(1)).alias("rows"))
+    return read_back(routed, target).groupBy("statement").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def csv_sink(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -276,13 +230,9 @@ def csv_sink(spark: SparkSession, root: str, target: str | None = None) -> DataF
     """
     target = target or work_path(spark, "csv_sink")
     write_processed_csv(read_ledger(spark, root), target, partition_by="statement")
-    frames = [
-        read_processed_csv(spark, f"{target}/statement={s}").select(
-            F.lit(s).alias("statement"), *LEDGER_COLUMNS
-        )
-        for s in STATEMENTS
-    ]
-    return stack(frames)
+    outputs = ((s, read_processed_csv(spark, f"{target}/statement={s}")) for s in STATEMENTS)
+    frames = [f.select(F.lit(s).alias("statement"), *LEDGER_COLUMNS) for s, f in outputs if f is not None]
+    return stack(frames or [empty_text_ledger(spark)])
 
 
 def table_overwrite(spark: SparkSession, root: str, name: str = "raw_dre", target: str | None = None) -> DataFrame:

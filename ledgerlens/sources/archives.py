@@ -16,7 +16,9 @@ import io
 import re
 import sys
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
@@ -86,16 +88,18 @@ DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
 
 
-def read_landing_zone(spark: SparkSession, location: str) -> DataFrame:
+def read_landing_zone(spark: SparkSession, location: str, years: Iterable[int] | None = None) -> DataFrame:
     """Archives below ``location`` (recursively) as ``(path, modified, length, content)``.
 
     Each file is one row; Spark packs files into tasks by size, so archives
     are spread over the cluster. Zero-byte files are not listed by the
     binary source: drive reports from expected years (see the manifest job).
+    With ``years``, files of other years are not opened.
     """
+    wanted = "*.zip" if years is None else "dfp_cia_aberta_{%s}*.zip" % ",".join(map(str, years))
     return (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.zip")
+        .option("pathGlobFilter", wanted)
         .option("recursiveFileLookup", "true")
         .load(location)
         .select("path", F.col("modificationTime").alias("modified"), "length", "content")
@@ -127,61 +131,35 @@ def _open(content) -> zipfile.ZipFile | None:
         return None
 
 
-def _read_members(archive: zipfile.ZipFile, members) -> dict[str, bytes] | None:
-    """Bytes of the wanted members; None if any fails its checks (unreadable)."""
-    out = {}
+def _read_member(archive: zipfile.ZipFile, name: str) -> bytes | None:
+    """Bytes of one member; None if it is missing or damaged."""
     try:
-        for name, _, _ in members:
-            out[name] = archive.read(name)
-    except (zipfile.BadZipFile, ValueError, OSError, EOFError, KeyError, NotImplementedError):
+        return archive.read(name)
+    except (zipfile.BadZipFile, zlib.error, ValueError, OSError, EOFError, KeyError, NotImplementedError):
         return None
-    except Exception as exc:  # zlib.error and friends from a damaged stream
-        if type(exc).__module__ == "zlib":
-            return None
-        raise
-    return out
 
 
-def parse_member(data: bytes, chunk_rows: int = BATCH_ROWS) -> Iterator[pd.DataFrame]:
+def parse_member(data: bytes, chunk_rows: int = BATCH_ROWS, skip: int = 0) -> Iterator[pd.DataFrame]:
     """Parse one member into frames of text fields with lower-case column names.
 
     ``;`` separates fields, ``"`` quotes them (doubled inside), a quoted
     field may span lines, and every field stays text exactly as written;
-    an empty field becomes NULL.
+    an empty field becomes NULL. Fields belong to the header name in their
+    place: a record's extra fields are ignored and missing ones are NULL.
+    ``skip`` leaves out the first records.
     """
-    if not data.strip():
-        return
-    reader = pd.read_csv(
-        io.BytesIO(data),
-        sep=";",
-        quotechar='"',
-        doublequote=True,
-        encoding="latin-1",
-        dtype=str,
-        keep_default_na=False,
-        na_filter=False,
-        skip_blank_lines=True,
-        chunksize=chunk_rows,
-        engine="c",
-    )
-    try:
-        first = next(reader)
-    except (pd.errors.EmptyDataError, StopIteration):
-        return
-    chunks = [first]
-    for chunk in _chain(chunks, reader):
-        chunk.columns = [str(c).strip().lower() for c in chunk.columns]
-        yield chunk.replace("", None)
-
-
-def _chain(head: list, rest) -> Iterator[pd.DataFrame]:
-    yield from head
-    yield from rest
+    lines = io.TextIOWrapper(io.BytesIO(data), encoding="latin-1", newline="")
+    records = (r for r in csv.reader(lines, delimiter=";", quotechar='"') if r)
+    names = [h.strip().lower() for h in next(records, [])]
+    records = islice(records, skip, None)
+    while chunk := list(islice(records, chunk_rows)):
+        rows = [[f or None for f in r[: len(names)]] + [None] * (len(names) - len(r)) for r in chunk]
+        yield pd.DataFrame(rows, columns=names, dtype=object)
 
 
 def _header(data: bytes) -> list[str]:
     """Lower-cased column names of a member's header record."""
-    first = data.decode("latin-1").split("\n", 1)[0].rstrip("\r")
+    first = data.split(b"\n", 1)[0].decode("latin-1").rstrip("\r")
     return [h.strip().lower() for h in next(csv.reader([first], delimiter=";", quotechar='"'), [])]
 
 
@@ -220,13 +198,16 @@ def parse_member_arrow(data: bytes, block_size: int = 1 << 22) -> Iterator[pa.Re
 
 
 def _member_batches(data: bytes) -> Iterator[pa.RecordBatch]:
-    """Arrow batches of one member; the pandas parser handles what Arrow rejects."""
+    """Arrow batches of one member; from a record that Arrow rejects on, the tolerant parser goes on."""
+    done = 0
     try:
-        batches = list(parse_member_arrow(data))
+        for batch in parse_member_arrow(data):
+            done += batch.num_rows
+            yield batch
     except pa.ArrowInvalid:
-        batches = [pa.RecordBatch.from_pandas(chunk, preserve_index=False)
-                   for chunk in parse_member(data)]
-    yield from batches
+        for chunk in parse_member(data, skip=done):
+            columns = [pa.array(chunk.iloc[:, i], pa.string()) for i in range(chunk.shape[1])]
+            yield pa.RecordBatch.from_arrays(columns, names=list(chunk.columns))
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,15 +219,11 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             archive = _open(contents[i].as_py())
             if archive is None:
                 continue
-            try:
-                members = consolidated_members(archive.namelist())
-                data = _read_members(archive, members)
-            finally:
-                archive.close()
-            if data is None:
-                continue
-            for name, statement, year in members:
-                for part in _member_batches(data[name]):
+            for name, statement, year in consolidated_members(archive.namelist()):
+                data = _read_member(archive, name)  # one member at a time
+                if data is None:
+                    continue
+                for part in _member_batches(data):
                     n = part.num_rows
                     if n == 0:
                         continue
@@ -281,7 +258,7 @@ def _record_count(data: bytes) -> tuple[str, int]:
     Records are counted with the same parser as the scan, so a quoted field
     spanning lines is one record and blank lines are none.
     """
-    first = data.decode("latin-1").split("\n", 1)[0].rstrip("\r")
+    first = data.split(b"\n", 1)[0].decode("latin-1").rstrip("\r")
     return first, sum(batch.num_rows for batch in _member_batches(data))
 
 
@@ -303,11 +280,11 @@ def _audit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if year is None or expected[s] not in archive.namelist():
                     out.append((path, s, "missing", None, None))
                     continue
-                data = _read_members(archive, [(expected[s], s, year)])
+                data = _read_member(archive, expected[s])
                 if data is None:
                     out.append((path, s, "corrupt", None, None))
                     continue
-                header, rows = _record_count(data[expected[s]])
+                header, rows = _record_count(data)
                 out.append((path, s, "ok", header, rows))
             if archive is not None:
                 archive.close()
@@ -344,7 +321,7 @@ def _problems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     member = f"dfp_cia_aberta_{s}_con_{year}.csv"
                     if year is None or member not in names:
                         out.append((path, s, "missing"))
-                    elif _read_members(archive, [(member, s, year)]) is None:
+                    elif _read_member(archive, member) is None:
                         out.append((path, s, "corrupt"))
             finally:
                 archive.close()
@@ -390,16 +367,12 @@ def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             archive = _open(content)
             if archive is None:
                 continue
-            try:
-                names = [n for n in archive.namelist() if n.lower().endswith(".csv")]
-                data = _read_members(archive, [(n, None, None) for n in names])
-            finally:
-                archive.close()
-            if data is None:
-                continue
-            for name in names:
+            for name in (n for n in archive.namelist() if n.lower().endswith(".csv")):
+                data = _read_member(archive, name)
+                if data is None:
+                    continue
                 out = []
-                for chunk in parse_member(data[name]):
+                for chunk in parse_member(data):
                     for position, column in enumerate(chunk.columns):
                         out.append((path, name, position, column, *_column_profile(chunk[column])))
                 if out:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.schema import LEDGER_COLUMNS
 from ledgerlens.session import path_exists
 
+#: Rows in one written file, which one task reads back.
+RECORDS_PER_FILE = 1_000_000
+
 TEXT_LEDGER = T.StructType([T.StructField(c, T.StringType()) for c in LEDGER_COLUMNS])
 
 
@@ -43,6 +49,7 @@ def write_processed_csv(df: DataFrame, path: str, partition_by: str | None = Non
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     (
         writer.mode("overwrite")
+        .option("maxRecordsPerFile", RECORDS_PER_FILE)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -53,25 +60,35 @@ def write_processed_csv(df: DataFrame, path: str, partition_by: str | None = Non
     )
 
 
+def empty_text_ledger(spark: SparkSession) -> DataFrame:
+    """No rows, with the statement and the ledger columns as text."""
+    return spark.createDataFrame([], T.StructType([T.StructField("statement", T.StringType()), *TEXT_LEDGER.fields]))
+
+
 def read_processed_csv(
-    spark: SparkSession, path: str, schema: T.StructType = TEXT_LEDGER
+    spark: SparkSession, path: str, columns: Sequence[str] = tuple(LEDGER_COLUMNS)
 ) -> DataFrame | None:
-    """Read a processed statement CSV as text columns; None when it is absent."""
+    """Read ``columns`` of a processed statement CSV as text; None when it is absent.
+
+    Columns are found by their header names, in any order; those that the file
+    lacks are NULL. A quoted field may span lines, so a file is read by one
+    task: the writer bounds its files' sizes, and large files from elsewhere
+    should be split too.
+    """
     if not path_exists(spark, path):
         return None
-    return (
-        spark.read.schema(schema)
-        .options(
-            header=True,
-            quote='"',
-            escape='"',
-            multiLine=True,
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            encoding="UTF-8",
-        )
-        .csv(path)
-    )
+    found = spark.read.options(
+        header=True,
+        quote='"',
+        escape='"',
+        multiLine=True,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        encoding="UTF-8",
+    ).csv(path)
+    names = {c.strip().lower(): c for c in found.columns}
+    return found.select(*(
+        (F.col(f"`{names[c]}`") if c in names else F.lit(None)).cast("string").alias(c) for c in columns))
 
 
 def infer_csv_schema(

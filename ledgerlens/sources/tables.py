@@ -44,6 +44,11 @@ def read_ledger(
     return out
 
 
+def read_back(frame: DataFrame, path: str) -> DataFrame:
+    """What was written from ``frame`` at ``path``; a table without rows has no files to tell its schema."""
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def union_periods(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping duplicates; absent columns become NULL."""
     frames = list(frames)

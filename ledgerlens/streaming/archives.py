@@ -13,13 +13,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerlens.plans.ingest import append_new_filings
-from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
-from ledgerlens.session import path_exists, work_path
-from ledgerlens.sources.archives import archive_problems
+from ledgerlens.plans.ingest import append_new_filings, appended_ledger, report_problems
+from ledgerlens.schema import LEDGER_COLUMNS
+from ledgerlens.session import work_path
 from ledgerlens.sources.tables import read_table_stream
 
 log = logging.getLogger(__name__)
@@ -33,9 +30,7 @@ def ingest_batch(spark: SparkSession, target: str):
         append_new_filings(
             spark, archives, target, None, f"batch{batch_id:08d}", prefer_latest=False
         )
-        bad = archive_problems(archives).filter(F.col("status") == "corrupt")
-        for row in bad.select("path").distinct().collect():
-            log.warning("streaming_ingest: unreadable archive %s skipped", row.path)
+        report_problems(archives, f"{target}/problems/{batch_id}", "streaming_ingest")
 
     return handle
 
@@ -53,11 +48,7 @@ def start_archive_ingest(archives: DataFrame, target: str, trigger: dict | None
 
 def streamed_ledger(spark: SparkSession, target: str) -> DataFrame:
     """The ledger rows appended so far by the streaming ingestion at ``target``."""
-    ledger = f"{target}/ledger"
-    if not path_exists(spark, ledger):
-        schema = T.StructType([T.StructField("statement", T.StringType()), *LEDGER_SCHEMA.fields])
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(ledger).select("statement", *LEDGER_COLUMNS)
+    return appended_ledger(spark, target).select("statement", *LEDGER_COLUMNS)
 
 
 def streaming_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
