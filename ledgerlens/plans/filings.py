@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import filing_deadline_end
+from ledgerlens.functions.dates import filing_deadline_end, year_of
+from ledgerlens.schema import CURRENT, PRIOR
 from ledgerlens.sources.tables import read_ledger, read_table
 
 FILING = ("cd_cvm", "dt_refer", "versao")
@@ -72,3 +73,59 @@ def late_filings(spark: SparkSession, root: str) -> DataFrame:
         "dt_receb",
         F.datediff(utc_date("dt_receb"), deadline).cast("int").alias("dias_atraso"),
     )
+
+
+def late_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Restated versions that arrived after the next year's filing, which repeats the old values.
+
+    The published filing is the last one for the next year that was delivered
+    before the restatement. ``comparativos`` counts the accounts that both
+    report for the restated year, ``alterados`` those whose amounts differ.
+    Ledger rows are looked up by filing and meet in one aggregation per
+    account, so the two filings are never joined line by line.
+    """
+    index = read_table(spark, root, "dfp_filings").select(
+        "id_doc", "cd_cvm", "dt_refer", "versao", "dt_receb", year_of("dt_refer").alias("ano")
+    )
+    restated = index.filter("versao > 1 AND ano IS NOT NULL").distinct()
+    following = index.select(
+        "cd_cvm",
+        (F.col("ano") - 1).alias("ano"),
+        F.struct("dt_receb", "versao", "id_doc", "dt_refer").alias("published"),
+    )
+    late = (
+        restated.join(following, ["cd_cvm", "ano"])
+        .filter("published.dt_receb < dt_receb")
+        .groupBy("id_doc", "cd_cvm", "dt_refer", "versao", "dt_receb")
+        .agg(F.max("published").alias("published"))
+    )
+    sides = late.select("id_doc", "cd_cvm", F.explode(F.array(
+        F.struct("dt_refer", "versao", F.lit(CURRENT).alias("ordem_exerc")),
+        F.struct("published.dt_refer", "published.versao", F.lit(PRIOR).alias("ordem_exerc")),
+    )).alias("side")).select("id_doc", "cd_cvm", "side.*")
+    amount = F.col("vl_conta")
+    accounts = (
+        read_ledger(spark, root)
+        .filter(F.col("ordem_exerc").isin(CURRENT, PRIOR))
+        .join(sides, ["cd_cvm", "dt_refer", "versao", "ordem_exerc"])
+        .groupBy("id_doc", "statement", "cd_conta")
+        .agg(
+            (F.min("ordem_exerc") != F.max("ordem_exerc")).alias("both"),
+            (F.coalesce(F.min(amount) != F.max(amount), F.lit(False))
+             | (F.count(amount).between(1, F.count(F.lit(1)) - 1))).alias("differs"),
+        )
+        .filter("both")
+        .groupBy("id_doc")
+        .agg(F.count(F.lit(1)).alias("comparativos"), F.count_if("differs").alias("alterados"))
+    )
+    return late.join(accounts, "id_doc", "left").select(
+        "id_doc",
+        "cd_cvm",
+        "dt_refer",
+        "versao",
+        "dt_receb",
+        F.col("published.id_doc").alias("id_publicado"),
+        F.col("published.dt_receb").alias("publicado_em"),
+        F.coalesce("comparativos", F.lit(0)).cast("bigint").alias("comparativos"),
+        F.coalesce("alterados", F.lit(0)).cast("bigint").alias("alterados"),
+    )

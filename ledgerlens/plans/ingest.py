@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +18,17 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import iso_date
 from ledgerlens.operators.broadcast import bounded_broadcast
-from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_TYPES, STATEMENTS
+from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, LEDGER_TYPES, STATEMENTS
 from ledgerlens.session import path_exists, work_path
 from ledgerlens.sources.archives import (
     archive_problems,
     member_audit,
     member_profiles,
     member_rows,
+    read_landing_zone,
 )
-from ledgerlens.sources.csv_files import read_processed_csv, write_processed_csv
-from ledgerlens.sources.tables import read_ledger, read_table
+from ledgerlens.sources.csv_files import empty_text_ledger, read_processed_csv, write_processed_csv
+from ledgerlens.sources.tables import read_back, read_ledger, read_table
 
 log = logging.getLogger(__name__)
 
