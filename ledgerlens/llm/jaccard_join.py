@@ -192,7 +192,8 @@ def _likely(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
 
 def _contents(documents: DataFrame, profiles: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """set_id and sorted n-grams of the ``wanted`` sets, each from one document."""
-    chosen = wanted.join(profiles, "set_id").select("set_id", "doc_id")
+    # Stored, its size is known before the join: a short list goes to the texts, which then aren't shuffled.
+    chosen = stored(wanted.join(profiles, "set_id").select("set_id", "doc_id"), "jaccard-wanted")
     rows = documents.alias("d").join(chosen.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))).select("set_id", "text")
 
     def content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
