@@ -122,17 +122,19 @@ def host_rates(scored: DataFrame) -> DataFrame:
 def judge(scored: DataFrame) -> DataFrame:
     """``scored`` with base_failed, host_rejected and kept.
 
+    ``base_failed`` tells of the rules for short and repetitive texts only. A
+    document is kept when it passes all rules and its host isn't rejected.
     Documents without a host are judged by their own figures alone.
     ``scored`` is read twice, so store it first.
     """
-    failed = reduce(Column.__or__, (rules()[x] for x in ("short", "repetitive")))
+    failed = rules()
     hosts = bounded_broadcast(stored(host_rates(scored).select("host", "host_rejected"), "quality-hosts"))
     rejected = F.coalesce(F.col("host_rejected"), F.lit(False))
     return (
         scored.join(hosts, "host", "left")
         .withColumn("host_rejected", rejected)
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected"))
+        .withColumn("base_failed", failed["short"] | failed["repetitive"])
+        .withColumn("kept", ~reduce(Column.__or__, failed.values()) & ~F.col("host_rejected"))
     )
 
 

@@ -74,6 +74,16 @@ def test_a_bad_host_takes_its_good_documents_along(spark):
     assert kept == {5000, *range(1000, 1900)}
 
 
+def test_every_rule_drops_documents_of_good_hosts(spark):
+    good = [f"word{i}" for i in range(40)]
+    texts = [" ".join(good), " ".join(w + "***" for w in good), " ".join(w * 4 for w in good)]
+    rows = [(i, t, "fine") for i, t in enumerate(texts)] + [(100 + i, texts[0] + f" {i}", "fine") for i in range(50)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    got = {r.doc_id: (r.base_failed, r.kept, r.host_rejected) for r in quality.document_verdicts(frame).collect()}
+    assert [got[i] for i in range(3)] == [(False, True, False), (False, False, False), (False, False, False)]
+    assert {r.doc_id for r in quality.keep_good(frame).collect()} == {0, *range(100, 150)}
+
+
 def test_quality_keeps_clashing_columns(spark):
     text = " ".join(f"word{i}" for i in range(40))
     frame = spark.createDataFrame([(1, text, "h", 5, True)], SCHEMA + ", n_words long, kept boolean")
