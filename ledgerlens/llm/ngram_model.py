@@ -26,8 +26,9 @@ from ledgerlens.llm.words import hash_chunks, mix
 BLOCK_TOKENS = 2_000_000
 #: Weight, in tokens, of the unigram probability in a context's bigram probabilities.
 BACKOFF_WEIGHT = 200.0
-#: log10 probabilities are kept in steps of this size, in one byte: down to -12.75.
-STEP = 0.05
+#: log10 probabilities are kept in steps of this size, in two bytes: down to -65.
+#: With 64-bit counts none is below -37, so the size of the corpus doesn't matter.
+STEP = 0.001
 
 _END = np.uint64(0x5EED)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
@@ -91,7 +92,7 @@ class Trie:
 
     @staticmethod
     def _quantised(logs: np.ndarray) -> np.ndarray:
-        return np.clip(np.rint(-logs / STEP), 0, 255).astype(np.uint8)
+        return np.rint(-logs / STEP).astype(np.uint16)
 
     def log10(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Log10 probability of each second word after its first."""

@@ -239,6 +239,14 @@ def test_scores(spark, rows):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 100
 
 
+def test_rare_pairs_keep_their_probability_in_any_corpus():
+    tokens = np.array([1e3, 5e9, 2.0**63])
+    unseen = np.log10(ngram_model.BACKOFF_WEIGHT * 0.5 / tokens / (0.05 * tokens + ngram_model.BACKOFF_WEIGHT))
+    trie = ngram_model.Trie(3, np.array([0, 1, 2]), unseen - 1, unseen)
+    first, second = np.array([0, 0, 0, 1, 1, 1]), np.array([0, 1, 2, 0, 1, 2])
+    assert trie.log10(first, second) == pytest.approx([*unseen, *(unseen - 1)], abs=ngram_model.STEP)
+
+
 def test_pointers_keep_their_values():
     for values in ([], [0], [0, 0, 5, 5, 900], np.sort(np.random.default_rng(1).integers(0, 10**6, 5000))):
         values = np.array(values, np.int64)
