@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ FEATURES = 1 << 12
 
 _HINT = re.compile("[0-9@]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: What lies between the signs that separate fields, such as those of a list.
+_PART = re.compile(r"""[^,;:|=&?/\\"'<>\[\]{}]+""")
+_MEANING = re.compile(r"[\w@]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
@@ -172,12 +176,35 @@ class WordField:
         return out
 
 
-def word_runs(text: str) -> list[list[tuple[int, int]]]:
-    """Places of the words around digits and at signs, in runs."""
-    places = [m.span() for m in _WORD.finditer(text)]
-    runs: list[list[tuple[int, int]]] = []
+def _places(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, bool]]:
+    """Start and end of every word, cut where ``spans`` begin and end, and whether it lies in one.
+
+    What is left of a cut word is split into its fields, so punctuation around a span is no word.
+    """
+    edges = [0]
+    for start, _, end in spans:
+        if start < edges[-1]:
+            edges[-1] = max(edges[-1], end)
+        else:
+            edges += [start, end]
+    places = []
+    for i, (start, end) in enumerate(pairwise([*edges, len(text)])):
+        inside = i % 2 == 1
+        for m in _WORD.finditer(text, start, end):
+            a, b = m.span()
+            if not inside and (a == start > 0 or b == end < len(text)):
+                places += [(*p.span(), False) for p in _PART.finditer(text, a, b) if _MEANING.search(p[0])]
+            else:
+                places.append((a, b, inside))
+    return places
+
+
+def word_runs(text: str, spans: list[tuple[int, int, int]]) -> list[list[tuple[int, int, bool]]]:
+    """The words around digits and at signs, in runs: start, end, and whether in one of ``spans``."""
+    places = _places(text, spans)
+    runs: list[list[tuple[int, int, bool]]] = []
     end = 0
-    for i, (a, b) in enumerate(places):
+    for i, (a, b, _) in enumerate(places):
         if _HINT.search(text, a, b):
             first = max(end, i - CONTEXT)
             if not runs or first > end or len(runs[-1]) >= LONGEST_RUN:
@@ -200,9 +227,9 @@ def labelled_words(documents: DataFrame, size: int = LABELLED_DOCUMENTS) -> tupl
     words, tags = [], []
     for _, text in chosen:
         spans = strict_spans(text)
-        for run in word_runs(text):
-            words.append([text[a:b] for a, b in run])
-            tags.append([next((k + 1 for s, k, e in spans if s < b and a < e), 0) for a, b in run])
+        for run in word_runs(text, spans):
+            words.append([text[a:b] for a, b, _ in run])
+            tags.append([next((k + 1 for s, k, e in spans if s < b and a < e), 0) for a, b, _ in run])
     return words, tags
 
 
@@ -223,21 +250,17 @@ def find_personal_data(documents: DataFrame, labelled: tuple[list[list[str]], li
 
     def found(texts: list[str | None]) -> list[tuple]:
         strict = [strict_spans(t) if t else [] for t in texts]
-        runs = [(i, run) for i, t in enumerate(texts) if t for run in word_runs(t)]
+        runs = [(i, run) for i, t in enumerate(texts) if t for run in word_runs(t, strict[i])]
         more: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-        for (i, run), path in zip(runs, field.tags([features([texts[i][a:b] for a, b in r]) for i, r in runs])):
-            at = 0
-            while at < len(run):
-                to = at + 1
-                while to < len(run) and path[to] == path[at]:
-                    to += 1
-                start, end = run[at][0], run[to - 1][1]
-                if path[at] and _HINT.search(texts[i], start, end):
-                    more[i].append((start, len(KINDS) + int(path[at]) - 1, end))
-                at = to
+        for (i, run), path in zip(runs, field.tags([features([texts[i][a:b] for a, b, _ in r]) for i, r in runs])):
+            # Strict spans part the words of one tag, so that their neighbours are found too.
+            for (tag, inside), group in groupby(zip(path, run), lambda x: (int(x[0]), x[1][2])):
+                places = [place for _, place in group]
+                start, end = places[0][0], places[-1][1]
+                if tag and not inside and _HINT.search(texts[i], start, end):
+                    more[i].append((start, len(KINDS) + tag - 1, end))
         rows = []
         for base, likely in zip(strict, more):
-            likely = [x for x in likely if not any(a < x[2] and x[0] < b for a, _, b in base)]
             counts = [sum(s[1] == k for s in base) for k in range(len(KINDS))]
             rows.append((*counts, hashlib.sha256(written(base).encode()).hexdigest(), written(sorted(base + likely))))
         return rows

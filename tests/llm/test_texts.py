@@ -149,6 +149,19 @@ def test_personal_data_of_documents(spark):
     assert personal_data.find_personal_data(frame.limit(0)).collect() == []
 
 
+def test_look_alikes_beside_strict_matches(spark):
+    # Made-up numbers and addresses.
+    sentences, tags = _labelled(1, 300)
+    for _ in range(40):
+        sentences.append(["call", "303-555-0142", "303-555-0143", "now"])
+        tags.append([0, 4, 4, 0])
+    texts = ["call +1 (303) 555-0142, 303-555-0143 now", "call 303-555-0143;+13035550142;303-555-0144 now", "see 10.0.0.1, of"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(frame, (sentences, tags)).collect()}
+    assert got == {0: "phone:5:22,likely_phone:24:36",
+                   1: "likely_phone:5:17,phone:18:30,likely_phone:31:43", 2: "ip:4:12"}
+
+
 def _edits(item: str, text: str) -> int:
     """Least edits between ``item`` and any part of ``text``."""
     row = [0] * (len(text) + 1)
