@@ -27,12 +27,16 @@ LABELLED_DOCUMENTS = 400
 #: Words on either side of a digit or at sign that the field sees; longer runs are cut.
 CONTEXT = 3
 LONGEST_RUN = 200
+#: Longer words are split, so that every part has a shape of its own.
+LONGEST_WORD = 40
 FEATURES = 1 << 12
 
 _HINT = re.compile("[0-9@]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-#: What lies between the signs that separate fields, such as those of a list.
-_PART = re.compile(r"""[^,;:|=&?/\\"'<>\[\]{}]+""")
+#: What lies between the signs that separate fields, such as those of a list. Where that is
+#: too long, it is split between a letter or digit and another sign, or else anywhere.
+_FIELD = r"""[^\x20\x09-\x0D,;:|=&?/\\"'<>\[\]{}]{1,%d}""" % LONGEST_WORD
+_PART = re.compile(f"{_FIELD}(?![A-Za-z0-9])|{_FIELD}")
 _MEANING = re.compile(r"[\w@]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -82,7 +86,7 @@ _RUN = re.compile(r"([^9])\1+")
 
 def _shape(word: str) -> str:
     """Letters as X and x, digits as 9; runs of anything but digits shrink to one."""
-    return _RUN.sub(r"\1", word[:40].translate(_SHAPE))
+    return _RUN.sub(r"\1", word[:LONGEST_WORD].translate(_SHAPE))
 
 
 def features(words: list[str]) -> list[list[int]]:
@@ -180,6 +184,7 @@ def _places(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int
     """Start and end of every word, cut where ``spans`` begin and end, and whether it lies in one.
 
     What is left of a cut word is split into its fields, so punctuation around a span is no word.
+    So are words too long to be seen whole.
     """
     edges = [0]
     for start, _, end in spans:
@@ -192,7 +197,7 @@ def _places(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int
         inside = i % 2 == 1
         for m in _WORD.finditer(text, start, end):
             a, b = m.span()
-            if not inside and (a == start > 0 or b == end < len(text)):
+            if not inside and (a == start > 0 or b == end < len(text) or b - a > LONGEST_WORD):
                 places += [(*p.span(), False) for p in _PART.finditer(text, a, b) if _MEANING.search(p[0])]
             else:
                 places.append((a, b, inside))

@@ -162,6 +162,24 @@ def test_look_alikes_beside_strict_matches(spark):
                    1: "likely_phone:5:17,phone:18:30,likely_phone:31:43", 2: "ip:4:12"}
 
 
+def test_look_alikes_deep_in_long_words(spark):
+    # Made-up numbers in text without spaces.
+    sentences = [["call", "303-555-0142", "now"], ["year", "2014", "was"], ["of", "the", "12"]] * 40
+    tags = [[0, 4, 0], [0, 0, 0], [0, 0, 0]] * 40
+    texts = ['{"name":"someone","town":"somewhere","street":"a","phone":"303-555-0143"}', "https://host.test/" + "some-path/" * 9 + "303-555-0144"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(frame, (sentences, tags)).collect()}
+    assert got == {i: f"likely_phone:{t.index('303')}:{t.index('303') + 12}" for i, t in enumerate(texts)}
+
+
+def test_every_character_of_long_words_is_seen():
+    for text in _shuffled(["abcdefgh", "0123456789", "-", ".", ",", "é"], 500, 9):
+        runs = personal_data.word_runs(text, [])
+        seen = {k for run in runs for a, b, _ in run for k in range(a, b)}
+        assert {k for k, c in enumerate(text) if c in "0123456789"} <= seen
+        assert all(b - a <= personal_data.LONGEST_WORD for run in runs for a, b, _ in run)
+
+
 def _edits(item: str, text: str) -> int:
     """Least edits between ``item`` and any part of ``text``."""
     row = [0] * (len(text) + 1)
