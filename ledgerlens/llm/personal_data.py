@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.personal_examples import examples
+
 KINDS = ("email", "ip", "card", "phone")
 TAGS = ("other", *KINDS)
-#: Documents whose words, labelled by the strict formats, train the field by default.
-LABELLED_DOCUMENTS = 400
 #: Words on either side of a digit or at sign that the field sees; longer runs are cut.
 CONTEXT = 3
 LONGEST_RUN = 200
@@ -220,21 +220,13 @@ def word_runs(text: str, spans: list[tuple[int, int, int]]) -> list[list[tuple[i
     return [r for r in runs if r]
 
 
-def labelled_words(documents: DataFrame, size: int = LABELLED_DOCUMENTS) -> tuple[list[list[str]], list[list[int]]]:
-    """Words and tags of runs from ``size`` documents at most, labelled by the strict formats.
-
-    The documents are those with the lowest hashed ids among all with digits or at signs.
-    """
-    chosen = (
-        documents.select("doc_id", "text").filter(F.col("text").rlike("[0-9@]"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(size).collect()
-    )
+def labelled_words() -> tuple[list[list[str]], list[list[int]]]:
+    """Words and tags of the examples, cut into runs as those of documents are."""
     words, tags = [], []
-    for _, text in chosen:
-        spans = strict_spans(text)
-        for run in word_runs(text, spans):
+    for text, spans in examples():
+        for run in word_runs(text, strict_spans(text)):
             words.append([text[a:b] for a, b, _ in run])
-            tags.append([next((k + 1 for s, k, e in spans if s < b and a < e), 0) for a, b, _ in run])
+            tags.append([next((TAGS.index(k) for s, k, e in spans if s < b and a < e), 0) for a, b, _ in run])
     return words, tags
 
 
@@ -244,9 +236,10 @@ def find_personal_data(documents: DataFrame, labelled: tuple[list[list[str]], li
     Returns doc_id, the number of spans in each strict format, base_sha256 (a
     digest of those) and spans: ``kind:start:end`` of all, in code points, with
     those that only the field found as ``likely_...``. Null texts have none.
-    ``labelled`` holds word sequences and their places in ``TAGS``.
+    ``labelled`` holds word sequences and their places in ``TAGS``, by default
+    those of the examples.
     """
-    words, tags = labelled or labelled_words(documents)
+    words, tags = labelled or labelled_words()
     field = WordField.trained([features(w) for w in words], tags)
     names = (*KINDS, *(f"likely_{k}" for k in KINDS))
 

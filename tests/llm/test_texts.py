@@ -172,6 +172,15 @@ def test_look_alikes_deep_in_long_words(spark):
     assert got == {i: f"likely_phone:{t.index('303')}:{t.index('303') + 12}" for i, t in enumerate(texts)}
 
 
+def test_look_alikes_are_found_by_default(spark):
+    # Made-up numbers and addresses with unusual separators or typing errors.
+    texts = ["please ring 415-555-0199 before six", "my card 4485983356242218 was declined", "mail joe@sample,com today",
+             "on 2021-11-05 at 09:30 we had 250 cows"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(frame).collect()}
+    assert got == {0: "likely_phone:12:24", 1: "likely_card:8:24", 2: "likely_email:5:19", 3: ""}
+
+
 def test_every_character_of_long_words_is_seen():
     for text in _shuffled(["abcdefgh", "0123456789", "-", ".", ",", "é"], 500, 9):
         runs = personal_data.word_runs(text, [])
