@@ -118,18 +118,20 @@ def _frequencies(documents: DataFrame, n: int) -> np.ndarray:
 
 
 def _profiles(documents: DataFrame, n: int) -> DataFrame:
-    """doc_id, size, set_id and bitmap of every document's set."""
+    """doc_id, text_key, size, set_id and bitmap of every document's set."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words in hash_chunks(batch.column(1), lower=True):
                 sets = Sets(words, n)
                 yield pa.record_batch([
-                    batch.column(0).slice(first, len(sets.sizes)), pa.array(sets.sizes, pa.int64()), pa.array(sets.ids()),
-                    pa.array(list(sets.bitmaps()), pa.list_(pa.int64())),
-                ], ["doc_id", "size", "set_id", "bitmap"])
+                    *(batch.column(i).slice(first, len(sets.sizes)) for i in (0, 2)),
+                    pa.array(sets.sizes, pa.int64()), pa.array(sets.ids()), pa.array(list(sets.bitmaps()), pa.list_(pa.int64())),
+                ], ["doc_id", "text_key", "size", "set_id", "bitmap"])
 
-    return documents.mapInArrow(profile, "doc_id long, size long, set_id long, bitmap array<long>")
+    # With the doc_id, the key tells rows apart that share one or have none.
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        profile, "doc_id long, text_key long, size long, set_id long, bitmap array<long>")
 
 
 def _prefixes(documents: DataFrame, n: int, percent: int, frequency: np.ndarray) -> DataFrame:
@@ -246,19 +248,17 @@ def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
         "set_id", F.coalesce("into", "component").alias("component")), "jaccard-labels")
 
 
-def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents (doc_id, text) linked by similar sets of word n-grams.
+def _linked(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """doc_id, text_key and size of every row, and ``first``: the least row that links lead to.
 
-    Two documents link when their sets' Jaccard similarity is ``percent`` or
-    more. Returns doc_id, n_shingles (the set's size) and component_id (the
-    smallest doc_id that links lead to). Letters A-Z count as lower case. A
-    text with fewer than ``n`` words has them all as one n-gram; one without
-    words, or a null, is linked with nothing.
+    Rows are ordered by doc_id, missing ones last, then text_key. ``first`` is
+    null for texts without words.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = stored(_profiles(documents, n), "jaccard-sets")
     profiles = stored(rows.filter("size > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bitmap").alias("bitmap")), "jaccard-profiles")
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("own"),
+        F.first("size").alias("size"), F.first("bitmap").alias("bitmap")).withColumn("doc_id", F.col("own.doc_id")), "jaccard-profiles")
     by_gram = Window.partitionBy("gram")
     prefixes = _prefixes(documents, n, percent, _frequencies(documents, n))
     # Neighbours in every list, in several orders: enough links to join most groups, without all pairs.
@@ -293,20 +293,44 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
         if not links.isEmpty():
             labels = _relabelled(labels, links)
 
-    smallest = labels.join(profiles.select("set_id", "doc_id"), "set_id").groupBy("component").agg(
-        F.min("doc_id").alias("component_id"))
-    groups = labels.join(smallest, "component").select("set_id", "component_id")
-    alone = profiles.select("set_id", F.col("doc_id").alias("own"))
-    return rows.select("doc_id", "size", "set_id").join(alone, "set_id", "left").join(groups, "set_id", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "own", "doc_id").alias("component_id"))
+    smallest = labels.join(profiles.select("set_id", "own"), "set_id").groupBy("component").agg(F.min("own").alias("least"))
+    groups = labels.join(smallest, "component").select("set_id", "least")
+    alone = profiles.select("set_id", "own")
+    return rows.select("doc_id", "text_key", "size", "set_id").join(alone, "set_id", "left").join(groups, "set_id", "left").select(
+        "doc_id", "text_key", "size", F.coalesce("least", "own").alias("first"))
+
+
+def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of documents (doc_id, text) linked by similar sets of word n-grams.
+
+    Two documents link when their sets' Jaccard similarity is ``percent`` or
+    more. Returns doc_id, n_shingles (the set's size) and component_id (the
+    smallest doc_id that links lead to). Letters A-Z count as lower case. A
+    text with fewer than ``n`` words has them all as one n-gram; one without
+    words, or a null, is linked with nothing.
+    """
+    return _linked(documents, n, percent).select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def drop_near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each linked group, that with the smallest doc_id; columns stay.
+    """One row of each linked group, that with the smallest doc_id; columns stay.
 
-    Rows that share a doc_id stay or go together. Documents without one can't
-    be named, so they all stay.
+    Where doc_ids are equal or missing, the text's hash decides, and between
+    rows with one text their other columns. Texts without words all stay.
     """
-    linked = link_documents(documents, n, percent)
-    extra = linked.filter("doc_id <> component_id").select(F.col("doc_id").alias("_extra")).distinct()
-    return documents.join(extra, documents.doc_id == extra._extra, "left_anti")
+    linked = stored(_linked(documents, n, percent).filter("first IS NOT NULL"), "near-copies")
+    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    key = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")]
+
+    def matches(keys: DataFrame) -> Column:
+        return documents.doc_id.cast("long").eqNullSafe(keys._id) & (F.xxhash64(documents.text) == keys._key)
+
+    extra = linked.filter(~same).select(*key).distinct()
+    kept = documents.join(extra, matches(extra), "left_anti")
+    repeated = stored(linked.filter(same).groupBy(*key).count().filter("count > 1").drop("count"), "repeated-rows")
+    if repeated.isEmpty():
+        return kept
+    row = F.struct(*(documents[c] for c in documents.columns))
+    once = documents.join(repeated, matches(repeated)).groupBy("_id", "_key").agg(F.min_by(row, F.to_json(row)).alias("row"))
+    return kept.join(repeated, matches(repeated), "left_anti").unionByName(once.select("row.*"))

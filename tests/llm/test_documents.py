@@ -125,6 +125,19 @@ def test_near_copies_leave_the_first(documents, rows):
     assert jaccard_join.drop_near_copies(documents.limit(0)).collect() == []
 
 
+def test_near_copies_go_by_row(spark):
+    def text(k: int) -> str:
+        return " ".join(f"w{k}x{i}" for i in range(30))
+
+    rows = [(1, text(1), "a"), (1, text(1), "a"), (1, text(1), "b"), (2, text(1) + " end", "a"),  # one row twice, and copies
+            (None, text(2), "a"), (None, text(2), "a"), (None, text(2) + " end", "a"), (None, text(3), "a"),
+            (4, text(4), "a"), (5, text(4), "a"), (5, text(5), "a"),  # a doc_id with a copy and a text of its own
+            (6, text(6), "a"), (6, text(6) + " end", "a"), (7, None, "a"), (7, None, "a")]
+    got = jaccard_join.drop_near_copies(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert sorted((r.doc_id or 0, (r.text or "none").split("x")[0], r.source) for r in got) == [
+        (0, "w2", "a"), (0, "w3", "a"), (1, "w1", "a"), (4, "w4", "a"), (5, "w5", "a"), (6, "w6", "a"), (7, "none", "a"), (7, "none", "a")]
+
+
 def _without_repeats(rows: list[tuple], window: int) -> dict[int, tuple]:
     first: dict[tuple, int] = {}
     texts = {i: words(t) for i, t, _ in rows}
