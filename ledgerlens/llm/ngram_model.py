@@ -1,11 +1,12 @@
-"""Score texts with a word bigram model whose n-grams lie in Elias-Fano tries.
+"""Score texts with a word trigram model whose n-grams lie in Elias-Fano tries.
 
 Documents are tokenised once into blocks of bounded size. Every block asks the
 shards of the corpus's n-gram counts for those n-grams that its own documents
-hold, once each however often they occur, so no word pair and no shard is hot.
-With the answers it builds a trie: words, monotone pointers to the successors
-of each, and quantised smoothed probabilities, in memory-mapped arrays. Tokens
-are then looked up among the successors of the word before them.
+hold, once each however often they occur, so no n-gram and no shard is hot.
+With the answers it builds a trie of those that training has: words, pairs and
+triples, monotone pointers to the successors of each, and quantised smoothed
+probabilities, in memory-mapped arrays. Tokens are looked up among the
+successors of the two words before them, else of one, else by themselves.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +26,13 @@ from ledgerlens.llm.words import hash_chunks, mix
 
 #: Tokens in a block, unless one text has more.
 BLOCK_TOKENS = 2_000_000
-#: Weight, in tokens, of the unigram probability in a context's bigram probabilities.
+#: Weight, in tokens, of the shorter context's probability in that of a longer one.
 BACKOFF_WEIGHT = 200.0
 #: log10 probabilities are kept in steps of this size, in two bytes: down to -65.
 #: With 64-bit counts none is below -37, so the size of the corpus doesn't matter.
 STEP = 0.001
+#: Tokens looked up at once.
+AT_ONCE = 1 << 16
 
 _END = np.uint64(0x5EED)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
@@ -80,32 +84,74 @@ def _mapped(values: np.ndarray) -> np.ndarray:
     return out
 
 
-class Trie:
-    """Bigrams below their first words, with quantised log10 probabilities."""
-
-    def __init__(self, words: int, pairs: np.ndarray, unigrams: np.ndarray, bigrams: np.ndarray):
-        """``pairs`` are first * ``words`` + second, sorted; the others log10 probabilities."""
-        first = pairs // max(words, 1)
-        self.pointers = MonotonePointers(np.searchsorted(first, np.arange(words + 1)))
-        self.successors = _mapped((pairs - first * words).astype(np.uint32))
-        self.unigrams, self.bigrams = _mapped(self._quantised(unigrams)), _mapped(self._quantised(bigrams))
-
-    @staticmethod
-    def _quantised(logs: np.ndarray) -> np.ndarray:
-        return np.rint(-logs / STEP).astype(np.uint16)
-
-    def log10(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Log10 probability of each second word after its first."""
-        low, end = self.pointers[first], self.pointers[first + 1]
+def _quantised(logs: np.ndarray) -> np.ndarray:
+    return _mapped(np.rint(-logs / STEP).astype(np.uint16))
+
+
+class _Level:
+    """N-grams of one length below those one shorter, sorted by parent and last word."""
+
+    def __init__(self, parents: int, parent: np.ndarray, word: np.ndarray, logs: np.ndarray):
+        self.pointers = MonotonePointers(np.searchsorted(parent, np.arange(parents + 1)))
+        self.words, self.logs = _mapped(word.astype(np.uint32)), _quantised(logs)
+
+    def find(self, parent: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Places of n-grams; -1 for those that aren't there, or whose parent is -1."""
+        out = np.full(len(word), -1)
+        if len(self.words):
+            for i in range(0, len(word), AT_ONCE):  # the search needs many times its input's memory
+                out[i : i + AT_ONCE] = self._find(parent[i : i + AT_ONCE], word[i : i + AT_ONCE])
+        return out
+
+    def _find(self, parent: np.ndarray, word: np.ndarray) -> np.ndarray:
+        known = np.maximum(parent, 0)
+        low, end = self.pointers[known], self.pointers[known + 1]
         high = end.copy()
         while (open_ := low < high).any():  # the first successor that isn't less
             mid = (low + high) // 2
-            less = open_ & (self.successors[np.minimum(mid, len(self.successors) - 1)] < second)
+            less = open_ & (self.words[np.minimum(mid, len(self.words) - 1)] < word)
             low = np.where(less, mid + 1, low)
             high = np.where(open_ & ~less, mid, high)
-        at = np.minimum(low, max(len(self.successors) - 1, 0))
-        found = (low < end) & (self.successors[at] == second)
-        return -STEP * np.where(found, self.bigrams[at], self.unigrams[second]).astype(float)
+        found = (parent >= 0) & (low < end) & (self.words[np.minimum(low, len(self.words) - 1)] == word)
+        return np.where(found, low, -1)
+
+
+class Trie:
+    """Words, pairs and triples that occur in training, with quantised log10 probabilities."""
+
+    def __init__(self, share: np.ndarray, single: np.ndarray, pairs: np.ndarray, pair: np.ndarray,
+                 triples: np.ndarray, triple: np.ndarray):
+        """Probabilities and counts of words, then n-grams and their counts.
+
+        ``pairs`` are first * words + second, ``triples`` place in ``pairs`` * words + third; both sorted.
+        """
+        n = max(len(share), 1)
+        first, second = np.divmod(pairs, n)
+        smooth = (pair + BACKOFF_WEIGHT * share[second]) / (single[first] + BACKOFF_WEIGHT)
+        seen = pair > 0
+        self.unigrams = _quantised(np.log10(share))
+        self.pairs = _Level(len(share), first[seen], second[seen], np.log10(smooth[seen]))
+        known = triple > 0  # so are their pairs
+        above, third = np.divmod(triples[known], n)
+        tail = second[above] * n + third
+        shorter = smooth[np.searchsorted(pairs, tail)]
+        logs = np.log10((triple[known] + BACKOFF_WEIGHT * shorter) / (pair[above] + BACKOFF_WEIGHT))
+        self.triples = _Level(int(seen.sum()), (np.cumsum(seen) - 1)[above], third, logs)
+        # What is left to the shorter context when a successor isn't there.
+        self.after_word, self.after_pair = (
+            _quantised(np.log10(BACKOFF_WEIGHT / (c + BACKOFF_WEIGHT))) for c in (single, pair[seen]))
+
+    def log10(self, words: np.ndarray, previous: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Log10 probability of each word after ``previous`` and, but at ``starts``, the word before that."""
+        at = self.pairs.find(previous, words)
+        steps = self.after_word[previous].astype(np.int64) + self.unigrams[words]
+        steps[at >= 0] = self.pairs.logs[at[at >= 0]]
+        above = np.concatenate([[-1], at[:-1]])
+        above[starts] = -1
+        steps[above >= 0] += self.after_pair[above[above >= 0]]
+        at = self.triples.find(above, words)
+        steps[at >= 0] = self.triples.logs[at[at >= 0]]
+        return -STEP * steps
 
 
 def _blocks(documents: DataFrame) -> DataFrame:
@@ -152,17 +198,34 @@ class _Block:
         self.previous = np.concatenate([[end], self.codes[:-1]])  # what closes a text also opens the next
         self.previous[self.starts] = end
         self.pairs, self.pair_codes = np.unique(self.previous * len(self.words) + self.codes, return_inverse=True)
-
-    def keys(self) -> list[np.ndarray]:
-        """Hashes of the distinct words and of the distinct pairs."""
+        self.train = np.repeat(~self.held_out, self.lengths)
+        # A text's first word has no more context than its pair. Sorted in place: there are many triples.
+        triples = np.concatenate([[0], self.pair_codes[:-1]])
+        triples *= len(self.words)
+        triples += self.codes
+        triples *= 2
+        triples += self.train
+        triples = np.delete(triples, self.starts)
+        triples.sort()
+        train = (triples & 1).astype(bool)
+        triples >>= 1
+        first = np.flatnonzero(np.diff(triples, prepend=-1))
+        self.triples = triples[first]
+        self.triple_counts = np.add.reduceat(train, first, dtype=np.int64) if len(first) else first
+
+    def keys(self) -> Iterator[np.ndarray]:
+        """Hashes of the distinct words, then pairs, then triples."""
+        yield self.words
         first, second = np.divmod(self.pairs, len(self.words))
-        return [self.words, mix(self.words[first] * _PAIR + self.words[second])]
+        pairs = mix(self.words[first] * _PAIR + self.words[second])
+        yield pairs
+        above, third = np.divmod(self.triples, len(self.words))
+        yield mix(pairs[above] * _PAIR + self.words[third])
 
     def counts(self) -> list[np.ndarray]:
-        """How often the words and pairs occur in training documents."""
-        train = np.repeat(~self.held_out, self.lengths)
-        return [np.bincount(c[train], minlength=n) for c, n in (
-            (self.codes, len(self.words)), (self.pair_codes, len(self.pairs)))]
+        """How often the words, pairs and triples occur in training documents."""
+        return [*(np.bincount(c[self.train], minlength=n) for c, n in (
+            (self.codes, len(self.words)), (self.pair_codes, len(self.pairs)))), self.triple_counts]
 
 
 def _requests(blocks: DataFrame, shards: int) -> DataFrame:
@@ -173,16 +236,16 @@ def _requests(blocks: DataFrame, shards: int) -> DataFrame:
             for i in range(len(batch)):
                 block_id, *rest = (c[i].as_py() for c in batch.columns)
                 block = _Block(*rest)
-                rows = []
                 for size, (keys, counts) in enumerate(zip(block.keys(), block.counts()), 1):
+                    rows = []
                     shard = keys % np.uint64(shards)
                     order = np.argsort(shard, kind="stable")
                     ends = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
                     for s in range(shards):
                         mine = order[ends[s] : ends[s + 1]]
                         rows.append((s, block_id, size, keys[mine].tobytes(), counts[mine].astype(np.uint32).tobytes()))
-                types = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                    types = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     return blocks.select("block", "held_out", "lengths", "codes", "words").mapInArrow(ask, REQUESTS)
 
@@ -190,8 +253,8 @@ def _requests(blocks: DataFrame, shards: int) -> DataFrame:
 def _answer(rows: pa.Table) -> pa.Table:
     """Totals over all blocks of one shard's keys, for each request in its order."""
     out = {name.split()[0]: [] for name in ANSWERS.split(", ")}
-    for size in (1, 2):
-        asked = [r for r in rows.to_pylist() if r["size"] == size]
+    for size in (1, 2, 3):
+        asked = rows.filter(pc.equal(rows["size"], size)).to_pylist()
         keys = [np.frombuffer(r["keys"], np.uint64) for r in asked]
         counts = [np.frombuffer(r["counts"], np.uint32) for r in asked]
         if not asked:
@@ -229,20 +292,21 @@ def score_documents(documents: DataFrame) -> DataFrame:
     def score(own: pa.Table, told: pa.Table) -> pa.Table:
         row = own.to_pylist()[0]
         block = _Block(row["held_out"], row["lengths"], row["codes"], row["words"])
-        totals = [np.zeros(len(k), np.int64) for k in block.keys()]
-        places = [np.argsort(k % np.uint64(shards), kind="stable") for k in block.keys()]
-        ends = [np.searchsorted((k % np.uint64(shards))[p], np.arange(shards + 1, dtype=np.uint64))
-                for k, p in zip(block.keys(), places)]
-        for r in told.to_pylist():
-            i, s, data = r["size"] - 1, r["shard"], r["totals"]
-            totals[i][places[i][ends[i][s] : ends[i][s + 1]]] = np.frombuffer(data, np.uint8 if data[0] == 1 else np.uint64, offset=1)
-        single, pair = totals
-        base = np.log10((single + 0.5) / (tokens + 0.5 * (words + 1)))
+        totals = []
+        for size, keys in enumerate(block.keys(), 1):
+            shard = keys % np.uint64(shards)
+            places = np.argsort(shard, kind="stable")
+            ends = np.searchsorted(shard[places], np.arange(shards + 1, dtype=np.uint64))
+            total = np.zeros(len(keys), np.int64)
+            for r in told.filter(pc.equal(told["size"], size)).to_pylist():
+                s, data = r["shard"], r["totals"]
+                total[places[ends[s] : ends[s + 1]]] = np.frombuffer(data, np.uint8 if data[0] == 1 else np.uint64, offset=1)
+            totals.append(total)
+        single, pair, triple = totals
         share = (single + 0.5) / (tokens + 0.5 * (words + 1))
-        first, second = np.divmod(block.pairs, len(block.words))
-        smooth = (pair + BACKOFF_WEIGHT * share[second]) / (single[first] + BACKOFF_WEIGHT)
-        trie = Trie(len(block.words), block.pairs, np.log10(share), np.log10(smooth))
-        logs = trie.log10(block.previous, block.codes)
+        base = np.log10(share)
+        trie = Trie(share, single, block.pairs, pair, block.triples, triple)
+        logs = trie.log10(block.codes, block.previous, block.starts)
         n = len(block.lengths)
         return pa.table({
             "doc_id": pa.array(row["doc_id"], pa.int64()),

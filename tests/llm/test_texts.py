@@ -280,11 +280,37 @@ def test_scores(spark, rows):
 
 
 def test_rare_pairs_keep_their_probability_in_any_corpus():
-    tokens = np.array([1e3, 5e9, 2.0**63])
-    unseen = np.log10(ngram_model.BACKOFF_WEIGHT * 0.5 / tokens / (0.05 * tokens + ngram_model.BACKOFF_WEIGHT))
-    trie = ngram_model.Trie(3, np.array([0, 1, 2]), unseen - 1, unseen)
-    first, second = np.array([0, 0, 0, 1, 1, 1]), np.array([0, 1, 2, 0, 1, 2])
-    assert trie.log10(first, second) == pytest.approx([*unseen, *(unseen - 1)], abs=ngram_model.STEP)
+    weight, none = ngram_model.BACKOFF_WEIGHT, np.array([], np.int64)
+    for tokens in (1e3, 5e9, 2.0**63):
+        share, single = np.array([0.05, 0.5 / tokens]), np.array([0.05 * tokens, 0])
+        trie = ngram_model.Trie(share, single, np.array([1]), np.array([0]), none, none)
+        got = trie.log10(np.array([1]), np.array([0]), np.array([0]))
+        assert got == pytest.approx(np.log10(weight * share[1] / (single[0] + weight)), abs=2 * ngram_model.STEP)
+
+
+def test_scores_use_two_words_of_context(spark, rows):
+    rng = random.Random(6)
+    more = [(9000 + i, " ".join(rng.choices(["a", "b", "c d"], k=80)), None) for i in range(40)]
+    texts = {i: (i % 5 == 1, [*words(lowered(t)), None]) for i, t, _ in rows + more}
+    frame = spark.createDataFrame([(i, i % 5 == 1, t) for i, t, _ in rows + more], "doc_id long, held_out boolean, text string")
+    counts = Counter()
+    for held, found in texts.values():
+        if not held:
+            counts.update((w,) for w in found)
+            counts.update(zip([None, *found], found))
+            counts.update(zip([None, *found], found, found[1:]))
+    total, distinct = (f(v for k, v in counts.items() if len(k) == 1) for f in (sum, lambda x: len(list(x))))
+    weight = ngram_model.BACKOFF_WEIGHT
+
+    def chance(gram: tuple) -> float:
+        if len(gram) == 1:
+            return (counts[gram] + 0.5) / (total + 0.5 * (distinct + 1))
+        return (counts[gram] + weight * chance(gram[1:])) / (counts[gram[:-1]] + weight)
+
+    for r in ngram_model.score_documents(frame.repartition(3)).collect():
+        found = [None, *texts[r.doc_id][1]]
+        expected = sum(math.log10(chance(tuple(found[max(0, k - 2) : k + 1]))) for k in range(1, len(found)))
+        assert r.score == pytest.approx(expected, abs=2 * ngram_model.STEP * r.n_tokens)
 
 
 def test_pointers_keep_their_values():
