@@ -10,6 +10,7 @@ from ledgerlens.llm import (
     jaccard_join,
     ngram_model,
     packing,
+    periodic_runs,
     personal_data,
     quality,
     repeats,
@@ -71,3 +72,16 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 13 words that an earlier one has."""
     return repeats.remove_repeats(read_table(spark, root, "documents"), window=13)
+
+
+def periodic_stretches(documents: DataFrame) -> DataFrame:
+    """Runs of repeated words in every text: their number, the one with most turns, and digests."""
+    found = periodic_runs.collapse_runs(documents)
+    # length / period as cross products, which are exact; equal ones keep the earlier run.
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run.length * best.period > best.length * run.period, run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(F.expr("1000 * most.length div most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

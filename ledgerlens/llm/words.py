@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text hashed at once; a longer text is hashed on its own.
+#: Bytes of text hashed at once; a longer text is hashed on its own, piece by piece.
 CHUNK_BYTES = 1_000_000
 
 _FACTOR = 0x9E3779B97F4A7C15
@@ -90,10 +90,25 @@ def hash_chunks(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, Wor
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1)
         last = min(last, len(texts))
-        yield first, _hash(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], lower)
+        some, edges = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+        yield first, _hash(some, edges, lower) if len(some) <= CHUNK_BYTES else _hash_long(some, lower)
         first = last
 
 
+def _hash_long(data: np.ndarray, lower: bool) -> Words:
+    """One text, cut between words: hashing takes many times its input's memory."""
+    hashes, start = [], 0
+    while start < len(data):
+        end = start + CHUNK_BYTES
+        while end < len(data) and not (space := _SPACE[data[end : end + CHUNK_BYTES]]).any():
+            end += CHUNK_BYTES
+        end = end + int(space.argmax()) if end < len(data) else len(data)
+        hashes.append(_hash(data[start:end], np.array([0, end - start]), lower).hashes)
+        start = end
+    whole = np.concatenate(hashes)
+    return Words(whole, np.array([0, len(whole)]))
+
+
 def _hash(data: np.ndarray, offsets: np.ndarray, lower: bool) -> Words:
     if not len(data):
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
