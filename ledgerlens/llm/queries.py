@@ -17,6 +17,7 @@ from ledgerlens.llm import (
     secret_scan,
     sharding,
     warc,
+    whitening,
 )
 from ledgerlens.sources.tables import read_table
 
@@ -85,3 +86,14 @@ def periodic_stretches(documents: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
         F.floor(F.expr("1000 * most.length div most.period")).alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The eight widest whitened components of every embedding, one to a row."""
+    # In 1024ths and far from zero: equal vectors group, sums are exact, and only centred products stay precise.
+    x = whitening.fixed_point(F.col("embedding"), steps=1024, offset=100_000)
+    found = whitening.whiten_vectors(read_table(spark, root, "embeddings").select("vec_id", x.alias("x")), components=8)
+    component = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "component")
+    return found.select("vec_id", "n", "deviation", "identity_error", component).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation",
+        F.col("component.whitened").alias("whitened"), F.col("component.explained").alias("explained"), "identity_error")
