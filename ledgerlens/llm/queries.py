@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import (
     decontaminate,
     jaccard_join,
+    main_text,
     ngram_model,
     packing,
     periodic_runs,
@@ -97,3 +98,8 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return found.select("vec_id", "n", "deviation", "identity_error", component).select(
         "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation",
         F.col("component.whitened").alias("whitened"), F.col("component.explained").alias("explained"), "identity_error")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    return main_text.extract_main_text(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
