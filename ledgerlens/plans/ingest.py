@@ -21,11 +21,11 @@ from ledgerlens.operators.broadcast import bounded_broadcast
 from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, LEDGER_TYPES, STATEMENTS
 from ledgerlens.session import path_exists, work_path
 from ledgerlens.sources.archives import (
-    archive_problems,
     member_audit,
     member_profiles,
     member_rows,
     read_landing_zone,
+    scan_members,
 )
 from ledgerlens.sources.csv_files import empty_text_ledger, read_processed_csv, write_processed_csv
 from ledgerlens.sources.tables import read_back, read_ledger, read_table
@@ -53,7 +53,8 @@ def typed_text_ledger(raw: DataFrame) -> DataFrame:
     casts = {
         "versao": F.col("versao").try_cast("int"),
         "cd_cvm": code_number("cd_cvm"),
-        "vl_conta": F.col("vl_conta").try_cast("double"),
+        # A cast also takes words such as NaN, and digits that end in d or f.
+        "vl_conta": F.when(~F.col("vl_conta").rlike("[A-DF-Za-df-z]"), F.col("vl_conta").try_cast("double")),
     }
     return raw.select(
         *[c for c in raw.columns if c not in LEDGER_COLUMNS],
@@ -167,10 +168,9 @@ def infer_member_schema(spark: SparkSession, root: str) -> DataFrame:
 # --- loading -------------------------------------------------------------------
 
 
-def ingest_frame(archives: DataFrame, entities: DataFrame) -> DataFrame:
-    """Typed ledger rows of the listed companies from every consolidated member."""
-    raw = member_rows(archives)
-    typed = typed_text_ledger(raw).drop("path", "modified", "ano")
+def ingest_frame(staged: DataFrame, entities: DataFrame) -> DataFrame:
+    """Typed ledger rows of the listed companies from the text rows of members."""
+    typed = typed_text_ledger(staged.select("statement", *LEDGER_COLUMNS))
     keys = bounded_broadcast(entities.select("cd_cvm"))
     kept = typed.join(keys, "cd_cvm", "left_semi")
     dates = {"dt_refer": iso_date("dt_refer"), "dt_fim_exerc": iso_date("dt_fim_exerc")}
@@ -181,6 +181,13 @@ def ingest_frame(archives: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
+def stage_members(archives: DataFrame, path: str, statements: Sequence[str] = STATEMENTS, own_year: bool = False) -> DataFrame:
+    """:func:`scan_members` written at ``path`` and read back: archives are opened once, whoever reads the rows."""
+    scanned = scan_members(archives, statements, own_year)
+    scanned.write.mode("overwrite").parquet(path)
+    return read_back(scanned, path)
+
+
 def ingest_filings(
     spark: SparkSession,
     root: str,
@@ -205,7 +212,8 @@ def ingest_filings(
         if years is not None:
             named = F.regexp_extract("path", r"dfp_cia_aberta_(\d{4})[^/]*$", 1)
             archives = archives.filter(named.isin([str(y) for y in years]))
-    rows = ingest_frame(archives, read_table(spark, root, "entities")).filter(F.col("statement").isin(list(statements)))
+    staged = stage_members(archives, work_path(spark, "ingest_members"), statements)
+    rows = ingest_frame(staged.filter("problem IS NULL"), read_table(spark, root, "entities"))
     target = target or work_path(spark, "ingest_filings")
     observed, observation = _observe_counts(rows, "ingest_filings")
     # Rebalance by the partition columns: a few well-sized files per year
@@ -215,13 +223,13 @@ def ingest_filings(
     ).parquet(target)
     for s in statements:
         log.warning("ingest_filings %s: %s rows written", s, observation.get.get(s) or 0)
-    report_problems(archives, f"{target}/_problems", "ingest_filings")
+    report_problems(staged, f"{target}/_problems", "ingest_filings")
     return read_back(rows, target).select("statement", "ano", *LEDGER_COLUMNS)
 
 
-def report_problems(archives: DataFrame, path: str, job: str) -> None:
-    """Write unreadable archives and missing members as a table; log how many there are."""
-    problems = archive_problems(archives)
+def report_problems(staged: DataFrame, path: str, job: str) -> None:
+    """Write the members that staged rows report as missing or unreadable; log how many there are."""
+    problems = staged.filter("problem IS NOT NULL").select("path", "statement", F.col("problem").alias("status"))
     problems.write.mode("overwrite").parquet(path)
     for status, n in read_back(problems, path).groupBy("status").count().collect():
         log.warning("%s: %s members %s, listed in %s", job, n, status, path)
@@ -303,18 +311,19 @@ def append_new_filings(
 ) -> DataFrame:
     """Append the filings of ``archives`` not in ``held`` (nor at ``target``).
 
-    The archive scan is staged once as Parquet (cutting its lineage). The new
+    The archive scan is staged once as Parquet (cutting its lineage); what it
+    could not read is reported at ``target/problems/<load_id>``. The new
     rows are written at ``target/ledger``, then their filings' keys, and last
     the load's name at ``target/loads``: only then do they count. A load that
     was stopped leaves nothing that is read, and one that runs again under
     its name replaces its own partitions. Returns the rows of this load.
     """
-    stage = f"{target}/_staging/load_id={load_id}"
-    staged = archive_ledger_rows(archives)
-    staged.write.mode("overwrite").parquet(stage)
+    staged = stage_members(archives, f"{target}/_staging/load_id={load_id}")
+    report_problems(staged, f"{target}/problems/{load_id}", load_id)
+    rows = typed_text_ledger(staged.filter("problem IS NULL").drop("problem", "ano"))
     already = stored_filings(spark, target)
     held = already if held is None else held.select(*FILING_KEYS).unionByName(already)
-    new = choose_new_filings(read_back(staged, stage), held, prefer_latest).withColumn("load_id", F.lit(load_id))
+    new = choose_new_filings(rows, held, prefer_latest).withColumn("load_id", F.lit(load_id))
 
     def replace(frame: DataFrame, table: str, *parts: str) -> None:
         frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(
@@ -340,9 +349,7 @@ def incremental_ingest(spark: SparkSession, root: str, target: str | None = None
     held = read_ledger(spark, root).select(*FILING_KEYS)
     archives = _archives(spark, root)
     load_id = f"load-{uuid.uuid4().hex[:16]}"
-    out = append_new_filings(spark, archives, target, held, load_id, prefer_latest=True)
-    report_problems(archives, f"{target}/problems/{load_id}", "incremental_ingest")
-    return out
+    return append_new_filings(spark, archives, target, held, load_id, prefer_latest=True)
 
 
 # --- processed CSV --------------------------------------------------------------

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
 import re
 import sys
 import zipfile
@@ -48,6 +49,8 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+SCAN_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("problem", T.StringType())])
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -58,14 +61,6 @@ AUDIT_SCHEMA = T.StructType(
     ]
 )
 
-PROBLEM_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("statement", T.StringType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
-
 PROFILE_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -132,10 +127,10 @@ def _open(content) -> zipfile.ZipFile | None:
 
 
 def _read_member(archive: zipfile.ZipFile, name: str) -> bytes | None:
-    """Bytes of one member; None if it is missing or damaged."""
+    """Bytes of one member; None if it is missing, damaged, or can't be read without a password."""
     try:
         return archive.read(name)
-    except (zipfile.BadZipFile, zlib.error, ValueError, OSError, EOFError, KeyError, NotImplementedError):
+    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, ValueError, OSError, EOFError, KeyError, RuntimeError):
         return None
 
 
@@ -210,35 +205,62 @@ def _member_batches(data: bytes) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=list(chunk.columns))
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        modified = batch.column("modified")
-        for i, path in enumerate(paths):
-            archive = _open(contents[i].as_py())
-            if archive is None:
-                continue
-            for name, statement, year in consolidated_members(archive.namelist()):
-                data = _read_member(archive, name)  # one member at a time
-                if data is None:
-                    continue
-                for part in _member_batches(data):
-                    n = part.num_rows
-                    if n == 0:
+def _missing_or_corrupt(path: str, content, archive: zipfile.ZipFile | None, statements: Iterable[str]) -> list[tuple[str, str]]:
+    """(statement, ``missing`` or ``corrupt``) of the members an archive should have but can't open."""
+    if archive is None:
+        return [(s, "corrupt" if content else "missing") for s in statements]
+    year, names = archive_year(path), set(archive.namelist())
+    return [(s, "missing") for s in statements if f"dfp_cia_aberta_{s}_con_{year}.csv" not in names]
+
+
+def _scanned(path: str, modified: pa.Scalar, statement: str, year: int | None, part: pa.RecordBatch | None,
+             problem: str | None = None) -> pa.RecordBatch:
+    """Rows of one member, or, without any, a row that reports its problem."""
+    n = 1 if part is None else part.num_rows
+    present = {} if part is None else dict(zip(part.schema.names, part.columns))
+    columns = [
+        pa.array([path] * n, pa.string()),
+        pa.repeat(modified, n).cast(modified.type),
+        pa.array([statement] * n, pa.string()),
+        pa.array([year] * n, pa.int32()),
+        *[present[c].cast(pa.string()) if c in present else pa.nulls(n, pa.string()) for c in LEDGER_COLUMNS],
+        pa.array([problem] * n, pa.string()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, names=SCAN_SCHEMA.fieldNames())
+
+
+def scan_members(archives: DataFrame, statements: Iterable[str] = STATEMENTS, own_year: bool = False) -> DataFrame:
+    """Rows and problems of the consolidated members, from opening each archive once.
+
+    Output: ``path, modified, statement, ano`` (year in the member name), the
+    14 ledger columns as unconverted text, and ``problem``. This is null for
+    data rows. A member that the archive's name promises but that isn't there
+    (``missing``) or can't be read (``corrupt``) gives one row without data.
+    Only members of ``statements`` are read and, with ``own_year``, only those
+    of the year in the archive's name.
+    """
+    statements = tuple(statements)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            modified = batch.column("modified")
+            for i, path in enumerate(batch.column("path").to_pylist()):
+                content = batch.column("content")[i].as_py()
+                archive = _open(content)
+                for statement, problem in _missing_or_corrupt(path, content, archive, statements):
+                    yield _scanned(path, modified[i], statement, None, None, problem)
+                for name, statement, year in consolidated_members(archive.namelist() if archive else []):
+                    if statement not in statements or own_year and year != archive_year(path):
                         continue
-                    present = dict(zip(part.schema.names, part.columns))
-                    columns = [
-                        pa.array([path] * n, pa.string()),
-                        pa.repeat(modified[i], n).cast(modified.type),
-                        pa.array([statement] * n, pa.string()),
-                        pa.array([year] * n, pa.int32()),
-                        *[
-                            present[c].cast(pa.string()) if c in present else pa.nulls(n, pa.string())
-                            for c in LEDGER_COLUMNS
-                        ],
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, names=RAW_SCHEMA.fieldNames())
+                    data = _read_member(archive, name)  # one member at a time
+                    if data is None:
+                        yield _scanned(path, modified[i], statement, year, None, "corrupt")
+                        continue
+                    for part in _member_batches(data):
+                        if part.num_rows:
+                            yield _scanned(path, modified[i], statement, year, part)
+
+    return archives.select("path", "modified", "content").mapInArrow(scan, SCAN_SCHEMA)
 
 
 def member_rows(archives: DataFrame) -> DataFrame:
@@ -246,10 +268,10 @@ def member_rows(archives: DataFrame) -> DataFrame:
 
     Output: ``path, modified, statement, ano`` (year in the member name) and
     the 14 ledger columns as unconverted text. Unreadable archives (empty,
-    truncated, damaged) give no rows. Members are parsed by Arrow's CSV
-    reader on executors and returned as Arrow batches (``mapInArrow``).
+    truncated, damaged) and members give no rows. Members are parsed by Arrow's
+    CSV reader on executors and returned as Arrow batches (``mapInArrow``).
     """
-    return archives.select("path", "modified", "content").mapInArrow(_scan, RAW_SCHEMA)
+    return scan_members(archives).filter("problem IS NULL").drop("problem")
 
 
 def _record_count(data: bytes) -> tuple[str, int]:
@@ -303,40 +325,6 @@ def member_audit(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInPandas(_audit, AUDIT_SCHEMA)
 
 
-def _problems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            year = archive_year(path)
-            if content is None or len(content) == 0:
-                out.extend((path, s, "missing") for s in STATEMENTS)
-                continue
-            archive = _open(content)
-            if archive is None:
-                out.extend((path, s, "corrupt") for s in STATEMENTS)
-                continue
-            try:
-                names = set(archive.namelist())
-                for s in STATEMENTS:
-                    member = f"dfp_cia_aberta_{s}_con_{year}.csv"
-                    if year is None or member not in names:
-                        out.append((path, s, "missing"))
-                    elif _read_member(archive, member) is None:
-                        out.append((path, s, "corrupt"))
-            finally:
-                archive.close()
-        yield pd.DataFrame(out, columns=["path", "statement", "status"])
-
-
-def archive_problems(archives: DataFrame) -> DataFrame:
-    """Consolidated members that are missing or unreadable, per archive and statement.
-
-    Only opens the archives and checks the members' checksums; nothing is
-    parsed. Never fails on a bad archive.
-    """
-    return archives.select("path", "content").mapInPandas(_problems, PROBLEM_SCHEMA)
-
-
 def _column_profile(values: pd.Series) -> tuple:
     """Count and shape flags of one column's non-empty values (vectorised)."""
     text = values.dropna().astype("string[pyarrow]")
@@ -372,9 +360,9 @@ def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if data is None:
                     continue
                 out = []
-                for chunk in parse_member(data):
-                    for position, column in enumerate(chunk.columns):
-                        out.append((path, name, position, column, *_column_profile(chunk[column])))
+                for part in _member_batches(data):
+                    for position, column in enumerate(part.schema.names if part.num_rows else []):
+                        out.append((path, name, position, column, *_column_profile(part.column(position).to_pandas())))
                 if out:
                     yield pd.DataFrame(out, columns=PROFILE_SCHEMA.fieldNames())
 

@@ -14,7 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans.ingest import append_new_filings, appended_ledger, report_problems
+from ledgerlens.plans.ingest import append_new_filings, appended_ledger
 from ledgerlens.schema import LEDGER_COLUMNS
 from ledgerlens.session import work_path
 from ledgerlens.sources.tables import read_table_stream
@@ -30,7 +30,6 @@ def ingest_batch(spark: SparkSession, target: str):
         append_new_filings(
             spark, archives, target, None, f"batch{batch_id:08d}", prefer_latest=False
         )
-        report_problems(archives, f"{target}/problems/{batch_id}", "streaming_ingest")
 
     return handle
 

@@ -63,6 +63,16 @@ def zip_bytes(members: dict[str, bytes]) -> bytes:
     return buf.getvalue()
 
 
+def protect_member(archive: bytes, name: str) -> bytes:
+    """``archive`` with one member flagged as encrypted, in both of its headers."""
+    data = bytearray(archive)
+    with zipfile.ZipFile(io.BytesIO(archive)) as z:
+        data[z.getinfo(name).header_offset + 6] |= 1
+    at = data.index(name.encode(), data.index(b"PK\x01\x02"))  # in the central directory, 46 bytes after its entry's start
+    data[at - 46 + 8] |= 1
+    return bytes(data)
+
+
 def standard_archive(year: int, code: str = "000001", versao: int = 1, skip=()) -> bytes:
     members = {}
     for s, account, label in (
@@ -99,8 +109,11 @@ def awkward_archive(year: int) -> bytes:
     return zip_bytes(members)
 
 
-def landing_zone() -> pd.DataFrame:
-    """Archives: normal, awkward, missing BPP, truncated, empty and a duplicate."""
+def landing_zone(archives: list[tuple[str, bytes]] | None = None) -> pd.DataFrame:
+    """The given archives (path, content), a second apart, or by default a mixture.
+
+    That has normal, awkward, missing BPP, truncated, empty and a duplicate.
+    """
     t0 = dt.datetime(2026, 3, 31, 12, 0, tzinfo=dt.timezone.utc)
     good = standard_archive(2025)
     entries = [
@@ -112,6 +125,8 @@ def landing_zone() -> pd.DataFrame:
         ("landing/dfp/2025/dfp_cia_aberta_2025_b5.zip", t0 + dt.timedelta(seconds=4), b""),
         ("landing/dfp/2025/dfp_cia_aberta_2025_b6.zip", t0 + dt.timedelta(seconds=5), good),
     ]
+    if archives is not None:
+        entries = [(path, t0 + dt.timedelta(seconds=i), content) for i, (path, content) in enumerate(archives)]
     return pd.DataFrame(
         {
             "path": [e[0] for e in entries],
@@ -122,10 +137,10 @@ def landing_zone() -> pd.DataFrame:
     )
 
 
-def write_landing_tables(folder: str) -> str:
+def write_landing_tables(folder: str, archives: list[tuple[str, bytes]] | None = None) -> str:
     """The archives table, an entity list (1, 2) and empty ledgers, below ``folder``."""
     os.makedirs(folder, exist_ok=True)
-    landing_zone().to_parquet(
+    landing_zone(archives).to_parquet(
         os.path.join(folder, "archives.parquet"), index=False, coerce_timestamps="us",
         allow_truncated_timestamps=True,
     )

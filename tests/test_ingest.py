@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import ingest
 from ledgerlens.streaming.archives import streaming_ingest
-from tests.archive_fixtures import write_landing_tables
+from tests.archive_fixtures import protect_member, standard_archive, write_landing_tables
 
 
 @pytest.fixture(scope="module")
@@ -118,16 +118,39 @@ def test_schema_inference_types_columns(spark, landing):
 
 
 def test_problem_listing_agrees_with_audit(spark, landing):
-    from ledgerlens.sources.archives import archive_problems, member_audit
+    from ledgerlens.sources.archives import member_audit, scan_members
     from ledgerlens.sources.tables import read_table
 
     archives = read_table(spark, landing, "archives")
     audit = {(r.path, r.statement, r.status) for r in member_audit(archives).collect()
              if r.status != "ok"}
-    problems = {(r.path, r.statement, r.status) for r in archive_problems(archives).collect()}
+    problems = {(r.path, r.statement, r.problem) for r in scan_members(archives).filter("problem IS NOT NULL").collect()}
     assert problems == audit
 
 
+def test_protected_members_are_reported_and_others_load(spark, tmp_path):
+    """A member that needs a password costs its archive nothing but itself."""
+    name = "landing/dfp/2025/dfp_cia_aberta_2025_{}.zip"
+    protected = protect_member(standard_archive(2025, code="7"), "dfp_cia_aberta_DRE_con_2025.csv")
+    root = write_landing_tables(str(tmp_path / "tables"), [
+        (name.format("a"), protected), (name.format("b"), standard_archive(2025, code="1"))])
+    audit = {(r.path[-5], r.statement): r.status for r in ingest.zip_member_audit(spark, root).collect()}
+    assert [k for k, status in audit.items() if status != "ok"] == [("a", "DRE")] and audit["a", "DRE"] == "corrupt"
+    expected = {("BPA", 7), ("BPP", 7), ("DRE", 1), ("BPA", 1), ("BPP", 1)}
+    scanned = ingest.zip_member_scan(spark, root).collect()
+    assert {(r.statement, int(r.cd_cvm)) for r in scanned} == expected
+    ingest.infer_member_schema(spark, root).collect()
+    for job in (ingest.incremental_ingest, streaming_ingest):
+        target = str(tmp_path / job.__name__)
+        assert {(r.statement, r.cd_cvm) for r in job(spark, root, target).collect()} == expected
+        reported = spark.read.parquet(f"{target}/problems/*").collect()
+        assert [(r.path[-5], r.statement, r.status) for r in reported] == [("a", "DRE", "corrupt")]
+    target = str(tmp_path / "ingest")
+    assert {(r.statement, r.cd_cvm) for r in ingest.ingest_filings(spark, root, target).collect()} == {
+        (s, c) for s, c in expected if c == 1}
+    assert spark.read.parquet(f"{target}/_problems").count() == 1
+
+
 def test_table_overwrite_twice_keeps_one_copy(spark, sf0001):
     from ledgerlens.plans.steps import table_overwrite
 
