@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.broadcast import bounded_broadcast
 from ledgerlens.session import work_path
+from ledgerlens.sources.tables import read_back
 
 FILING_KEYS = ("statement", "cd_cvm", "dt_refer")
 
@@ -49,6 +50,20 @@ def drop_exact_repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return unique.unionByName(suspects)
 
 
+def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows that have the greatest ``order`` columns, compared in turn, among those with the same ``keys``.
+
+    None of these columns may be NULL. The greatest values are an aggregation
+    of narrow columns, stored once: when they are few, the wide rows meet them
+    without a shuffle.
+    """
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_best"))
+    spark = rows.sparkSession
+    location = work_path(spark, "greatest")
+    best.select(*keys, *(F.col(f"_best.{c}").alias(c) for c in order)).write.parquet(location)
+    return rows.join(bounded_broadcast(read_back(best.select(*keys, "_best.*"), location)), [*keys, *order], "left_semi")
+
+
 def latest_versions(
     rows: DataFrame,
     ledger: DataFrame | None = None,

@@ -91,7 +91,7 @@ def read_landing_zone(spark: SparkSession, location: str, years: Iterable[int] |
     binary source: drive reports from expected years (see the manifest job).
     With ``years``, files of other years are not opened.
     """
-    wanted = "*.zip" if years is None else "dfp_cia_aberta_{%s}*.zip" % ",".join(map(str, years))
+    wanted = "*.zip" if years is None else "dfp_cia_aberta_{%s}*" % ",".join(map(str, years))
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", wanted)
