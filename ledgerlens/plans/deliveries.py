@@ -11,13 +11,14 @@ import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.metrics import growth_percent, percent_ratio, round_metric
+from ledgerlens.functions.metrics import compound_growth, growth_percent, percent_ratio, round_metric
 from ledgerlens.operators.broadcast import bounded_broadcast
-from ledgerlens.operators.concepts import concept_sums, tag_concepts
+from ledgerlens.operators.concepts import annual_panel, concept_sums, tag_concepts
 from ledgerlens.operators.ledger import current_rows, with_year
+from ledgerlens.operators.ranking import rank_within
 from ledgerlens.operators.versions import FILING_KEYS, ROW_KEY, drop_exact_repeats, keep_greatest
 from ledgerlens.plans.indicators import previous_year_value
 from ledgerlens.plans.ingest import code_number, report_problems, stage_members, typed_text_ledger
@@ -226,3 +227,52 @@ def delivery_impact(spark: SparkSession, root: str) -> DataFrame:
     sides = long.groupBy("cd_cvm", "ano", "indicador").agg(
         *(F.max(F.when(F.col("state") == s, F.col("valor"))).alias(s) for s in ("antes", "depois")))
     return sides.filter(~F.col("antes").eqNullSafe(F.col("depois")))
+
+
+# --- comparison ------------------------------------------------------------------
+
+
+def comparison_frame(panel: DataFrame, rates: DataFrame, start: int, end: int) -> DataFrame:
+    """Indicators, place and policy rate from the concept amounts of companies (cd_cvm, name, ano)."""
+    by_company = Window.partitionBy("cd_cvm")
+
+    def growth(concept: str) -> Column:
+        first, last = (F.max(F.when(F.col("ano") == y, F.col(concept))).over(by_company) for y in (start, end))
+        return round_metric(compound_growth(first, last, end - start))
+
+    rows = panel.select(
+        "*", percent_ratio("lucro_liquido", "patrimonio_liquido").alias("_roe"),
+        growth("lucro_liquido").alias("cagr_lucro"), growth("receita_financeira").alias("cagr_receita"))
+    places = rank_within(rows.filter("_roe IS NOT NULL").select("cd_cvm", "ano", "_roe"), "ano", "_roe", ascending=False)
+    placed = rows.join(places.select("cd_cvm", "ano", "posicao"), ["cd_cvm", "ano"], "left")
+    return placed.join(bounded_broadcast(rates.select("ano", "rate")), "ano", "left").select(
+        "cd_cvm", "name", "ano", round_metric("_roe").alias("roe"), "posicao",
+        round_metric(percent_ratio("resultado_bruto", "receita_financeira")).alias("margem"), "rate",
+        round_metric(percent_ratio(F.abs("despesas_adm"), "receitas_operacionais")).alias("eficiencia"),
+        "cagr_lucro", "cagr_receita")
+
+
+def sector_comparison(
+    spark: SparkSession, root: str, target: str | None = None, start: int = 2016, end: int = 2025
+) -> DataFrame:
+    """Compare the listed companies year by year, newest deliveries included.
+
+    Reads the landed archives and the stored ledgers, keeps each company's
+    newest filing per statement and date, and saves return on equity with its
+    place among the listed companies, financial margin, the year's policy rate,
+    efficiency, and compound growth from ``start`` to ``end`` as table
+    ``sector_comparison``. One row per year with a current line of the income
+    statement. Unreadable archives are listed below ``target/reports``.
+    """
+    target = target or work_path(spark, "sector_comparison")
+    reports = f"{target}/reports/{uuid.uuid4().hex[:16]}"
+    wanted = ("DRE", "BPP")
+    staged = stage_members(read_table(spark, root, "archives"), f"{reports}/members", wanted)
+    report_problems(staged, f"{reports}/problems", "sector_comparison")
+    companies = bounded_broadcast(read_table(spark, root, "entities").select("cd_cvm", "name"))
+    rows = with_deliveries(read_ledger(spark, root, wanted), delivered_rows(staged)).join(companies, "cd_cvm")
+    panel = annual_panel(
+        newest_filings(rows), read_table(spark, root, "concepts"), INDICATOR_CONCEPTS, keys=("cd_cvm", "name", "ano"))
+    frame = comparison_frame(panel.filter("ano IS NOT NULL"), read_table(spark, root, "rates"), start, end)
+    publish_tables(spark, target, {"comparison": frame}, {"comparison": "sector_comparison"})
+    return published_table(spark, target, "comparison")
