@@ -135,7 +135,7 @@ def _profiles(documents: DataFrame, n: int) -> DataFrame:
 
 
 def _prefixes(documents: DataFrame, n: int, percent: int, frequency: np.ndarray) -> DataFrame:
-    """The rarest n-grams of every set: gram, set_id, size and place, once for equal sets."""
+    """The rarest n-grams of every set, once for equal sets: gram, set_id, size, place and the gram before it."""
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,23 +146,35 @@ def _prefixes(documents: DataFrame, n: int, percent: int, frequency: np.ndarray)
                 least = -(-percent * sets.sizes // 100)  # a partner shares so many at least
                 early = np.isin(sets.owners, once) & (places <= (sets.sizes - least)[sets.owners])
                 owners = sets.owners[early]
+                before = np.concatenate([np.zeros(1, np.uint64), sets.grams[:-1]])[: len(sets.grams)]
                 yield pa.record_batch([
                     pa.array(sets.grams[early].view(np.int64)), pa.array(ids[owners]),
                     pa.array(sets.sizes[owners].astype(np.int32)), pa.array(places[early].astype(np.int32)),
-                ], ["gram", "set_id", "size", "place"])
+                    pa.array(before[early].view(np.int64)),
+                ], ["gram", "set_id", "size", "place", "before"])
 
-    rows = documents.select("text").mapInArrow(prefix, "gram long, set_id long, size int, place int")
+    rows = documents.select("text").mapInArrow(prefix, "gram long, set_id long, size int, place int, before long")
     # One shuffle serves the lists too.
     return rows.repartition("gram").dropDuplicates(["gram", "set_id"])
 
 
 def _may_link(percent: int) -> Column:
-    """Length and position filters for prefix rows ``a`` and ``b`` with one n-gram."""
+    """Length and position filters for prefix rows ``a`` and ``b`` with one n-gram.
+
+    The position filter takes the n-gram for the first that both sets have, so
+    they share no more than what follows it in either. Linked sets pass it at
+    the n-gram that is their first, and mostly fail it at the later ones.
+    """
     x, y, i, j = F.col("a.size"), F.col("b.size"), F.col("a.place"), F.col("b.place")
-    most = F.least(i, j) + 1 + F.least(x - i - 1, y - j - 1)
+    most = F.least(x - i, y - j)
     return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * most >= percent * (x + y))
 
 
+def _first_shared() -> Column:
+    """False where the rows ``a`` and ``b`` also share the n-gram before: their sets already met there."""
+    return (F.col("a.place") == 0) | (F.col("b.place") == 0) | (F.col("a.before") != F.col("b.before"))
+
+
 def _brief() -> list[Column]:
     """The bitmap's first part folded to a quarter: four columns."""
     n = BITMAP // 4
@@ -283,7 +295,7 @@ def _linked(documents: DataFrame, n: int, percent: int) -> DataFrame:
     sides = sides.drop("mixed").join(profiles.select("set_id", *_brief()), "set_id")
     crossing = sides.alias("a").join(sides.alias("b"), (F.col("a.gram") == F.col("b.gram")) & (
         F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component"))
-        & _may_link(percent) & _alike(percent))
+        & _first_shared() & _may_link(percent) & _alike(percent))
     left = crossing.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
     left = stored(_likely(left, profiles, percent), "jaccard-pairs")
     if not left.isEmpty():
