@@ -25,7 +25,9 @@ from ledgerlens.llm.frames import stored
 from ledgerlens.llm.words import hash_chunks, mix
 
 #: Tokens in a block, unless one text has more.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 500_000
+#: Tokens of the corpus for each shard of its n-gram counts, so that none outgrows a task.
+SHARD_TOKENS = 400_000
 #: Weight, in tokens, of the shorter context's probability in that of a longer one.
 BACKOFF_WEIGHT = 200.0
 #: log10 probabilities are kept in steps of this size, in two bytes: down to -65.
@@ -37,12 +39,21 @@ AT_ONCE = 1 << 16
 _END = np.uint64(0x5EED)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
-BLOCKS = "block long, doc_id array<long>, held_out array<boolean>, lengths binary, codes binary, words binary"
+BLOCKS = "block long, tokens long, doc_id array<long>, held_out array<boolean>, lengths binary, codes binary, words binary"
 REQUESTS = "shard int, block long, size int, keys binary, counts binary"
 ANSWERS = "shard int, block long, size int, totals binary, tokens long, words long"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, then all their second ones, and so on: small or sorted ones compress."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes() if len(values) else b""
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
+
+
 class MonotonePointers:
     """A non-decreasing sequence in Elias-Fano form: low bits as they are, high bits in unary."""
 
@@ -161,8 +172,8 @@ def _blocks(documents: DataFrame) -> DataFrame:
         ids, held, lengths, hashes = (np.concatenate(p) if i > 1 else sum(p, []) for i, p in enumerate(zip(*parts)))
         words, codes = np.unique(hashes, return_inverse=True)
         return pa.record_batch([
-            pa.array([secrets.randbits(62)], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
-            pa.array([held], pa.list_(pa.bool_())), *(pa.array([x.tobytes()], pa.binary()) for x in (
+            pa.array([secrets.randbits(62)], pa.int64()), pa.array([len(codes)], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
+            pa.array([held], pa.list_(pa.bool_())), *(pa.array([_packed(x)], pa.binary()) for x in (
                 lengths.astype(np.int64), codes.astype(np.int32), words)),
         ], [f.split()[0] for f in BLOCKS.split(", ")])
 
@@ -190,9 +201,9 @@ class _Block:
 
     def __init__(self, held_out: list[bool], lengths: bytes, codes: bytes, words: bytes):
         self.held_out = np.array(held_out, bool)
-        self.lengths = np.frombuffer(lengths, np.int64)
-        self.codes = np.frombuffer(codes, np.int32).astype(np.int64)
-        self.words = np.frombuffer(words, np.uint64)
+        self.lengths = _unpacked(lengths, np.int64)
+        self.codes = _unpacked(codes, np.int32).astype(np.int64)
+        self.words = _unpacked(words, np.uint64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         end = int(np.searchsorted(self.words, _END))
         self.previous = np.concatenate([[end], self.codes[:-1]])  # what closes a text also opens the next
@@ -228,6 +239,23 @@ class _Block:
             (self.codes, len(self.words)), (self.pair_codes, len(self.pairs)))), self.triple_counts]
 
 
+def _dealt(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, and where each shard's range of them begins and ends in it."""
+    order = np.argsort(keys, kind="stable")
+    edges = np.array([(s << 64) // shards for s in range(1, shards)], np.uint64)
+    return order, np.concatenate([[0], np.searchsorted(keys[order], edges), [len(keys)]])
+
+
+def _narrow(counts: np.ndarray) -> bytes:
+    """Counts in one byte each if they fit, else in eight; the first byte tells."""
+    kind = np.uint8 if counts.max(initial=0) < 256 else np.uint64
+    return bytes([np.dtype(kind).itemsize]) + counts.astype(kind).tobytes()
+
+
+def _wide(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8 if data[0] == 1 else np.uint64, offset=1).astype(np.int64)
+
+
 def _requests(blocks: DataFrame, shards: int) -> DataFrame:
     names = [f.split()[0] for f in REQUESTS.split(", ")]
 
@@ -237,13 +265,10 @@ def _requests(blocks: DataFrame, shards: int) -> DataFrame:
                 block_id, *rest = (c[i].as_py() for c in batch.columns)
                 block = _Block(*rest)
                 for size, (keys, counts) in enumerate(zip(block.keys(), block.counts()), 1):
-                    rows = []
-                    shard = keys % np.uint64(shards)
-                    order = np.argsort(shard, kind="stable")
-                    ends = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
-                    for s in range(shards):
-                        mine = order[ends[s] : ends[s + 1]]
-                        rows.append((s, block_id, size, keys[mine].tobytes(), counts[mine].astype(np.uint32).tobytes()))
+                    order, ends = _dealt(keys, shards)
+                    keys, counts = keys[order], counts[order]
+                    parts = [(s, slice(ends[s], ends[s + 1])) for s in range(shards) if ends[s] < ends[s + 1]]
+                    rows = [(s, block_id, size, _packed(keys[mine]), _narrow(counts[mine])) for s, mine in parts]
                     types = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
@@ -255,20 +280,23 @@ def _answer(rows: pa.Table) -> pa.Table:
     out = {name.split()[0]: [] for name in ANSWERS.split(", ")}
     for size in (1, 2, 3):
         asked = rows.filter(pc.equal(rows["size"], size)).to_pylist()
-        keys = [np.frombuffer(r["keys"], np.uint64) for r in asked]
-        counts = [np.frombuffer(r["counts"], np.uint32) for r in asked]
         if not asked:
             continue
-        known, codes = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(codes, np.concatenate(counts), minlength=len(known)).astype(np.int64)
-        ends = np.cumsum([len(k) for k in keys])
-        for i, (r, part) in enumerate(zip(asked, np.split(totals[codes], ends[:-1]))):
+        parts = [_unpacked(r["keys"], np.uint64) for r in asked]
+        ends = np.cumsum([len(k) for k in parts])
+        keys = np.concatenate(parts)
+        order = np.argsort(keys, kind="stable")  # a merge: each part is sorted
+        keys = keys[order]
+        new = np.concatenate([[True], keys[1:] != keys[:-1]])
+        totals = np.add.reduceat(np.concatenate([_wide(r["counts"]) for r in asked])[order], np.flatnonzero(new))
+        told = np.empty(len(keys), np.int64)
+        told[order] = totals[np.cumsum(new) - 1]
+        for i, (r, part) in enumerate(zip(asked, np.split(told, ends[:-1]))):
             once = i == 0 and size == 1  # the shard's share of the corpus's figures
-            width = np.uint8 if not len(part) or part.max() < 256 else np.uint64
             out["shard"].append(r["shard"])
             out["block"].append(r["block"])
             out["size"].append(size)
-            out["totals"].append(bytes([np.dtype(width).itemsize]) + part.astype(width).tobytes())
+            out["totals"].append(_narrow(part))
             out["tokens"].append(int(totals.sum()) if once else 0)
             out["words"].append(int((totals > 0).sum()) if once else 0)
     types = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int64())
@@ -283,9 +311,11 @@ def score_documents(documents: DataFrame) -> DataFrame:
     n_known (tokens that training has), train_tokens, base_score and score.
     """
     spark = documents.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = stored(_blocks(documents.select(
         F.col("doc_id").cast("long"), F.coalesce("held_out", F.lit(False)), "text")), "word-blocks")
+    # Several for each task, so that tasks get about the same.
+    corpus = blocks.agg(F.sum("tokens")).first()[0] or 0
+    shards = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-corpus // SHARD_TOKENS))
     answers = stored(_requests(blocks, shards).groupBy("shard").applyInArrow(_answer, ANSWERS), "ngram-counts")
     tokens, words = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("words")).first())
 
@@ -294,13 +324,10 @@ def score_documents(documents: DataFrame) -> DataFrame:
         block = _Block(row["held_out"], row["lengths"], row["codes"], row["words"])
         totals = []
         for size, keys in enumerate(block.keys(), 1):
-            shard = keys % np.uint64(shards)
-            places = np.argsort(shard, kind="stable")
-            ends = np.searchsorted(shard[places], np.arange(shards + 1, dtype=np.uint64))
+            places, ends = _dealt(keys, shards)
             total = np.zeros(len(keys), np.int64)
             for r in told.filter(pc.equal(told["size"], size)).to_pylist():
-                s, data = r["shard"], r["totals"]
-                total[places[ends[s] : ends[s + 1]]] = np.frombuffer(data, np.uint8 if data[0] == 1 else np.uint64, offset=1)
+                total[places[ends[r["shard"]] : ends[r["shard"] + 1]]] = _wide(r["totals"])
             totals.append(total)
         single, pair, triple = totals
         share = (single + 0.5) / (tokens + 0.5 * (words + 1))
