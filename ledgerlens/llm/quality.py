@@ -1,8 +1,8 @@
 """Quality rules judged per document and per host.
 
-A host (the documents' ``source``) whose documents mostly break a rule is
-rejected as a whole. Rates of hosts with few documents are drawn towards the
-corpus's rate by a beta prior fitted to all hosts.
+A host (the documents' ``source``) whose documents break a rule much more often
+than those of others is rejected as a whole. Rates of hosts with few documents
+are drawn towards the corpus's rate by a beta prior fitted to all hosts.
 """
 
 from __future__ import annotations
@@ -17,8 +17,11 @@ from ledgerlens.operators.broadcast import bounded_broadcast
 
 #: Words in a window whose repetition counts.
 WINDOW = 8
-#: A host is rejected when its shrunk rate of failures of any rule is above this.
-MAX_FAILURE_RATE = 0.5
+#: A host is rejected when its failure rate of any rule is surely above this, and above so many times the corpus's.
+MAX_FAILURE_RATE = 0.25
+MAX_TIMES_USUAL = 3.0
+#: How sure: standard deviations of the rate's beta distribution below its mean.
+DEVIATIONS = 3.0
 #: Prior strengths in documents: the least, and the one for hosts that don't differ.
 PRIOR_DOCUMENTS = (1.0, 1e6)
 
@@ -90,6 +93,9 @@ def rules() -> dict[str, Column]:
 def host_rates(scored: DataFrame) -> DataFrame:
     """Documents and shrunk failure rates of each host, and whether it is rejected.
 
+    What counts is how high a host's rate is at least, so one with few documents
+    needs more failures.
+
     The prior's mean is the corpus's rate. Its strength follows from how much
     the hosts' rates differ beyond what their numbers of documents explain.
     """
@@ -105,18 +111,21 @@ def host_rates(scored: DataFrame) -> DataFrame:
         *(F.var_samp(F.col(x) / docs).alias(f"{x}_spread") for x in names),
     )
 
-    def shrunk(x: str) -> Column:
+    def shrunk(x: str) -> tuple[Column, Column]:
+        """The rate, and whether it is too high."""
         mean, spread = F.col(f"{x}_mean"), F.col(f"{x}_spread")
         noise = mean * (1 - mean) * F.col("one_over_n")
         weak, strong = map(F.lit, PRIOR_DOCUMENTS)
         strength = F.when(spread > noise, F.least(F.greatest(mean * (1 - mean) / (spread - noise) - 1, weak), strong))
         strength = F.coalesce(strength, strong)
-        return (F.col(x) + mean * strength) / (docs + strength)
-
-    rated = hosts.crossJoin(F.broadcast(means)).select(
-        "host", "n_documents", *(shrunk(x).alias(f"{x}_rate") for x in names))
-    worst = F.greatest(*(F.col(f"{x}_rate") for x in names))
-    return rated.withColumn("host_rejected", worst > MAX_FAILURE_RATE)
+        rate = (F.col(x) + mean * strength) / (docs + strength)
+        least = rate - DEVIATIONS * F.sqrt(rate * (1 - rate) / (docs + strength + 1))
+        return rate, (least > MAX_FAILURE_RATE) & (least > MAX_TIMES_USUAL * mean)
+
+    rates = {x: shrunk(x) for x in names}
+    rejected = reduce(Column.__or__, (high for _, high in rates.values()))
+    return hosts.crossJoin(F.broadcast(means)).select(
+        "host", "n_documents", *(rate.alias(f"{x}_rate") for x, (rate, _) in rates.items()), rejected.alias("host_rejected"))
 
 
 def judge(scored: DataFrame) -> DataFrame:

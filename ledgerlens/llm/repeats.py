@@ -79,10 +79,13 @@ def _packed_words(documents: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=5)
         for batch in batches:
-            words = [(text.as_py() or "").encode().split() for text in batch.column(3)]
-            bodies = [b" ".join(w) for w in words]
+            lengths, bodies = [], []
+            for text in batch.column(3):
+                words = (text.as_py() or "").encode().split()  # many objects: one text's at a time
+                lengths.append(len(words))
+                bodies.append(b" ".join(words))
             yield pa.record_batch([
-                *batch.columns[:3], pa.array([len(w) for w in words], pa.int64()),
+                *batch.columns[:3], pa.array(lengths, pa.int64()),
                 pa.array([hashlib.sha256(b).hexdigest() for b in bodies], pa.string()),
                 pa.array([squeeze.compress(b) for b in bodies], pa.binary()),
             ], ["doc_id", "owner", "text_id", "n_words", "digest", "body"])

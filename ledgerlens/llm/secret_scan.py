@@ -20,6 +20,8 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
+#: Matches whose places are summed up at once.
+BLOCK = 128
 #: Characters in the sliding window; shorter strings are no candidates.
 WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
@@ -36,20 +38,35 @@ ALLOWED = (
 )
 
 
+def _running_sums(steps: Column) -> Column:
+    """The sum up to each of ``steps``.
+
+    Adding to an array copies it, so sums are made in blocks, then moved on by
+    the sums of the blocks before: a text with very many steps stays quick.
+    """
+
+    def within(values: Column) -> Column:
+        none = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<int>)").alias("sums"))
+        return F.aggregate(values, none, lambda a, x: F.struct(
+            (a["at"] + x).alias("at"), F.array_append(a["sums"], a["at"] + x).alias("sums")))
+
+    def moved(blocks: Column) -> Column:
+        before = within(F.transform(blocks, lambda b: b["at"]))["sums"]
+        return let(before, lambda sums: F.flatten(F.transform(blocks, lambda b, i: F.transform(
+            b["sums"], lambda x: x + F.when(i > 0, F.get(sums, i - 1)).otherwise(0)))))
+
+    starts = F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / BLOCK).cast("int"))
+    blocks = F.transform(starts, lambda b: within(F.slice(steps, b * BLOCK + 1, BLOCK)))
+    return F.when(F.size(steps) <= BLOCK, within(steps)["sums"]).otherwise(let(blocks, moved))
+
+
 def _located(text: Column, pattern: str) -> Column:
     """Start and end, in code points, of every match of ``pattern`` from left to right."""
 
     def sums(parts: Column) -> Column:
-        return F.aggregate(
-            parts,
-            F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("spans")),
-            lambda a, p: F.struct(
-                (a["at"] + p["gap"] + p["size"]).alias("at"),
-                F.concat(a["spans"], F.array(F.struct(
-                    (a["at"] + p["gap"]).alias("start"), (a["at"] + p["gap"] + p["size"]).alias("end")))).alias("spans"),
-            ),
-            lambda a: a["spans"],
-        )
+        steps = F.transform(parts, lambda p: p["gap"] + p["size"])
+        return let(_running_sums(steps), lambda ends: F.zip_with(parts, ends, lambda p, end: F.struct(
+            (end - p["size"]).alias("start"), end.alias("end"))))
 
     def spans(found: Column) -> Column:
         parts = F.zip_with(F.slice(F.split(text, pattern), F.lit(1), F.size(found)), found,
@@ -75,35 +92,38 @@ def _assigned(text: Column) -> Column:
 def _high_entropy(string: Column, least: Column) -> Column:
     """Where windows of ``string`` reach ``least`` bits: struct(start, end), or null.
 
-    The state holds the count of each character in the window and the sum of
-    count * log2(count); entropy = log2(window) - sum / window.
+    Entropy = log2(window) - sum / window, where sum adds count * log2(count)
+    over the window's characters. When the window moves on, only the counts of
+    the character that enters and of the one that leaves change the sum.
     """
 
     def xlogx(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
 
+    def number(codes: Column, code: Column) -> Column:
+        return F.size(F.filter(codes, lambda c: c == code))
+
     def slide(codes: Column) -> Column:
         def step(a: Column, i: Column) -> Column:
             entering = F.get(codes, i)
             leaving = F.when(i >= WINDOW, F.get(codes, i - WINDOW)).otherwise(-1)
+            first = F.greatest(i - WINDOW + 1, F.lit(0))
+            between = F.slice(codes, first + 1, i - first)  # in the window before and after
 
-            def moved(gone: Column) -> Column:
-                up = F.get(a["counts"], entering)
-                down = F.get(a["counts"], gone)
-                change = F.when(gone == entering, 0.0).otherwise(
-                    xlogx(up + 1) - xlogx(up) + F.when(gone >= 0, xlogx(down - 1) - xlogx(down)).otherwise(0.0))
-                counts = F.transform(a["counts"], lambda n, c: n + (c == entering).cast("int") - (c == gone).cast("int"))
+            def moved(stay: Column) -> Column:
+                up, down = number(stay, entering), number(stay, leaving)
+                change = F.when(leaving == entering, 0.0).otherwise(
+                    xlogx(up + 1) - xlogx(up) - F.when(leaving >= 0, xlogx(down + 1) - xlogx(down)).otherwise(0.0))
                 return let(a["sum"] + change, lambda total: let(
                     (i >= WINDOW - 1) & (F.lit(WINDOW).cast("double") * (F.log2(F.lit(float(WINDOW))) - least) >= total - 1e-9),
                     lambda hot: F.struct(
-                        counts.alias("counts"), total.alias("sum"),
+                        total.alias("sum"),
                         F.when(hot & (a["start"] < 0), i - WINDOW + 1).otherwise(a["start"]).alias("start"),
                         F.when(hot, i + 1).otherwise(a["end"]).alias("end"))))
 
-            return let(leaving, moved)
+            return let(between, moved)
 
-        empty = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"),
-                         F.lit(-1).alias("start"), F.lit(-1).alias("end"))
+        empty = F.struct(F.lit(0.0).alias("sum"), F.lit(-1).alias("start"), F.lit(-1).alias("end"))
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), empty, step,
                            lambda a: F.when(a["start"] >= 0, F.struct(a["start"].alias("start"), a["end"].alias("end"))))
 

@@ -74,6 +74,23 @@ def test_a_bad_host_takes_its_good_documents_along(spark):
     assert kept == {5000, *range(1000, 1900)}
 
 
+def test_hosts_are_judged_against_the_others(spark):
+    """40 % failures are too many where others have 5 %, but a few documents prove nothing."""
+    good, bad = " ".join(f"word{i}" for i in range(40)), "too short"
+
+    def host(name: str, n: int, share: float) -> list[tuple]:
+        return [(good if i >= share * n else bad, name) for i in range(n)]
+
+    rows = [r for k in range(20) for r in host(f"usual{k}", 200, 0.05)]
+    rows += host("poor", 200, 0.4) + host("small", 3, 0.7) + host("worse", 200, 0.1)
+    frame = spark.createDataFrame([(i, t, h) for i, (t, h) in enumerate(rows)], SCHEMA)
+    got = {frame_row.doc_id: frame_row.host_rejected for frame_row in quality.document_verdicts(frame).collect()}
+    assert {h for i, (_, h) in enumerate(rows) if got[i]} == {"poor"}
+    # Where all hosts are as bad, none stands out.
+    even = spark.createDataFrame([(i, t, f"h{i % 7}") for i, (t, _) in enumerate(host("", 1400, 0.4))], SCHEMA)
+    assert not any(r.host_rejected for r in quality.document_verdicts(even).collect())
+
+
 def test_every_rule_drops_documents_of_good_hosts(spark):
     good = [f"word{i}" for i in range(40)]
     texts = [" ".join(good), " ".join(w + "***" for w in good), " ".join(w * 4 for w in good)]

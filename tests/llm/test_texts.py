@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -60,6 +61,16 @@ def test_known_secrets(spark):
     assert got[-1].base_sha256 == _digest([], secret_scan.KINDS) and got[-1].spans == ""
 
 
+def test_texts_with_very_many_secrets(spark):
+    """Random check sums made up for the test: more than are summed up at once, and enough to be slow if copied each time."""
+    rng = random.Random(8)
+    text = " é ".join("".join(rng.choices("0123456789abcdef", k=32)) for _ in range(8000))
+    began = time.monotonic()
+    (row,) = secret_scan.scan_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert time.monotonic() - began < 30
+    assert row.n_hex == 8000 and row.base_sha256 == _digest(_secrets(text), secret_scan.KINDS)
+
+
 def _entropy(string: str) -> float:
     return -sum(n / len(string) * math.log2(n / len(string)) for n in Counter(string).values())
 
