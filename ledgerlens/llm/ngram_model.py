@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,11 @@ STEP = 0.001
 #: Tokens looked up at once.
 AT_ONCE = 1 << 16
 
+#: Bits that tell longer n-grams of a shard apart: of the million or so it has, one in a million shares its
+#: count with another. Words keep all 64 bits, so their counts are exact.
+PRINT_BITS = 40
+WIDTHS = {1: 8, 2: PRINT_BITS // 8, 3: PRINT_BITS // 8}
+
 _END = np.uint64(0x5EED)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,13 +51,23 @@ ANSWERS = "shard int, block long, size int, totals binary, tokens long, words lo
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Numbers as all their first bytes, then all their second ones, and so on: small or sorted ones compress."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes() if len(values) else b""
+def _packed(values: np.ndarray, width: int | None = None) -> bytes:
+    """Numbers in compressed form: all their first bytes, then all their second ones, ..., ``width`` in all."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize)[:, :width]
+    return zstandard.compress(planes.T.tobytes(), 1)
+
 
+def _unpacked(data: bytes, kind: type, width: int | None = None) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width or size, -1)
+    out = np.zeros((planes.shape[1], size), np.uint8)
+    out[:, : width or size] = planes.T
+    return out.view(kind).reshape(-1)
 
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
+
+def _steps_of(ascending: np.ndarray) -> np.ndarray:
+    """The steps between sorted numbers, which are smaller."""
+    return np.diff(ascending, prepend=np.zeros(1, ascending.dtype))
 
 
 class MonotonePointers:
@@ -174,7 +190,7 @@ def _blocks(documents: DataFrame) -> DataFrame:
         return pa.record_batch([
             pa.array([secrets.randbits(62)], pa.int64()), pa.array([len(codes)], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
             pa.array([held], pa.list_(pa.bool_())), *(pa.array([_packed(x)], pa.binary()) for x in (
-                lengths.astype(np.int64), codes.astype(np.int32), words)),
+                lengths.astype(np.int64), codes.astype(np.int32), _steps_of(words))),
         ], [f.split()[0] for f in BLOCKS.split(", ")])
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +219,7 @@ class _Block:
         self.held_out = np.array(held_out, bool)
         self.lengths = _unpacked(lengths, np.int64)
         self.codes = _unpacked(codes, np.int32).astype(np.int64)
-        self.words = _unpacked(words, np.uint64)
+        self.words = np.cumsum(_unpacked(words, np.uint64), dtype=np.uint64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         end = int(np.searchsorted(self.words, _END))
         self.previous = np.concatenate([[end], self.codes[:-1]])  # what closes a text also opens the next
@@ -240,20 +256,28 @@ class _Block:
 
 
 def _dealt(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts ``keys``, and where each shard's range of them begins and ends in it."""
+    """The order that sorts ``keys``, and where each shard's range of them begins and ends in it.
+
+    There are a power of two ``shards``: a key's first bits tell its own.
+    """
     order = np.argsort(keys, kind="stable")
-    edges = np.array([(s << 64) // shards for s in range(1, shards)], np.uint64)
+    edges = np.arange(1, shards, dtype=np.uint64) << np.uint64(65 - shards.bit_length())
     return order, np.concatenate([[0], np.searchsorted(keys[order], edges), [len(keys)]])
 
 
+def _prints(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The bits of keys that follow their shard's: as many as tell a shard's n-grams apart, whatever the corpus."""
+    return (keys << np.uint64(shards.bit_length() - 1)) >> np.uint64(64 - PRINT_BITS)
+
+
 def _narrow(counts: np.ndarray) -> bytes:
-    """Counts in one byte each if they fit, else in eight; the first byte tells."""
+    """Counts in compressed form, in one byte each if they fit, else in eight; the first byte tells."""
     kind = np.uint8 if counts.max(initial=0) < 256 else np.uint64
-    return bytes([np.dtype(kind).itemsize]) + counts.astype(kind).tobytes()
+    return bytes([np.dtype(kind).itemsize]) + zstandard.compress(counts.astype(kind).tobytes(), 1)
 
 
 def _wide(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8 if data[0] == 1 else np.uint64, offset=1).astype(np.int64)
+    return np.frombuffer(zstandard.decompress(data[1:]), np.uint8 if data[0] == 1 else np.uint64).astype(np.int64)
 
 
 def _requests(blocks: DataFrame, shards: int) -> DataFrame:
@@ -266,9 +290,9 @@ def _requests(blocks: DataFrame, shards: int) -> DataFrame:
                 block = _Block(*rest)
                 for size, (keys, counts) in enumerate(zip(block.keys(), block.counts()), 1):
                     order, ends = _dealt(keys, shards)
-                    keys, counts = keys[order], counts[order]
+                    keys, counts = keys[order] if size == 1 else _prints(keys[order], shards), counts[order]
                     parts = [(s, slice(ends[s], ends[s + 1])) for s in range(shards) if ends[s] < ends[s + 1]]
-                    rows = [(s, block_id, size, _packed(keys[mine]), _narrow(counts[mine])) for s, mine in parts]
+                    rows = [(s, block_id, size, _packed(_steps_of(keys[mine]), WIDTHS[size]), _narrow(counts[mine])) for s, mine in parts]
                     types = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
@@ -282,7 +306,7 @@ def _answer(rows: pa.Table) -> pa.Table:
         asked = rows.filter(pc.equal(rows["size"], size)).to_pylist()
         if not asked:
             continue
-        parts = [_unpacked(r["keys"], np.uint64) for r in asked]
+        parts = [np.cumsum(_unpacked(r["keys"], np.uint64, WIDTHS[size]), dtype=np.uint64) for r in asked]
         ends = np.cumsum([len(k) for k in parts])
         keys = np.concatenate(parts)
         order = np.argsort(keys, kind="stable")  # a merge: each part is sorted
@@ -315,7 +339,8 @@ def score_documents(documents: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long"), F.coalesce("held_out", F.lit(False)), "text")), "word-blocks")
     # Several for each task, so that tasks get about the same.
     corpus = blocks.agg(F.sum("tokens")).first()[0] or 0
-    shards = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-corpus // SHARD_TOKENS))
+    least = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), corpus // SHARD_TOKENS)
+    shards = 1 << (least - 1).bit_length()
     answers = stored(_requests(blocks, shards).groupBy("shard").applyInArrow(_answer, ANSWERS), "ngram-counts")
     tokens, words = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("words")).first())
 
