@@ -414,10 +414,11 @@ def restatement_changes(spark: SparkSession, root: str) -> DataFrame:
     sides with different values are the changes; no join between versions'
     rows is needed.
     """
-    cur = current_rows(read_ledger(spark, root))
+    ledger = read_ledger(spark, root)
     keys = ("statement", "cd_cvm", "dt_refer")
-    facts = cur.select(*keys, "versao", "cd_conta", "vl_conta")
-    versions = facts.select(*keys, "versao").distinct()
+    facts = current_rows(ledger).select(*keys, "versao", "cd_conta", "vl_conta")
+    # All versions count, also one whose current rows are garbled: nothing is compared across it.
+    versions = ledger.select(*keys, "versao").distinct()
     following = versions.withColumn(
         "_next", F.lead("versao").over(Window.partitionBy(*keys).orderBy("versao"))
     ).filter(F.col("_next").isNotNull())

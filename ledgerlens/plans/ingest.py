@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -424,19 +425,22 @@ def load_processed_csv(
     loaded (counted in the stored table).
     """
     target = target or work_path(spark, "load_processed_csv")
-    report = []
-    for statement in STATEMENTS:
+
+    def load(statement: str) -> tuple[str, int, int] | None:
         path, table = files.get(statement), f"raw_{statement.lower()}"
         frame = read_processed_csv(spark, path) if path else None
         if frame is None:
             log.warning("load_processed_csv: no file for %s, skipped", table)
-            continue
+            return None
         typed = frame.select(*(
             F.col(c).try_cast(LEDGER_TYPES[c]).alias(c) if c in LEDGER_TYPES else F.col(c) for c in LEDGER_COLUMNS))
         observation = Observation(table)
         observed = typed.observe(observation, F.count(F.lit(1)).alias("rows"))
         observed.write.mode("overwrite").option("path", f"{target}/{table}").saveAsTable(table)
-        report.append((table, int(observation.get.get("rows") or 0), read_back(typed, f"{target}/{table}").count()))
+        return table, int(observation.get.get("rows") or 0), read_back(typed, f"{target}/{table}").count()
+
+    with ThreadPoolExecutor(len(STATEMENTS)) as pool:  # Spark runs the three loads side by side
+        report = [found for found in pool.map(load, STATEMENTS) if found]
     return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_loaded bigint")
 
 

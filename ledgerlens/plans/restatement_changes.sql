@@ -11,7 +11,7 @@ WITH ledger AS (
 ), steps AS (
     SELECT statement, cd_cvm, dt_refer, versao,
            lag(versao) OVER (PARTITION BY statement, cd_cvm, dt_refer ORDER BY versao) AS versao_anterior
-    FROM (SELECT DISTINCT statement, cd_cvm, dt_refer, versao FROM cur) v
+    FROM (SELECT DISTINCT statement, cd_cvm, dt_refer, versao FROM ledger) v
 )
 SELECT n.statement, n.cd_cvm, n.dt_refer, n.cd_conta, n.versao, s.versao_anterior,
        o.vl_conta AS valor_anterior, n.vl_conta AS valor, n.vl_conta - o.vl_conta AS variacao

@@ -12,7 +12,7 @@ from ledgerlens.schema import LEDGER_COLUMNS
 from ledgerlens.session import path_exists
 
 #: Rows in one written file, which one task reads back.
-RECORDS_PER_FILE = 1_000_000
+RECORDS_PER_FILE = 250_000
 
 TEXT_LEDGER = T.StructType([T.StructField(c, T.StringType()) for c in LEDGER_COLUMNS])
 
