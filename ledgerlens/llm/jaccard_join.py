@@ -335,14 +335,12 @@ def drop_near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
     same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
     key = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")]
 
-    def matches(keys: DataFrame) -> Column:
-        return documents.doc_id.cast("long").eqNullSafe(keys._id) & (F.xxhash64(documents.text) == keys._key)
+    rows = documents.select(F.struct("*").alias("row"))  # so that no column of theirs can clash
+    matches = F.col("row.doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_key"))
 
-    extra = linked.filter(~same).select(*key).distinct()
-    kept = documents.join(extra, matches(extra), "left_anti")
+    kept = rows.join(linked.filter(~same).select(*key).distinct(), matches, "left_anti")
     repeated = stored(linked.filter(same).groupBy(*key).count().filter("count > 1").drop("count"), "repeated-rows")
-    if repeated.isEmpty():
-        return kept
-    row = F.struct(*(documents[c] for c in documents.columns))
-    once = documents.join(repeated, matches(repeated)).groupBy("_id", "_key").agg(F.min_by(row, F.to_json(row)).alias("row"))
-    return kept.join(repeated, matches(repeated), "left_anti").unionByName(once.select("row.*"))
+    if not repeated.isEmpty():
+        once = rows.join(repeated, matches).groupBy("_id", "_key").agg(F.min_by("row", F.to_json("row")).alias("row"))
+        kept = kept.join(repeated, matches, "left_anti").union(once.select("row"))
+    return kept.select("row.*")

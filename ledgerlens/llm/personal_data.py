@@ -13,7 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.personal_examples import examples
 
 KINDS = ("email", "ip", "card", "phone")
-TAGS = ("other", *KINDS)
-#: Words on either side of a digit or at sign that the field sees; longer runs are cut.
+#: What a word is: none, the first word of a kind, or a later one of the same item.
+TAGS = ("other", *KINDS, *(f"more_{k}" for k in KINDS))
+#: Words on either side of a digit or at sign that the field sees.
 CONTEXT = 3
-LONGEST_RUN = 200
+#: Words decoded at once, unless one run has more.
+AT_ONCE = 100_000
 #: Longer words are split, so that every part has a shape of its own.
 LONGEST_WORD = 40
 FEATURES = 1 << 12
@@ -86,7 +88,7 @@ _RUN = re.compile(r"([^9])\1+")
 
 def _shape(word: str) -> str:
     """Letters as X and x, digits as 9; runs of anything but digits shrink to one."""
-    return _RUN.sub(r"\1", word[:LONGEST_WORD].translate(_SHAPE))
+    return _RUN.sub(r"\1", word.translate(_SHAPE))
 
 
 def features(words: list[str]) -> list[list[int]]:
@@ -160,8 +162,9 @@ class WordField:
         """The likeliest tags of each run: Viterbi's algorithm over batches of similar length."""
         order = sorted(range(len(runs)), key=lambda i: len(runs[i]))
         out: list[np.ndarray] = [np.zeros(0, int)] * len(runs)
-        for at in range(0, len(order), 256):
-            batch = order[at : at + 256]
+        while order:
+            n = next((n for n in range(1, len(order)) if n * len(runs[order[n]]) >= AT_ONCE), len(order))  # all as long as the last
+            batch, order = order[:n], order[n:]
             ids, lengths = self._padded([runs[i] for i in batch])
             scores = self.weights[ids].sum(2)
             best, came = scores[:, 0], np.zeros(scores.shape, np.int8)
@@ -212,7 +215,7 @@ def word_runs(text: str, spans: list[tuple[int, int, int]]) -> list[list[tuple[i
     for i, (a, b, _) in enumerate(places):
         if _HINT.search(text, a, b):
             first = max(end, i - CONTEXT)
-            if not runs or first > end or len(runs[-1]) >= LONGEST_RUN:
+            if not runs or first > end:
                 runs.append([])
             last = min(len(places), i + CONTEXT + 1)
             runs[-1] += places[first:last]
@@ -226,7 +229,7 @@ def labelled_words() -> tuple[list[list[str]], list[list[int]]]:
     for text, spans in examples():
         for run in word_runs(text, strict_spans(text)):
             words.append([text[a:b] for a, b, _ in run])
-            tags.append([next((TAGS.index(k) for s, k, e in spans if s < b and a < e), 0) for a, b, _ in run])
+            tags.append([next((TAGS.index(k if a <= s else f"more_{k}") for s, k, e in spans if s < b and a < e), 0) for a, b, _ in run])
     return words, tags
 
 
@@ -251,12 +254,17 @@ def find_personal_data(documents: DataFrame, labelled: tuple[list[list[str]], li
         runs = [(i, run) for i, t in enumerate(texts) if t for run in word_runs(t, strict[i])]
         more: list[list[tuple[int, int, int]]] = [[] for _ in texts]
         for (i, run), path in zip(runs, field.tags([features([texts[i][a:b] for a, b, _ in r]) for i, r in runs])):
-            # Strict spans part the words of one tag, so that their neighbours are found too.
-            for (tag, inside), group in groupby(zip(path, run), lambda x: (int(x[0]), x[1][2])):
-                places = [place for _, place in group]
-                start, end = places[0][0], places[-1][1]
-                if tag and not inside and _HINT.search(texts[i], start, end):
-                    more[i].append((start, len(KINDS) + tag - 1, end))
+            # Each first word begins an item, as does one whose item a strict span has cut.
+            items: list[list[int]] = []
+            kind = -1
+            for tag, (a, b, inside) in zip(path.tolist(), run):
+                last, kind = kind, -1 if inside or not tag else (tag - 1) % len(KINDS)
+                if kind >= 0:
+                    if tag > len(KINDS) and kind == last:
+                        items[-1][2] = b
+                    else:
+                        items.append([a, len(KINDS) + kind, b])
+            more[i] += [(a, k, b) for a, k, b in items if _HINT.search(texts[i], a, b)]
         rows = []
         for base, likely in zip(strict, more):
             counts = [sum(s[1] == k for s in base) for k in range(len(KINDS))]

@@ -51,6 +51,10 @@ reach the desk under [phone 1-303-555-0148] all day
 appelez le [phone 01 99 00 12 34] demain
 Telefon [phone 030/23125-014] ab neun Uhr
 call [phone 303-555-0149] [phone 303-555-0150] or come by
+paid with [card 4111111111111112] [card 5105105105105106] in turn
+the cards [card 4012888888881882] [card 4012888888881882] were refused
+hosts [ip 192.0.2,17] [ip 192.0.2,18] are down
+write to [email ann@example] [email bo@example] please
 mail [email ann@example] or call [phone 303-555-0151] today
 born in 1984 and married in 2009
 on 2024-03-17 at 10:45 the train left

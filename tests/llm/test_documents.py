@@ -150,7 +150,8 @@ def test_near_copies_go_by_row(spark):
             (None, text(2), "a"), (None, text(2), "a"), (None, text(2) + " end", "a"), (None, text(3), "a"),
             (4, text(4), "a"), (5, text(4), "a"), (5, text(5), "a"),  # a doc_id with a copy and a text of its own
             (6, text(6), "a"), (6, text(6) + " end", "a"), (7, None, "a"), (7, None, "a")]
-    got = jaccard_join.drop_near_copies(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    frame = spark.createDataFrame(rows, SCHEMA).repartition(3).selectExpr("*", "1 AS _id", "2 AS _key", "3 AS row")
+    got = jaccard_join.drop_near_copies(frame).collect()
     assert sorted((r.doc_id or 0, (r.text or "none").split("x")[0], r.source) for r in got) == [
         (0, "w2", "a"), (0, "w3", "a"), (1, "w1", "a"), (4, "w4", "a"), (5, "w5", "a"), (6, "w6", "a"), (7, "none", "a"), (7, "none", "a")]
 

@@ -173,6 +173,16 @@ def test_look_alikes_beside_strict_matches(spark):
                    1: "likely_phone:5:17,phone:18:30,likely_phone:31:43", 2: "ip:4:12"}
 
 
+def test_neighbours_are_items_of_their_own(spark):
+    # Made-up numbers. Two side by side are too long for a card; one in four words fails the check sum.
+    texts = ["my cards 4465758382889437 4465758382889437 are gone", "my card 4465 7583 8288 9438 is gone",
+             "12 a 34 b " * 300 + "please ring 415-555-0199 before six"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(frame).collect()}
+    at = texts[2].index("415")
+    assert got == {0: "likely_card:9:25,likely_card:26:42", 1: "likely_card:8:27", 2: f"likely_phone:{at}:{at + 12}"}
+
+
 def test_look_alikes_deep_in_long_words(spark):
     # Made-up numbers in text without spaces.
     sentences = [["call", "303-555-0142", "now"], ["year", "2014", "was"], ["of", "the", "12"]] * 40
