@@ -9,6 +9,7 @@ account roll-ups) and versions (restatements, prior-year comparatives).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from ledgerlens.functions.metrics import percent_ratio, round_metric
 from ledgerlens.operators.broadcast import bounded_broadcast
 from ledgerlens.operators.concepts import concept_dictionary, current_concept_rows, tag_concepts
 from ledgerlens.operators.ledger import current_rows, with_year
-from ledgerlens.operators.versions import latest_versions
+from ledgerlens.operators.partitions import spread_rows
+from ledgerlens.operators.versions import ROW_KEY, latest_versions, split_repeated
 from ledgerlens.schema import CURRENT, LEDGER_COLUMNS, LEDGER_SCHEMA, PRIOR, STATEMENTS
 from ledgerlens.session import work_path
 from ledgerlens.sources.tables import read_back, read_ledger, read_table
@@ -291,9 +293,6 @@ def clean_ledger(spark: SparkSession, target: str) -> DataFrame:
     return stored.filter(F.col("outcome") == "clean").select("statement", *LEDGER_COLUMNS)
 
 
-ROW_KEY = ("statement", "cd_cvm", "dt_refer", "versao", "ordem_exerc", "cd_conta")
-
-
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Rows identical in all 14 columns that occur more than once, with their count.
 
@@ -397,11 +396,11 @@ def latest_version_ledger(spark: SparkSession, root: str, target: str | None = N
     Written below ``target`` as one table per statement (partitioned by
     statement), replacing the previous one, and returned as read back.
     """
-    ledger = read_ledger(spark, root)
-    latest = latest_versions(ledger, row_key=ROW_KEY)
     target = target or work_path(spark, "latest_version_ledger")
-    latest.write.mode("overwrite").partitionBy("statement").parquet(target)
-    return read_back(latest, target).select("statement", *LEDGER_COLUMNS)
+    for s in STATEMENTS:  # one write each: a partitioned write would sort all rows first
+        latest = latest_versions(read_ledger(spark, root, (s,)), row_key=ROW_KEY)
+        latest.drop("statement").write.mode("overwrite").parquet(f"{target}/statement={s}")
+    return read_back(read_ledger(spark, root), target).select("statement", *LEDGER_COLUMNS)
 
 
 def restatement_changes(spark: SparkSession, root: str) -> DataFrame:
