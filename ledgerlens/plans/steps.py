@@ -225,11 +225,11 @@ def route_by_statement(spark: SparkSession, root: str, target: str | None = None
 def csv_sink(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The ledger tables written as processed UTF-8 CSV, one output per statement, read back.
 
-    One job writes all three outputs (``target/statement=DRE`` and so on),
-    replacing older output.
+    The outputs are ``target/statement=DRE`` and so on; older ones are replaced.
     """
     target = target or work_path(spark, "csv_sink")
-    write_processed_csv(read_ledger(spark, root), target, partition_by="statement")
+    for s in STATEMENTS:  # one write each: a partitioned write would sort all rows first
+        write_processed_csv(read_statement(spark, root, s), f"{target}/statement={s}")
     outputs = ((s, read_processed_csv(spark, f"{target}/statement={s}")) for s in STATEMENTS)
     frames = [f.select(F.lit(s).alias("statement"), *LEDGER_COLUMNS) for s, f in outputs if f is not None]
     return stack(frames or [empty_text_ledger(spark)])

@@ -39,16 +39,15 @@ def read_latin1_csv(spark: SparkSession, path: str, schema: T.StructType | None
     return reader.csv(path)
 
 
-def write_processed_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_processed_csv(df: DataFrame, path: str) -> None:
     """UTF-8, comma-separated, header, replacing older output; text kept exactly.
 
     Spaces at the edges are kept (the writer trims them by default) and
-    quotes inside fields are doubled. With ``partition_by``, one output
-    folder per value is written in a single job.
+    quotes inside fields are doubled. The files are gzipped: ledger text shrinks
+    to a small part, and each is read whole by one task in any case.
     """
-    writer = df.write.partitionBy(partition_by) if partition_by else df.write
     (
-        writer.mode("overwrite")
+        df.write.mode("overwrite")
         .option("maxRecordsPerFile", RECORDS_PER_FILE)
         .option("compression", "gzip")
         .option("zlib.compress.level", "BEST_SPEED")

@@ -29,3 +29,9 @@ def test_latest_versions_do_not_shuffle_rows(spark, sf001, no_guessed_broadcasts
 def test_latest_ledger_is_written_per_statement(spark, sf001, tmp_path):
     checks.latest_version_ledger(spark, sf001, str(tmp_path))
     assert all((tmp_path / f"statement={s}" / "_SUCCESS").exists() for s in checks.STATEMENTS)
+
+
+def test_csv_outputs_are_compressed(spark, sf001, tmp_path):
+    steps.csv_sink(spark, sf001, str(tmp_path))
+    files = list(tmp_path.glob("statement=*/part-*"))
+    assert files and all(f.name.endswith(".csv.gz") for f in files)
