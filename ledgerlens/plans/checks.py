@@ -250,37 +250,52 @@ def validation_reasons(refer: str = "_refer", fim: str = "_fim") -> Column:
     return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
 
 
+def keeps_format(refer: str = "_refer", fim: str = "_fim") -> Column:
+    """Whether a ledger row breaks none of the rules of :func:`validation_reasons`.
+
+    As a filter it reads each date once, where the reasons read them for every rule.
+    """
+    ordem = F.col("ordem_exerc")
+    period = F.when(ordem == CURRENT, F.col(fim) == F.col(refer)).when(
+        ordem == PRIOR, F.col(fim) == F.add_months(F.col(refer), -12))
+    kept = (
+        F.col("cd_cvm").isNotNull() & F.col("vl_conta").isNotNull() & (F.col("versao") >= 1)
+        & ~F.col("ds_conta").rlike(r"^\s*$") & period
+    )
+    return F.coalesce(kept, F.lit(False))
+
+
 def validate_ledger(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Split the ledger into clean rows and a quarantine of rows breaking the format.
 
-    One pass writes both below ``target``: ``outcome=clean`` and
-    ``outcome=quarantine`` (with reasons), each partitioned by statement.
-    Counts per statement are observed while writing and printed; the
+    Both are written below ``target``: ``outcome=clean`` and
+    ``outcome=quarantine`` (with reasons), each with a folder per statement.
+    Each is a write of its own, as a partitioned write would sort all rows
+    first. Counts per statement are observed while writing and printed; the
     quarantine is returned as read back.
     """
     parsed = read_ledger(spark, root).select(
         "*", iso_date("dt_refer").alias("_refer"), iso_date("dt_fim_exerc").alias("_fim")
     )
-    checked = parsed.withColumn("reasons", validation_reasons()).drop("_refer", "_fim")
-    ok = F.size("reasons") == 0
-    checked = checked.withColumn(
-        "outcome", F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    metrics = []
-    for s in STATEMENTS:
-        mine = F.col("statement") == s
-        metrics.append(F.sum(F.when(mine & ok, 1).otherwise(0)).alias(f"{s}_passed"))
-        metrics.append(F.sum(F.when(mine & ~ok, 1).otherwise(0)).alias(f"{s}_quarantined"))
-    observation = Observation("validate_ledger")
+    none = F.array().cast("array<string>")
+    outcomes = {"clean": (keeps_format(), none), "quarantine": (~keeps_format(), validation_reasons())}
     target = target or work_path(spark, "validate_ledger")
-    observed = checked.observe(observation, *metrics)
-    observed.write.mode("overwrite").partitionBy("outcome", "statement").parquet(target)
-    counts = observation.get
+
+    def write(part: tuple[str, str]) -> int:
+        statement, outcome = part
+        belongs, reasons = outcomes[outcome]
+        rows = parsed.filter((F.col("statement") == statement) & belongs).select(*LEDGER_COLUMNS, reasons.alias("reasons"))
+        observation = Observation(f"{statement}_{outcome}")
+        observed = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
+        observed.write.mode("overwrite").parquet(f"{target}/outcome={outcome}/statement={statement}")
+        return int(observation.get.get("rows") or 0)
+
+    parts = [(s, outcome) for s in STATEMENTS for outcome in outcomes]
+    with ThreadPoolExecutor(len(STATEMENTS)) as pool:  # Spark runs several writes side by side
+        counts = dict(zip(parts, pool.map(write, parts)))
     for s in STATEMENTS:
-        print(
-            f"validate_ledger {s}: passed={counts.get(f'{s}_passed') or 0} "
-            f"quarantined={counts.get(f'{s}_quarantined') or 0}"
-        )
+        print(f"validate_ledger {s}: passed={counts[s, 'clean']} quarantined={counts[s, 'quarantine']}")
+    checked = parsed.select("statement", *LEDGER_COLUMNS, none.alias("reasons"), F.lit("").alias("outcome"))
     bad = read_back(checked, target).filter(F.col("outcome") == "quarantine")
     return bad.select("statement", *LEDGER_COLUMNS, "reasons")
 

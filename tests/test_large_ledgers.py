@@ -35,3 +35,8 @@ def test_csv_outputs_are_compressed(spark, sf001, tmp_path):
     steps.csv_sink(spark, sf001, str(tmp_path))
     files = list(tmp_path.glob("statement=*/part-*"))
     assert files and all(f.name.endswith(".csv.gz") for f in files)
+
+
+def test_validated_rows_are_written_per_statement(spark, sf001, tmp_path):
+    checks.validate_ledger(spark, sf001, str(tmp_path))
+    assert len(list(tmp_path.glob("outcome=*/statement=*/_SUCCESS"))) == 2 * len(checks.STATEMENTS)

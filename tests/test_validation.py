@@ -8,7 +8,8 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from ledgerlens.plans.checks import clean_ledger, validate_ledger
+from ledgerlens.functions.dates import iso_date
+from ledgerlens.plans.checks import clean_ledger, keeps_format, validate_ledger, validation_reasons
 
 COLUMNS = ["cnpj_cia", "dt_refer", "versao", "denom_cia", "cd_cvm", "grupo_dfp", "moeda",
            "escala_moeda", "ordem_exerc", "dt_fim_exerc", "cd_conta", "ds_conta", "vl_conta",
@@ -52,3 +53,11 @@ def test_reasons_and_clean_rows(spark):
     got = sorted(tuple(r.reasons) for r in bad)
     assert got == sorted(tuple(reasons) for _, reasons in ROWS if reasons)
     assert clean_ledger(spark, target).count() == 2
+
+
+def test_filter_agrees_with_reasons(spark):
+    schema = ", ".join(f"{c} {dict(versao='int', cd_cvm='long', vl_conta='double').get(c, 'string')}" for c in COLUMNS)
+    rows = spark.createDataFrame([tuple(r[c] for c in COLUMNS) for r, _ in [*ROWS, (_row(ordem_exerc=None), [])]], schema)
+    dated = rows.withColumns({"_refer": iso_date("dt_refer"), "_fim": iso_date("dt_fim_exerc")})
+    got = dated.select(keeps_format().alias("kept"), validation_reasons().alias("reasons")).collect()
+    assert [r.kept for r in got] == [not r.reasons for r in got]
