@@ -13,7 +13,7 @@ from ledgerlens.operators.broadcast import bounded_broadcast
 from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_TYPES, STATEMENTS
 from ledgerlens.session import work_path
 from ledgerlens.sources.published import publish_tables, published_table
-from ledgerlens.sources.tables import read_ledger, read_table
+from ledgerlens.sources.tables import read_back, read_ledger, read_table
 
 log = logging.getLogger(__name__)
 
@@ -98,6 +98,10 @@ def label_spelling_suggestions(spark: SparkSession, root: str, edits: int = 3) -
         F.count_distinct("cd_cvm").alias("empresas"))
     unknown = uses.join(bounded_broadcast(dictionary), ["statement", "ds_conta"], "left_anti")
     unknown = unknown.withColumn("form", normalise_label("ds_conta"))
+    # Stored once: else the filters of the joins below would fold the label of every ledger row.
+    location = work_path(spark, "unknown_labels")
+    unknown.write.parquet(location)
+    unknown = read_back(unknown, location)
 
     spellings = dictionary.withColumn("known", normalise_label("ds_conta")).withColumnRenamed("ds_conta", "grafia")
     spellings = spellings.select("*", F.inline(_pieces("known", edits)))

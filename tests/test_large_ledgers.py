@@ -40,3 +40,8 @@ def test_csv_outputs_are_compressed(spark, sf001, tmp_path):
 def test_validated_rows_are_written_per_statement(spark, sf001, tmp_path):
     checks.validate_ledger(spark, sf001, str(tmp_path))
     assert len(list(tmp_path.glob("outcome=*/statement=*/_SUCCESS"))) == 2 * len(checks.STATEMENTS)
+
+
+def test_labels_are_folded_once_each(spark, sf001):
+    files = repair.label_spelling_suggestions(spark, sf001).inputFiles()
+    assert files and not [f for f in files if "/dfp_" in f]
