@@ -311,22 +311,14 @@ def clean_ledger(spark: SparkSession, target: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Rows identical in all 14 columns that occur more than once, with their count.
 
-    Two passes keep the shuffle narrow: rows are first counted per filing,
-    period and account (six short columns); only rows whose key occurs more
-    than once are then grouped on every column. Identical rows share the
-    key, so the result is exact, while rows with a unique key (nearly all)
-    never cross the network with their labels.
+    Two passes keep the shuffle narrow: rows are first counted by a hash of
+    their filing, period and account; only rows whose hash occurs more than
+    once are then grouped on every column. Identical rows share it, so the
+    result is exact, while rows with a unique key (nearly all) never cross the
+    network with their labels.
     """
     ledger = read_ledger(spark, root)
-    candidates = (
-        ledger.groupBy(*ROW_KEY)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .drop("_n")
-    )
-    # Null-safe key match: a NULL key part still identifies a repeated row.
-    cond = [ledger[c].eqNullSafe(candidates[c]) for c in ROW_KEY]
-    suspects = ledger.join(candidates, cond, "left_semi")
+    _, suspects = split_repeated(ledger, ROW_KEY)
     groups = suspects.groupBy("statement", *LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return groups.filter(F.col("copies") > 1)
 

@@ -45,3 +45,7 @@ def test_validated_rows_are_written_per_statement(spark, sf001, tmp_path):
 def test_labels_are_folded_once_each(spark, sf001):
     files = repair.label_spelling_suggestions(spark, sf001).inputFiles()
     assert files and not [f for f in files if "/dfp_" in f]
+
+
+def test_repeated_lines_do_not_shuffle_unique_rows(spark, sf001, no_guessed_broadcasts):
+    assert "SortMergeJoin" not in _plan(checks.repeated_lines(spark, sf001))
