@@ -49,3 +49,7 @@ def test_labels_are_folded_once_each(spark, sf001):
 
 def test_repeated_lines_do_not_shuffle_unique_rows(spark, sf001, no_guessed_broadcasts):
     assert "SortMergeJoin" not in _plan(checks.repeated_lines(spark, sf001))
+
+
+def test_amount_outliers_share_partitions_by_account(spark, sf001, no_guessed_broadcasts):
+    assert "REPARTITION_BY_NUM" in _plan(sectors.amount_outliers(spark, sf001))
