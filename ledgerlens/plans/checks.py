@@ -505,13 +505,14 @@ def comparative_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 def label_drift(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose label set changed from one labelled year to the next."""
-    cur = with_year(current_rows(read_ledger(spark, root))).filter(F.col("ds_conta").isNotNull())
+    ledger = read_ledger(spark, root)
+    cur = with_year(current_rows(ledger)).filter(F.col("ds_conta").isNotNull())
     keys = ("statement", "cd_cvm", "cd_conta")
     # An account has one or two current rows a year, so partial aggregation
     # would save little: partitioning by the account once serves both the
     # yearly label sets and the window over years (one shuffle, not two).
     yearly = (
-        cur.repartition(*keys)
+        spread_rows(cur.select(*keys, "ano", "ds_conta"), ledger.count(), *keys)
         .groupBy(*keys, "ano")
         .agg(F.sort_array(F.collect_set("ds_conta")).alias("labels"))
     )

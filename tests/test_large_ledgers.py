@@ -53,3 +53,7 @@ def test_repeated_lines_do_not_shuffle_unique_rows(spark, sf001, no_guessed_broa
 
 def test_amount_outliers_share_partitions_by_account(spark, sf001, no_guessed_broadcasts):
     assert "REPARTITION_BY_NUM" in _plan(sectors.amount_outliers(spark, sf001))
+
+
+def test_label_drift_bounds_partitions(spark, sf001):
+    assert "REPARTITION_BY_NUM" in _plan(checks.label_drift(spark, sf001))
