@@ -480,9 +480,10 @@ def comparative_consistency(spark: SparkSession, root: str) -> DataFrame:
     is_current = F.col("ordem_exerc") == CURRENT
     is_prior = F.col("ordem_exerc") == PRIOR
     described = F.when(is_current, year).when(is_prior, year - 1)
+    keys = ("statement", "cd_cvm", "cd_conta")
     sides = (
-        latest.filter(is_current | is_prior)
-        .groupBy("statement", "cd_cvm", "cd_conta", described.alias("ano"))
+        spread_rows(latest.filter(is_current | is_prior), ledger.count(), *keys)
+        .groupBy(*keys, described.alias("ano"))
         .agg(
             F.max(is_current.cast("int")).alias("_has_reported"),
             F.max(is_prior.cast("int")).alias("_has_comparative"),

@@ -57,3 +57,7 @@ def test_amount_outliers_share_partitions_by_account(spark, sf001, no_guessed_br
 
 def test_label_drift_bounds_partitions(spark, sf001):
     assert "REPARTITION_BY_NUM" in _plan(checks.label_drift(spark, sf001))
+
+
+def test_comparatives_bound_partitions(spark, sf001):
+    assert "REPARTITION_BY_NUM" in _plan(checks.comparative_consistency(spark, sf001))
