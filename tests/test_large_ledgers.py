@@ -61,3 +61,7 @@ def test_label_drift_bounds_partitions(spark, sf001):
 
 def test_comparatives_bound_partitions(spark, sf001):
     assert "REPARTITION_BY_NUM" in _plan(checks.comparative_consistency(spark, sf001))
+
+
+def test_latest_panel_does_not_shuffle_rows(spark, sf001, no_guessed_broadcasts):
+    assert "SortMergeJoin" not in _plan(indicators.concept_panel_latest(spark, sf001))
