@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,9 +61,11 @@ def newest_filings(rows: DataFrame) -> DataFrame:
     """Rows of the highest version per statement, company and date, from one source.
 
     That is the archive with the greatest path that carries it, else the stored
-    ledger. Rows equal in all columns stay once.
+    ledger. Rows equal in all columns stay once. Repeats are looked for first,
+    among the rows as stored: counting and hashing those takes the least work.
     """
-    return drop_exact_repeats(keep_greatest(rows, FILING_KEYS, ("versao", "path")).drop("path"), ROW_KEY)
+    once = drop_exact_repeats(rows, (*ROW_KEY, "path"))
+    return keep_greatest(once, FILING_KEYS, ("versao", "path"), rows).drop("path")
 
 
 def _empty_files(archives: DataFrame, statements: Sequence[str]) -> DataFrame:
@@ -107,12 +110,14 @@ def merge_deliveries(
     delivered = delivered_rows(staged)
     _report_unplaced(staged, f"{reports}/unplaced", "merge_deliveries")
 
-    tables = {}
-    for s in STATEMENTS:
+    def merged(s: str) -> DataFrame:
         held = published_table(spark, target, s)
         ledger = read_ledger(spark, root, (s,)) if held is None else held.withColumn("statement", F.lit(s))
         rows = with_deliveries(ledger, delivered.filter(F.col("statement") == s))
-        tables[s] = newest_filings(rows).select(*LEDGER_COLUMNS)
+        return newest_filings(rows).select(*LEDGER_COLUMNS)
+
+    with ThreadPoolExecutor(len(STATEMENTS)) as pool:  # no statement's last tasks keep the others waiting
+        tables = dict(zip(STATEMENTS, pool.map(merged, STATEMENTS)))
     publish_tables(spark, target, tables, MERGED_NAMES)
     return merged_ledger(spark, target)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -66,8 +67,8 @@ def publish_tables(spark: SparkSession, target: str, tables: Mapping[str, DataFr
     """
     current = _current(spark, target)
     location = f"{target}/data/{uuid.uuid4().hex[:16]}"
-    for name, frame in tables.items():
-        frame.write.parquet(f"{location}/{name}")
+    with ThreadPoolExecutor(len(tables)) as pool:  # Spark writes the tables side by side
+        list(pool.map(lambda name: tables[name].write.parquet(f"{location}/{name}"), tables))
     schemas = {name: frame.schema.json() for name, frame in tables.items()}
     version = (current.number + 1 if current else 1, location, schemas)
     spark.createDataFrame([version], VERSIONS).coalesce(1).write.mode("append").parquet(f"{target}/versions")

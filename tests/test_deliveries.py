@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,17 @@ def test_a_stopped_merge_leaves_the_old_tables_and_can_be_repeated(spark, landin
     assert sorted(repeated) == sorted(fresh) and len(fresh) == 3
 
 
+def test_statements_are_merged_side_by_side(spark, landing, tmp_path, monkeypatch):
+    root, newest, all_three = write_landing_tables(str(tmp_path / "tables")), deliveries.newest_filings, Barrier(3, timeout=60)
+
+    def together(rows):
+        all_three.wait()  # fails unless the other two statements come as well
+        return newest(rows)
+
+    monkeypatch.setattr(deliveries, "newest_filings", together)
+    assert deliveries.merge_deliveries(spark, root, landing, str(tmp_path / "merged")).count() == 3
+
+
 def test_stored_filings_take_part(spark, sf0001, tmp_path):
     """Without archives, each company and date keeps the highest stored version, repeats once."""
     landing = _write_files(tmp_path / "landing", {"dfp_cia_aberta_2020.zip": b"x"})
