label_spelling_suggestions: look up pieces of labels where they are cut

Symptom: over 13.3 M ledger rows the query filled 0.72 GB of disk and was stopped unfinished.
Evidence: one task cut all labels into pieces and sorted them to drop repeats; nothing else wrote to disk at that point.
Fix: repeated labels are dropped before they are cut, labels are dealt out by their letters, only piece sizes that can match are cut, and pieces meet the dictionary without a shuffle.
Effect: at 1 GB of input CPU 1869 -> 389 s, shuffle 4.90 -> 0.17 GB, spill 3.16 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 124 -> 13 s, peak JVM execution memory of a task 2483 -> 169 MB; at 6 GB of input CPU 9052 -> 1130 s, shuffle 28.58 -> 1.06 GB, spill 45.22 -> 0.00 GB, read 1.67 -> 1.71 GB, longest task 554 -> 14 s, peak JVM execution memory of a task 3642 -> 411 MB; with hot keys, at 1 GB of input CPU 1206 -> 288 s, shuffle 4.90 -> 0.17 GB, spill 3.16 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 72 -> 8 s, peak JVM execution memory of a task 2483 -> 169 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.labels import normalise_label
 from ledgerlens.operators.broadcast import bounded_broadcast
+from ledgerlens.operators.partitions import spread_rows
 from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_TYPES, STATEMENTS
 from ledgerlens.session import work_path
 from ledgerlens.sources.published import publish_tables, published_table
@@ -105,15 +106,19 @@ def label_spelling_suggestions(spark: SparkSession, root: str, edits: int = 3) -
 
     spellings = dictionary.withColumn("known", normalise_label("ds_conta")).withColumnRenamed("ds_conta", "grafia")
     spellings = spellings.select("*", F.inline(_pieces("known", edits)))
-    # A label has as many pieces of a size as it has letters, so only sizes that occur are taken.
     sizes = sorted(r[0] for r in spellings.select(F.char_length("piece")).distinct().collect())
+    # A form has about as many pieces of a size as letters. They are many more than the forms, so forms are
+    # dealt out by their letters, and their pieces meet the dictionary where they are cut.
+    letters = unknown.agg(F.sum(F.char_length("form"))).first()[0] or 0
+    forms = spread_rows(unknown.select("statement", "form"), letters, "statement", "form").distinct()
     length = F.char_length("form")
     size = F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("size")
+    # Only sizes that a spelling of about this length is cut into.
+    fits = (length >= F.col("size")) & (F.abs(length - F.col("size") * (edits + 1)) <= 2 * edits)
     starts = F.when(F.col("size") > 0, F.sequence(F.lit(0), F.greatest(length - F.col("size"), F.lit(0))))
     starts = starts.otherwise(F.array(F.lit(0)))  # the empty piece of very short spellings
-    fits = F.when(F.col("size") > 0, length >= F.col("size")).otherwise(length <= 2 * edits)
-    places = unknown.select("statement", "form", size).filter(fits).select("*", F.explode(starts).alias("place"))
-    labels = places.select("statement", "form", "place", F.substr("form", F.col("place") + 1, "size").alias("piece")).distinct()
+    places = forms.select("statement", "form", size).filter(fits).select("*", F.explode(starts).alias("place"))
+    labels = places.select("statement", "form", "place", F.substr("form", F.col("place") + 1, "size").alias("piece"))
     near = (F.abs(F.col("place") - F.col("at")) <= edits) & (F.abs(F.char_length("form") - F.char_length("known")) <= edits)
     met = labels.join(bounded_broadcast(spellings), ["statement", "piece"]).filter((F.col("piece") == "") | near)
     pairs = met.select("statement", "form", "concept", "grafia", "known").distinct()

@@ -47,6 +47,11 @@ def test_labels_are_folded_once_each(spark, sf001):
     assert files and not [f for f in files if "/dfp_" in f]
 
 
+def test_pieces_of_labels_are_not_shuffled(spark, sf001, no_guessed_broadcasts):
+    plan = _plan(repair.label_spelling_suggestions(spark, sf001))
+    assert "piece#" in plan and not [x for x in plan.splitlines() if "Exchange hash" in x and "piece#" in x]
+
+
 def test_repeated_lines_do_not_shuffle_unique_rows(spark, sf001, no_guessed_broadcasts):
     assert "SortMergeJoin" not in _plan(checks.repeated_lines(spark, sf001))
 

@@ -75,16 +75,17 @@ def _suggestions(uses: dict[tuple[str, str], set], concepts: list[tuple[str, str
     return out
 
 
-def test_suggestions_match_all_comparisons(spark, sf001):
+@pytest.mark.parametrize("edits", [1, 3, 6])
+def test_suggestions_match_all_comparisons(spark, sf001, edits):
     uses = defaultdict(set)
     for s, table in STATEMENT_TABLES.items():
         for r in pd.read_parquet(f"{sf001}/{table}.parquet", columns=["ds_conta", "cd_cvm"]).drop_duplicates().itertuples():
             if isinstance(r.ds_conta, str):
                 uses[s, r.ds_conta].add(r.cd_cvm)
     concepts = list(pd.read_parquet(f"{sf001}/concepts.parquet")[["statement", "ds_conta", "concept"]].itertuples(index=False, name=None))
-    expected = _suggestions(uses, concepts)
+    expected = _suggestions(uses, concepts, edits)
     assert expected
-    assert_same_rows(label_spelling_suggestions(spark, sf001).collect(), expected)
+    assert_same_rows(label_spelling_suggestions(spark, sf001, edits).collect(), expected)
 
 
 def test_suggestions_for_short_and_shifted_labels(spark, tmp_path):
