@@ -61,11 +61,19 @@ def newest_filings(rows: DataFrame) -> DataFrame:
     """Rows of the highest version per statement, company and date, from one source.
 
     That is the archive with the greatest path that carries it, else the stored
-    ledger. Rows equal in all columns stay once. Repeats are looked for first,
-    among the rows as stored: counting and hashing those takes the least work.
+    ledger. Rows equal in all columns stay once. The filings are listed first,
+    with their numbers of rows: what follows needs no other look at all rows to
+    count them or to find the newest. Repeats are looked for among the rows as
+    stored: counting and hashing those takes the least work.
     """
-    once = drop_exact_repeats(rows, (*ROW_KEY, "path"))
-    return keep_greatest(once, FILING_KEYS, ("versao", "path"), rows).drop("path")
+    order = ("versao", "path")
+    filings = rows.groupBy(*FILING_KEYS, *order).agg(F.count(F.lit(1)).alias("rows"))
+    location = work_path(rows.sparkSession, "filings")
+    filings.write.parquet(location)
+    filings = read_back(filings, location)
+    total = filings.agg(F.sum("rows")).first()[0] or 0
+    once = drop_exact_repeats(rows, (*ROW_KEY, "path"), total)
+    return keep_greatest(once, FILING_KEYS, order, filings).drop("path")
 
 
 def _empty_files(archives: DataFrame, statements: Sequence[str]) -> DataFrame:

@@ -105,6 +105,31 @@ def test_statements_are_merged_side_by_side(spark, landing, tmp_path, monkeypatc
     assert deliveries.merge_deliveries(spark, root, landing, str(tmp_path / "merged")).count() == 3
 
 
+def test_newest_filings_look_at_all_rows_twice_before_reading_them(spark, sf0001):
+    """Once to list the filings and once for repeats."""
+    rows, looked_at = read_ledger(spark, sf0001).withColumn("path", F.lit("")), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            looked_at.add(batch.num_rows)
+            yield batch
+
+    deliveries.newest_filings(rows.mapInArrow(counted, rows.schema))
+    assert looked_at.value == 2 * rows.count() > 0
+
+
+def test_filings_without_company_or_date_are_left_out(spark, sf0001):
+    """Also where all rows are repeats, and where there are none."""
+    row = read_ledger(spark, sf0001, ("DRE",)).withColumn("path", F.lit("")).limit(1).localCheckpoint()
+    unplaced = [row.withColumn(c, F.lit(None).cast(row.schema[c].dataType)) for c in ("cd_cvm", "dt_refer", "versao")]
+    nameless = row.withColumn("ds_conta", F.lit(None).cast("string"))
+    rows = row.union(row).union(nameless).union(nameless)
+    for frame in unplaced:
+        rows = rows.union(frame)
+    assert sorted(deliveries.newest_filings(rows).collect(), key=str) == sorted(row.union(nameless).drop("path").collect(), key=str)
+    assert deliveries.newest_filings(rows.limit(0)).count() == 0
+
+
 def test_stored_filings_take_part(spark, sf0001, tmp_path):
     """Without archives, each company and date keeps the highest stored version, repeats once."""
     landing = _write_files(tmp_path / "landing", {"dfp_cia_aberta_2020.zip": b"x"})
